@@ -20,11 +20,6 @@ SHARE = "percent_report_by_lag_month_select"
 CUMULATIVE_SHARE = "cumulative_percent_reported_by_lag_month"
 
 
-def with_horizon(frame: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the run's ``horizon`` to each row."""
-    return frame.join(runs.select(*RUN_KEY, "horizon"), RUN_KEY)
-
-
 def lag_distribution(claims: DataFrame) -> DataFrame:
     """Claims and their share per reporting lag, including negative and unknown lags."""
     by_lag = claims.groupBy(*RUN_KEY, "lag_month").agg(F.sum("claim_count").alias("claim_count"))
@@ -43,7 +38,7 @@ def select_pattern(
         by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return (
-        with_horizon(distribution, runs)
+        distribution.join(runs, RUN_KEY)
         .where(F.col("lag_month") <= F.col("horizon"))
         .select(
             *keys,
@@ -68,7 +63,7 @@ def reported_by_accident_month(
 ) -> DataFrame:
     """Claims reported so far for each accident month that is no older than the horizon."""
     return (
-        with_horizon(claims, runs)
+        claims.join(runs, RUN_KEY)
         .withColumn("accident_month_age", months_apart("accident_month", "date_knowledge"))
         .where(F.col("accident_month_age") <= F.col("horizon"))
         .groupBy(*keys, "date_knowledge", "accident_month", "accident_month_age")
@@ -93,15 +88,14 @@ def ultimate_counts(
     )
 
 
-def whole_claims(expected: Column, offset: Column | float) -> Column:
-    """Expected claims as a whole number. An offset of 0.6 goes up from a fraction of 0.4."""
-    return F.floor(expected + offset).cast("double")
-
-
 def runoff_cells(
-    ultimates: DataFrame, pattern: DataFrame, offset: float, keys: Sequence[str] = RUN_KEY
+    ultimates: DataFrame, pattern: DataFrame, offset: Column | float, keys: Sequence[str] = RUN_KEY
 ) -> DataFrame:
-    """Spread each ultimate over those lags of the pattern that still lie ahead of it."""
+    """Spread each ultimate over those lags of the pattern that still lie ahead of it.
+
+    A cell is its expected claims plus ``offset``, rounded down: with 0.6, a fraction of 0.4
+    already makes a whole claim.
+    """
     expected = F.col("ultimate_claim_count") * F.col(SHARE)
     return (
         ultimates.select(*keys, "accident_month", "ultimate_claim_count")
@@ -113,7 +107,7 @@ def runoff_cells(
             "lag_month",
             F.add_months("accident_month", "lag_month").alias("report_month"),
             expected.alias("expected_claims"),
-            whole_claims(expected, offset).alias("claim_count_projection"),
+            F.floor(expected + offset).cast("double").alias("claim_count_projection"),
         )
     )
 

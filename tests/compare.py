@@ -20,7 +20,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _ordered_rows(table: pa.Table) -> list[tuple]:
