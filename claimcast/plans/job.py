@@ -77,7 +77,7 @@ class ForecastJob:
             if stage in completed:
                 _log.info("stage %s was completed by attempt %d", stage, completed[stage])
             else:
-                self.store(stage, getattr(forecast, _STEPS[stage]))
+                self.store(stage, getattr(forecast, _STEPS[stage]), forecast.runs)
                 completed[stage] = attempt
                 journal.append(progress)
                 _log.info("stage %s is stored in %s", stage, self.path(stage))
@@ -89,9 +89,9 @@ class ForecastJob:
         """The folder of a stage."""
         return f"{self.output}/{stage}"
 
-    def store(self, stage: str, result: DataFrame) -> None:
-        """Replace what is stored of a stage for this job's runs."""
-        write_results(result, self.forecast.runs, self.path(stage), self.file_format)
+    def store(self, stage: str, result: DataFrame, runs: DataFrame) -> None:
+        """Replace what is stored of a stage for ``runs``."""
+        write_results(result, runs, self.path(stage), self.file_format)
 
     def read(self, stage: str) -> DataFrame:
         """What is stored of a stage for this job's runs."""
