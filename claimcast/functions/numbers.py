@@ -31,6 +31,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` held within the bounds. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def exact_product(rate: Column, exposure: Column) -> Column:
     """A decimal(18,2) rate times a decimal(28,9) exposure total, to all eleven places.
 
