@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,11 +21,16 @@ from claimcast.sources.workspace import materialize
 
 Family = Literal["poisson", "gamma", "binomial"]
 
+_log = logging.getLogger(__name__)
+
 _FILE_NAME = "scorecard.json"
+_MAX_ITERATIONS = 25
 # The commonest levels get an effect of their own. The rest are scored like unseen ones.
 _MAX_LEVELS = 1000
 # Scores are held within this range, so that predictions stay positive and finite.
 _MAX_SCORE = 50.0
+# A rate or cost counts as at most this many times the mean, so that no outlier derails the fit.
+_OUTLIER_RATIO = 100
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,8 @@ def fit_scorecard(
 
     Rows that agree in all factors and covariates are pooled first, which leaves the fit as it
     is and lets its iterations run over cells rather than rows. Covariates must not be null.
-    Effects are shrunk towards none, as if drawn with a deviation of ``effect_size``.
+    Effects are shrunk towards none, as if drawn with a deviation of ``effect_size``. Data that
+    gives nothing to tell rows apart by, or on which the fit does not settle, yields the mean.
     """
     cells = materialize(
         rows.groupBy(*factors, *covariates).agg(
@@ -86,8 +93,9 @@ def fit_scorecard(
     if count == 0:
         return Scorecard(family, 0.0)
     information = {"poisson": total, "gamma": weight, "binomial": total * (1 - total / weight)}
+    pooled = Scorecard(family, _pooled_score(family, total, weight))
     if count == 1 or information[family] == 0:
-        return Scorecard(family, _pooled_score(family, total, weight))
+        return pooled
 
     tagged = (F.concat(F.lit(f"{factor}="), _level(factor)) for factor in factors)
     pipeline = Pipeline(
@@ -99,13 +107,19 @@ def fit_scorecard(
                 link="logit" if family == "binomial" else "log",
                 weightCol="weight",
                 regParam=1 / (effect_size**2 * information[family]),
-                tol=1e-4,
+                maxIter=_MAX_ITERATIONS,
+                tol=1e-3,
             ),
         ]
     )
-    levels, _, model = pipeline.fit(
-        cells.withColumns({"levels": F.array(*tagged), "label": F.col("total") / F.col("weight")})
-    ).stages
+    label = F.col("total") / F.col("weight")
+    if family != "binomial":
+        label = F.least(label, F.lit(_OUTLIER_RATIO * total / weight))
+    prepared = cells.withColumns({"levels": F.array(*tagged), "label": label})
+    levels, _, model = pipeline.fit(prepared).stages
+    if model.summary.numIterations >= _MAX_ITERATIONS or not math.isfinite(model.intercept):
+        _log.warning("the %s model did not settle, so every row gets the mean", family)
+        return pooled
 
     coefficients = model.coefficients.toArray().tolist()
     effects: dict[str, dict[str, float]] = {}
