@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.claim_rules import deciding_rule, presumed_catastrophe
 from claimcast.functions.months import months_apart
-from claimcast.functions.numbers import MONEY, sum_or_zero
+from claimcast.functions.numbers import sum_or_zero
 from claimcast.operators.claims import all_copies
 
 
@@ -33,7 +33,7 @@ def catastrophe_event_summary(coded: DataFrame) -> DataFrame:
         .groupBy("date_knowledge", "cat_code")
         .agg(
             sum_or_zero(all_copies("claim_count")).alias("claim_count"),
-            sum_or_zero(all_copies("total_incurred")).cast(MONEY).alias("total_incurred"),
+            sum_or_zero(all_copies("total_incurred")).alias("total_incurred"),
             F.count_distinct("policy_id").alias("policies_hit"),
             F.count_distinct("state").alias("states_hit"),
             F.min("loss_date").alias("first_loss_date"),

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import MONEY, as_double, or_zero, ratio, sum_or_zero
+from claimcast.functions.amounts import MONEY
+from claimcast.functions.numbers import as_double, or_zero, ratio, sum_or_zero
 from claimcast.operators.claims import all_copies
 from claimcast.operators.exposure import EARNED_PREMIUM, dated_premiums
 from claimcast.sources.schemas import RUN_KEY
 
 
 def severity_from_loss_ratio(
-    ultimates: DataFrame, monthly_ledger: DataFrame, loss_ratio_picks: DataFrame
+    ultimates: DataFrame, monthly_premiums: DataFrame, loss_ratio_picks: DataFrame
 ) -> DataFrame:
     """The average cost per claim that the actuaries' loss ratios imply.
 
@@ -21,7 +22,7 @@ def severity_from_loss_ratio(
     picks = loss_ratio_picks.groupBy("segment", "accident_month").agg(
         F.avg("loss_ratio").alias("loss_ratio")
     )
-    premium = monthly_ledger.select(
+    premium = monthly_premiums.select(
         *RUN_KEY,
         F.col("accounting_month").alias("accident_month"),
         F.col(EARNED_PREMIUM).alias("earned_premium"),
@@ -50,7 +51,7 @@ def accident_month_loss_ratio(coded: DataFrame, rollup: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("cat") == "Y", incurred)).alias("cat_incurred"),
         F.sum(F.when(F.col("cat") == "N", incurred)).alias("noncat_incurred"),
     )
-    cat, noncat = (or_zero(name).cast(MONEY) for name in ("cat_incurred", "noncat_incurred"))
+    cat, noncat = or_zero("cat_incurred"), or_zero("noncat_incurred")
     return (
         rollup.where(F.col("accounting_month") <= F.col("date_knowledge"))
         .withColumnRenamed("accounting_month", "accident_month")
@@ -82,8 +83,8 @@ def unearned_premium_by_policy(premiums: DataFrame) -> DataFrame:
         .select(
             "policy_id",
             "accounting_month",
-            written.cast(MONEY),
-            earned.cast(MONEY),
-            F.sum(written - earned).over(so_far).cast(MONEY).alias("unearned_base"),
+            written.cast(MONEY.total_type),
+            earned.cast(MONEY.total_type),
+            F.sum(written - earned).over(so_far).cast(MONEY.total_type).alias("unearned_base"),
         )
     )

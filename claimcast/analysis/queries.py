@@ -59,7 +59,7 @@ def chain_ladder_standard_error(spark: SparkSession, data_dir: str) -> DataFrame
 def exposure_based_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steadier ultimates for young months, with the unreported share expected from exposure."""
     forecast = Forecast(Warehouse(spark, data_dir))
-    return reserving.exposure_based_ultimates(forecast.ultimates, forecast.monthly_ledger)
+    return reserving.exposure_based_ultimates(forecast.ultimates, forecast.monthly_exposure)
 
 
 def ultimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def severity_from_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average cost per claim that the actuaries' loss ratios imply."""
     forecast = Forecast(Warehouse(spark, data_dir))
     return profitability.severity_from_loss_ratio(
-        forecast.ultimates, forecast.monthly_ledger, forecast.warehouse["loss_ratio_picks"]
+        forecast.ultimates, forecast.monthly_premiums, forecast.warehouse["loss_ratio_picks"]
     )
 
 

@@ -124,9 +124,9 @@ def chain_ladder_standard_error(triangle: DataFrame, runs: DataFrame) -> DataFra
     )
 
 
-def exposure_based_ultimates(ultimates: DataFrame, monthly_ledger: DataFrame) -> DataFrame:
+def exposure_based_ultimates(ultimates: DataFrame, monthly_exposure: DataFrame) -> DataFrame:
     """Cape Cod ultimates: the unreported share is expected from exposure, not from few claims."""
-    earned = monthly_ledger.select(
+    earned = monthly_exposure.select(
         *RUN_KEY, F.col("accounting_month").alias("accident_month"), "earned_exposure"
     )
     run = Window.partitionBy(*RUN_KEY)

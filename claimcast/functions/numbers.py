@@ -1,15 +1,10 @@
-"""Null-safe ratios and exact decimal arithmetic."""
+"""Ratios and sums that treat null and zero the same way everywhere."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Result types of summed money, summed exposure, and their product.
-MONEY = "decimal(38,2)"
-EXPOSURE = "decimal(38,9)"
-LOADED_EXPOSURE = "decimal(38,11)"
-
 
 def as_double(value: Column | str) -> Column:
     """``value`` as a double."""
@@ -34,14 +29,3 @@ def sum_or_zero(value: Column | str) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` held within the bounds. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def exact_product(rate: Column, exposure: Column) -> Column:
-    """A decimal(18,2) rate times a decimal(28,9) exposure total, to all eleven places.
-
-    The plain product needs 47 digits, so Spark would cut it to six places. The whole and the
-    fractional part of the exposure each give a product that fits.
-    """
-    whole = exposure.cast("decimal(19,0)")
-    fraction = (exposure - whole).cast("decimal(10,9)")
-    return ((rate * whole).cast("decimal(37,11)") + rate * fraction).cast(LOADED_EXPOSURE)

@@ -34,7 +34,7 @@ class ClaimHistory:
         """The snapshots merged so far."""
         return [date.fromisoformat(day) for day in self.table.notes.get("snapshots", [])]
 
-    def merge(self, claims: DataFrame, snapshots_per_step: int = 3) -> None:
+    def merge(self, claims: DataFrame, snapshots_per_step: int = 6) -> None:
         """Fold in the snapshots of ``claims`` that are not yet merged, oldest first.
 
         A backlog is worked off in steps that are each committed, which bounds both the shuffle

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import EXPOSURE, MONEY
+from claimcast.functions.amounts import EXPOSURE, MONEY
 from claimcast.sources.folders import Folder
 from claimcast.sources.formats import read_options
 from claimcast.sources.schemas import INPUTS
@@ -30,12 +35,15 @@ class Feed:
         file_format: ``"csv"`` or ``"json"``.
         faults: SQL conditions by verdict. A row gets the first verdict that applies.
         controls: SQL aggregates by column name.
+        parallel_loads: How many deliveries are read at once. A CSV file with line breaks in its
+            values cannot be split among tasks, so one delivery may not keep the cluster busy.
     """
 
     name: str
     file_format: str
     faults: Mapping[str, str]
     controls: Mapping[str, str]
+    parallel_loads: int = 1
 
 
 CLAIMS_FEED = Feed(
@@ -52,6 +60,7 @@ CLAIMS_FEED = Feed(
         "cat_code_rows": "count(cat_code)",
         "description_chars": "coalesce(sum(char_length(loss_description)), 0)",
     },
+    parallel_loads=8,
 )
 PREMIUMS_FEED = Feed(
     "premiums",
@@ -61,13 +70,21 @@ PREMIUMS_FEED = Feed(
         "no_carrier": "carrier IS NULL",
     },
     controls={
-        "written_base": f"CAST(sum(written_base) AS {MONEY})",
-        "earned_base": f"CAST(sum(earned_base) AS {MONEY})",
-        "earned_exposure": f"CAST(sum(earned_exposure) AS {EXPOSURE})",
+        "written_base": f"CAST(sum(written_base) AS {MONEY.total_type})",
+        "earned_base": f"CAST(sum(earned_base) AS {MONEY.total_type})",
+        "earned_exposure": f"CAST(sum(earned_exposure) AS {EXPOSURE.total_type})",
     },
 )
 
 
+class _Delivery(NamedTuple):
+    arrived: int
+    name: str
+    snapshot: date
+    # A digest of the names, sizes and times of its files.
+    receipt: str
+
+
 class SnapshotStore:
     """The accepted and the quarantined rows of each snapshot of a feed.
 
@@ -84,36 +101,18 @@ class SnapshotStore:
     def load_inbox(self, inbox: str) -> list[str]:
         """Load the deliveries in ``inbox`` that are new or have changed, and return their names.
 
-        A delivery is a folder with its snapshot date in its name. Deliveries are loaded one at
-        a time, oldest files first, so a job that stopped goes on with the one it was loading.
+        A delivery is a folder with its snapshot date in its name, and becomes the whole content
+        of that snapshot. Deliveries take effect one at a time, oldest files first, so a job that
+        stopped goes on with the first one that it had not finished.
         """
-        loaded = self.table.notes.get("deliveries", {})
-        pending = []
-        for name, _, _ in Folder(self.spark, inbox).entries():
-            files = Folder(self.spark, f"{inbox}/{name}").entries()
-            receipt = sha256(repr(files).encode()).hexdigest()
-            if files and loaded.get(name) != receipt:
-                pending.append((max(file.modified for file in files), name, receipt))
-
-        pending.sort()
-        for _, name, receipt in pending:
-            loaded = {**loaded, name: receipt}
-            self.load(f"{inbox}/{name}", _snapshot_of(name), deliveries=loaded)
-        return [name for _, name, _ in pending]
-
-    def load(self, delivery: str, snapshot: date, **notes: object) -> None:
-        """Make the files at ``delivery`` the whole content of one snapshot."""
-        faults = {
-            "unreadable": F.col(_UNREADABLE).isNotNull(),
-            "wrong_snapshot": ~F.col("date_knowledge").eqNullSafe(snapshot),
-            **{verdict: F.expr(condition) for verdict, condition in self.feed.faults.items()},
-        }
-        verdicts = (F.when(fault, verdict) for verdict, fault in faults.items())
-        rows = self._read(delivery).withColumn("verdict", F.coalesce(*verdicts, F.lit("accepted")))
-        zone = F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine")
-        folders = self.table.write_split(rows, zone)
-        parts = {f"{name}/{snapshot}": folders.get(name) for name in ("accepted", "quarantine")}
-        self.table.commit(parts, **notes)
+        receipts = dict(self.table.notes.get("deliveries", {}))
+        pending = [new for new in self._deliveries(inbox) if receipts.get(new.name) != new.receipt]
+        stage = inheritable_thread_target(self.spark)(partial(self._stage, inbox))
+        with ThreadPoolExecutor(self.feed.parallel_loads) as pool:
+            for delivery, parts in zip(pending, pool.map(stage, pending)):
+                receipts[delivery.name] = delivery.receipt
+                self.table.commit(parts, deliveries=receipts)
+        return [delivery.name for delivery in pending]
 
     def accepted(self, snapshot: date | None = None) -> DataFrame:
         """The accepted rows of all snapshots, or of one without touching the others' files."""
@@ -129,6 +128,31 @@ class SnapshotStore:
         groups = self.table.read().groupBy("date_knowledge", *by, "verdict")
         return groups.agg(F.count("*").alias("row_count"), *controls)
 
+    def _deliveries(self, inbox: str) -> list[_Delivery]:
+        found = []
+        for folder in Folder(self.spark, inbox).entries():
+            if files := Folder(self.spark, f"{inbox}/{folder.name}").entries():
+                arrived = max(file.modified for file in files)
+                receipt = sha256(json.dumps(files).encode()).hexdigest()
+                found.append(_Delivery(arrived, folder.name, _snapshot_of(folder.name), receipt))
+        return sorted(found)
+
+    def _stage(self, inbox: str, delivery: _Delivery) -> dict[str, str | None]:
+        """Judge and write a delivery's rows, and return the parts that would make them count."""
+        faults = {
+            "unreadable": F.col(_UNREADABLE).isNotNull(),
+            "wrong_snapshot": ~F.col("date_knowledge").eqNullSafe(delivery.snapshot),
+            **{verdict: F.expr(condition) for verdict, condition in self.feed.faults.items()},
+        }
+        verdicts = (F.when(fault, verdict) for verdict, fault in faults.items())
+        rows = self._read(f"{inbox}/{delivery.name}")
+        folders = self.table.write_split(
+            rows.withColumn("verdict", F.coalesce(*verdicts, F.lit("accepted"))),
+            F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine"),
+        )
+        zones = ("accepted", "quarantine")
+        return {f"{zone}/{delivery.snapshot}": folders.get(zone) for zone in zones}
+
     def _read(self, delivery: str) -> DataFrame:
         name, file_format = self.feed.name, self.feed.file_format
         is_csv = file_format == "csv"

@@ -1,17 +1,15 @@
-"""Generalized linear models, fitted by MLlib and kept as a readable table of effects."""
+"""Generalized linear models, kept as a readable table of effects."""
 
 from __future__ import annotations
 
 import json
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +18,19 @@ from claimcast.sources.folders import Folder
 from claimcast.sources.workspace import materialize
 
 Family = Literal["poisson", "gamma", "binomial"]
-
-_log = logging.getLogger(__name__)
+# A loss with its gradient and its matrix of second derivatives.
+_Expansion = tuple[float, np.ndarray, np.ndarray]
 
 _FILE_NAME = "scorecard.json"
-_MAX_ITERATIONS = 25
 # The commonest levels get an effect of their own. The rest are scored like unseen ones.
-_MAX_LEVELS = 1000
+_MAX_LEVELS = 500
+# Each task of a pass returns one square matrix of the effects, so the tasks are kept few.
+_MAX_TASKS = 64
 # Scores are held within this range, so that predictions stay positive and finite.
 _MAX_SCORE = 50.0
-# A rate or cost counts as at most this many times the mean, so that no outlier derails the fit.
-_OUTLIER_RATIO = 100
+_MAX_PASSES = 100
+_LONGEST_STEP = 3.0
+_FINAL_STEP = 0.01
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,7 @@ class Scorecard:
         """The prediction, as a plain expression over the factor and covariate columns."""
         score = F.lit(self.intercept)
         for factor, effects in self.effects.items():
-            table = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
-            score += or_zero(F.try_element_at(table, _level(factor)))
+            score += or_zero(_by_level(factor, effects, "double"))
         for covariate, slope in self.slopes.items():
             score += slope * F.col(covariate)
         odds = F.exp(clamp(score, -_MAX_SCORE, _MAX_SCORE))
@@ -79,9 +78,11 @@ def fit_scorecard(
     """Fit the expected ``outcome`` per unit of ``exposure``, or per row.
 
     Rows that agree in all factors and covariates are pooled first, which leaves the fit as it
-    is and lets its iterations run over cells rather than rows. Covariates must not be null.
-    Effects are shrunk towards none, as if drawn with a deviation of ``effect_size``. Data that
-    gives nothing to tell rows apart by, or on which the fit does not settle, yields the mean.
+    is and lets its passes run over cells rather than rows. Covariates must not be null. Effects
+    and slopes are shrunk towards none, as if drawn with a deviation of ``effect_size``.
+
+    MLlib's generalized linear regression is not used because it takes full Newton steps, and
+    those diverge when heavy cells have extreme outcomes, as they do in a large book.
     """
     cells = materialize(
         rows.groupBy(*factors, *covariates).agg(
@@ -89,52 +90,112 @@ def fit_scorecard(
             F.sum(F.lit(1.0) if exposure is None else exposure.cast("double")).alias("weight"),
         )
     )
-    count, total, weight = cells.agg(F.count("*"), F.sum("total"), F.sum("weight")).first()
-    if count == 0:
+    total, weight = cells.agg(F.sum("total"), F.sum("weight")).first()
+    if weight is None:
         return Scorecard(family, 0.0)
-    information = {"poisson": total, "gamma": weight, "binomial": total * (1 - total / weight)}
-    pooled = Scorecard(family, _pooled_score(family, total, weight))
-    if count == 1 or information[family] == 0:
-        return pooled
-
-    tagged = (F.concat(F.lit(f"{factor}="), _level(factor)) for factor in factors)
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_MAX_LEVELS),
-            VectorAssembler(inputCols=[*covariates, "indicators"], outputCol="features"),
-            GeneralizedLinearRegression(
-                family=family,
-                link="logit" if family == "binomial" else "log",
-                weightCol="weight",
-                regParam=1 / (effect_size**2 * information[family]),
-                maxIter=_MAX_ITERATIONS,
-                tol=1e-3,
-            ),
-        ]
+    # Half an event keeps the overall score finite where the outcome never varies.
+    others = (weight - total or 0.5) if family == "binomial" else weight
+    overall = math.log((total or 0.5) / others)
+    if total == 0 or (family == "binomial" and total == weight):
+        return Scorecard(family, overall)
+
+    levels = _commonest_levels(cells, factors)
+    first_effect = 1 + len(covariates)
+    slots: dict[str, dict[str, int]] = {factor: {} for factor in factors}
+    for slot, (factor, level) in enumerate(levels, first_effect):
+        slots[factor][level] = slot
+    start = np.r_[overall, np.zeros(len(covariates) + len(levels))]
+    stiffness = np.r_[1e-9, np.full(len(start) - 1, effect_size**-2)]
+
+    encoded = cells.coalesce(_MAX_TASKS).withColumns(
+        {factor: F.coalesce(_by_level(factor, slots[factor], "int"), F.lit(-1)) for factor in factors}
+    )
+
+    def penalized(coefficients: np.ndarray) -> _Expansion:
+        loss, gradient, curvature = _expand(encoded, family, factors, covariates, coefficients)
+        pull = stiffness * coefficients
+        return loss + pull @ coefficients / 2, gradient + pull, curvature + np.diag(stiffness)
+
+    fitted = _minimize(penalized, start).tolist()
+    return Scorecard(
+        family,
+        fitted[0],
+        {name: {level: fitted[slot] for level, slot in slots[name].items()} for name in factors},
+        dict(zip(covariates, fitted[1:first_effect])),
     )
-    label = F.col("total") / F.col("weight")
-    if family != "binomial":
-        label = F.least(label, F.lit(_OUTLIER_RATIO * total / weight))
-    prepared = cells.withColumns({"levels": F.array(*tagged), "label": label})
-    levels, _, model = pipeline.fit(prepared).stages
-    if model.summary.numIterations >= _MAX_ITERATIONS or not math.isfinite(model.intercept):
-        _log.warning("the %s model did not settle, so every row gets the mean", family)
-        return pooled
-
-    coefficients = model.coefficients.toArray().tolist()
-    effects: dict[str, dict[str, float]] = {}
-    for tag, effect in sorted(zip(levels.vocabulary, coefficients[len(covariates) :])):
-        factor, _, level = tag.partition("=")
-        effects.setdefault(factor, {})[level] = effect
-    return Scorecard(family, model.intercept, effects, dict(zip(covariates, coefficients)))
 
 
 def _level(factor: str) -> Column:
     return F.coalesce(F.col(factor).cast("string"), F.lit("<null>"))
 
 
-def _pooled_score(family: Family, total: float, weight: float) -> float:
-    """The score of the overall mean. Half an event is added where none would make it infinite."""
+def _by_level(factor: str, table: dict[str, float], value_type: str) -> Column:
+    literal = F.from_json(F.lit(json.dumps(table)), f"map<string,{value_type}>")
+    return F.try_element_at(literal, _level(factor))
+
+
+def _commonest_levels(cells: DataFrame, factors: Sequence[str]) -> list[tuple[str, str]]:
+    named = cells.select("weight", *(_level(factor).alias(factor) for factor in factors))
+    weights = named.unpivot("weight", None, "factor", "level").groupBy("factor", "level")
+    ranked = weights.agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "factor", "level")
+    return sorted((row.factor, row.level) for row in ranked.take(_MAX_LEVELS))
+
+
+def _minimize(expand: Callable[[np.ndarray], _Expansion], point: np.ndarray) -> np.ndarray:
+    """Newton's method on a convex loss, halving any step that does not lower it."""
+    lowest, step = np.inf, np.zeros_like(point)
+    for _ in range(_MAX_PASSES):
+        loss, gradient, curvature = expand(point + step)
+        if loss < lowest:
+            lowest, point = loss, point + step
+            step = -np.linalg.solve(curvature, gradient)
+            step /= max(1, np.abs(step).max() / _LONGEST_STEP)
+        else:
+            step /= 2
+        if np.abs(step).max() < _FINAL_STEP:
+            return point + step
+    raise ArithmeticError(f"the model did not settle in {_MAX_PASSES} passes")
+
+
+def _expand(
+    cells: DataFrame,
+    family: Family,
+    factors: Sequence[str],
+    covariates: Sequence[str],
+    coefficients: np.ndarray,
+) -> _Expansion:
+    """One pass over the cells, whose factors hold the position of their effect, or -1."""
+    size = len(coefficients)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            padded = np.zeros((len(batch), size + 1))
+            np.put_along_axis(padded, batch[list(factors)].to_numpy(int), 1, axis=1)
+            design = padded[:, :size]
+            design[:, 0], design[:, 1 : 1 + len(covariates)] = 1, batch[list(covariates)]
+            loss, slope, bend = _cell_losses(
+                family, design @ coefficients, batch["total"].to_numpy(), batch["weight"].to_numpy()
+            )
+            sums += np.r_[loss.sum(), slope @ design, ((design.T * bend) @ design).ravel()]
+        yield pd.DataFrame({"sums": [sums.tobytes()]})
+
+    parts = cells.mapInPandas(add_up, "sums binary").collect()
+    sums = sum(np.frombuffer(part.sums) for part in parts)
+    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+
+
+def _cell_losses(
+    family: Family, score: np.ndarray, total: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each cell's negative log-likelihood, and its first two derivatives by the score."""
     if family == "binomial":
-        return math.log((total + 0.5) / (weight - total + 0.5))
-    return math.log((total or 0.5) / weight)
+        log_partition = np.logaddexp(0, score)
+        events = weight * np.exp(score - log_partition)
+        loss = weight * log_partition - total * score
+        return loss, events - total, events * np.exp(-log_partition)
+    if family == "poisson":
+        events = weight * np.exp(score)
+        return events - total * score, events - total, events
+    relative = total * np.exp(-score)
+    return relative + weight * score, weight - relative, relative

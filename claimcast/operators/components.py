@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     labels = edges.groupBy().applyInPandas(_label_remainder, "node long, component long")
     for merged in reversed(merges):
         labels = materialize(_relabeled(merged, "component", labels))
-    return labels
+    return labels.select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.functions.amounts import EXPOSURE, MONEY, exact_product
 from claimcast.functions.months import date_array, month_start
-from claimcast.functions.numbers import EXPOSURE, MONEY, exact_product
 from claimcast.operators.joins import lookup_join
 from claimcast.operators.runs import scenario_grid
 
 LOAD_KEY = ["state", "product", "carrier"]
 LEDGER_MONTH = ["date_knowledge", "accounting_month"]
-
-# Each measure is summed once over the written and once over the earned columns.
-_MEASURE_FORMULAS = {
-    "prem_x_ebsl_x_policy_fees": (
-        "{0}_base + {0}_total_optionals"
-        " - {0}_optionals_equipment_breakdown - {0}_optionals_service_line"
-    ),
-    "prem_inc_ebsl_inc_pol_fees": "{0}_base + {0}_total_optionals + {0}_policy_fee",
-    "ebsl": "{0}_optionals_equipment_breakdown + {0}_optionals_service_line",
-    "exposure": "{0}_exposure",
-    "policy_fee": "{0}_policy_fee",
-}
-MEASURES = {
-    f"{basis}_{name}": formula.format(basis)
-    for name, formula in _MEASURE_FORMULAS.items()
-    for basis in ("written", "earned")
-}
 EARNED_PREMIUM = "earned_prem_x_ebsl_x_policy_fees"
 
 
@@ -82,13 +66,33 @@ def enrich_premiums(
     return dated.join(expense_loads, LOAD_KEY, "left")
 
 
+def _ledger_measures(basis: str) -> dict[str, Column]:
+    """The five totals that are taken once of the written and once of the earned amounts."""
+
+    def cents(name: str) -> Column:
+        return MONEY.units(f"{basis}_{name}")
+
+    cover, fee = cents("base") + cents("total_optionals"), cents("policy_fee")
+    ebsl = cents("optionals_equipment_breakdown") + cents("optionals_service_line")
+    return {
+        f"{basis}_prem_x_ebsl_x_policy_fees": MONEY.total(cover - ebsl),
+        f"{basis}_prem_inc_ebsl_inc_pol_fees": MONEY.total(cover + fee),
+        f"{basis}_ebsl": MONEY.total(ebsl),
+        f"{basis}_exposure": EXPOSURE.total(EXPOSURE.units(f"{basis}_exposure")),
+        f"{basis}_policy_fee": MONEY.total(fee),
+    }
+
+
 def ledger_subtotals(
-    counted: DataFrame, by: Sequence[str], measures: Iterable[str] = MEASURES
+    counted: DataFrame, by: Sequence[str], measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Sum ledger rows per group and expense-load key, so that no load is joined to single rows."""
+    """Total ledger rows per group and expense-load key, so that no load is joined to single rows.
+
+    Without ``measures``, only the rows and their earned exposure are totaled.
+    """
+    measures = measures or {"earned_exposure": EXPOSURE.total(EXPOSURE.units("earned_exposure"))}
     return counted.groupBy(*dict.fromkeys([*by, *LOAD_KEY])).agg(
-        F.count("*").alias("row_count"),
-        *(F.sum(F.expr(MEASURES[name])).alias(name) for name in measures),
+        F.count("*").alias("row_count"), *(total.alias(name) for name, total in measures.items())
     )
 
 
@@ -97,18 +101,13 @@ def apply_expense_loads(
 ) -> DataFrame:
     """Finish :func:`ledger_subtotals`: count each once per matching load, and price the loads."""
     load = F.col("expense_load_digital")
-    sums = (
-        F.sum(name).cast(EXPOSURE if name.endswith("exposure") else MONEY).alias(name)
-        for name in subtotals.columns
-        if name in MEASURES
-    )
+    measures = [name for name in subtotals.columns if name not in (*by, *LOAD_KEY)]
     return (
         subtotals.join(expense_loads, LOAD_KEY, "left")
         .groupBy(*by)
         .agg(
-            F.sum("row_count").alias("row_count"),
-            *sums,
-            F.sum(load * F.col("row_count")).cast(MONEY).alias("written_expense_load"),
+            *(F.sum(name).alias(name) for name in measures),
+            F.sum(load * F.col("row_count")).alias("written_expense_load"),
             F.sum(exact_product(load, F.col("earned_exposure"))).alias("earned_expense_load"),
         )
     )
@@ -117,19 +116,18 @@ def apply_expense_loads(
 def premium_exposure_rollup(counted: DataFrame, expense_loads: DataFrame) -> DataFrame:
     """Twelve exact written and earned totals per snapshot and accounting month.
 
-    A null term removes the row from that measure only.
+    'ebsl' is the equipment breakdown and service line covers. A null term removes the row from
+    that measure only.
     """
-    subtotals = ledger_subtotals(counted, LEDGER_MONTH)
+    pairs = zip(_ledger_measures("written").items(), _ledger_measures("earned").items())
+    subtotals = ledger_subtotals(counted, LEDGER_MONTH, dict(chain.from_iterable(pairs)))
     return apply_expense_loads(subtotals, expense_loads, LEDGER_MONTH).drop("row_count")
 
 
 def earned_exposure_by(counted: DataFrame, expense_loads: DataFrame, *by: str) -> DataFrame:
     """Earned exposure per group, on the same basis as :func:`premium_exposure_rollup`."""
-    return (
-        counted.join(expense_loads, LOAD_KEY, "left")
-        .groupBy(*by)
-        .agg(F.sum("earned_exposure").cast(EXPOSURE).alias("earned_exposure"))
-    )
+    totals = apply_expense_loads(ledger_subtotals(counted, by), expense_loads, by)
+    return totals.select(*by, "earned_exposure")
 
 
 def net_movement_by(movements: DataFrame, *by: str) -> DataFrame:

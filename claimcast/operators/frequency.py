@@ -68,9 +68,12 @@ def frequency_stats(frequency: DataFrame, runs: DataFrame, since: date) -> DataF
         for prefix, statistic in (("avg", F.avg), ("std", F.stddev_samp))
     ]
     # A blank month for each run keeps runs without history, and no statistic counts it.
+    # Months are added up in order, so that a rerun gives the same forecast to the last digit.
     return (
         frequency.where(F.col("report_month") >= since)
         .unionByName(runs.select(*RUN_KEY), allowMissingColumns=True)
+        .repartition(*RUN_KEY)
+        .sortWithinPartitions("report_month")
         .groupBy(*RUN_KEY)
         .agg(F.count("report_month").alias("months_used"), *statistics)
     )

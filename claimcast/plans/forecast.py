@@ -152,11 +152,18 @@ class Forecast:
         return totals.join(wanted, "date_knowledge")
 
     @cached_property
-    def monthly_ledger(self) -> DataFrame:
+    def monthly_premiums(self) -> DataFrame:
         """Each run's premium, exposure and expense totals per accounting month."""
         loads = self.warehouse["expense_loads"]
         return self.ledger_for_runs(exposure.premium_exposure_rollup(self.ledger, loads))
 
+    @cached_property
+    def monthly_exposure(self) -> DataFrame:
+        """Each run's earned exposure per accounting month."""
+        loads = self.warehouse["expense_loads"]
+        earned = exposure.earned_exposure_by(self.ledger, loads, *exposure.LEDGER_MONTH)
+        return self.ledger_for_runs(earned)
+
     @cached_property
     def in_force(self) -> DataFrame:
         """Policies in force per month, up to each forecast date."""
@@ -172,7 +179,7 @@ class Forecast:
     def experience(self) -> DataFrame:
         """Same-month claims beside earned exposure, for each completed month."""
         return frequency.claims_with_exposure(
-            self.monthly_ledger, self.same_month, self.config.keep_zero_months
+            self.monthly_exposure, self.same_month, self.config.keep_zero_months
         )
 
     @cached_property

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.functions.amounts import EXPOSURE, MONEY, sign_of_total
 from claimcast.functions.claim_rules import CLAIM_ID
-from claimcast.functions.numbers import EXPOSURE, MONEY, sum_or_zero
+from claimcast.functions.numbers import or_zero, sum_or_zero
 from claimcast.operators.exposure import dated_premiums
 from claimcast.operators.runs import distinct_dates
 from claimcast.operators.snapshots import opening_and_closing
@@ -40,25 +41,30 @@ def claims_snapshot_rollforward(claims: DataFrame) -> DataFrame:
     )
     return compared.groupBy("date_knowledge", movement.alias("movement"), "previous_knowledge").agg(
         F.count("*").alias("claim_total"),
-        *(F.sum(name).alias(name) for name in ("opening_weight", "closing_weight")),
-        *(F.sum(name).cast(MONEY).alias(name) for name in ("opening_incurred", "closing_incurred")),
+        *(F.sum(name).alias(name) for name in balances),
     )
 
 
 def premium_restatements(premiums: DataFrame) -> DataFrame:
     """Policy months that were already closed, yet earn differently in the next snapshot."""
-
-    def change(amount: str):
-        return sum_or_zero(F.when(F.col("closing"), F.col(amount)).otherwise(-F.col(amount)))
-
-    rows = dated_premiums(premiums).where(F.col("policy_id").isNotNull())
+    rows = (
+        dated_premiums(premiums)
+        .where(F.col("policy_id").isNotNull())
+        .withColumns(
+            {"base": MONEY.units("earned_base"), "exposure": EXPOSURE.units("earned_exposure")}
+        )
+    )
+    direction = F.when(F.col("closing"), 1).otherwise(-1)
+    base, exposure = (direction * or_zero(name) for name in ("base", "exposure"))
     return (
         opening_and_closing(rows, distinct_dates(premiums, "date_knowledge"))
         .where(F.col("accounting_month") <= F.col("previous_knowledge"))
         .groupBy("date_knowledge", "policy_id", "accounting_month", "previous_knowledge")
         .agg(
-            change("earned_base").cast(MONEY).alias("earned_base_change"),
-            change("earned_exposure").cast(EXPOSURE).alias("earned_exposure_change"),
+            MONEY.total(base).alias("earned_base_change"),
+            EXPOSURE.total(exposure).alias("earned_exposure_change"),
+            ((sign_of_total(base) != 0) | (sign_of_total(exposure) != 0)).alias("changed"),
         )
-        .where((F.col("earned_base_change") != 0) | (F.col("earned_exposure_change") != 0))
+        .where("changed")
+        .drop("changed")
     )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.functions.amounts import EXPOSURE, sign_of_total
 from claimcast.functions.claim_rules import CLAIM_ID
-from claimcast.functions.numbers import sum_or_zero
 from claimcast.operators.claims import non_catastrophe
 from claimcast.operators.exposure import carrier_counts, dated_premiums
 from claimcast.operators.joins import lookup_join
@@ -23,31 +23,29 @@ def claims_without_exposure(
 ) -> DataFrame:
     """Non-catastrophe claim rows whose policy earns no counted exposure in the accident month.
 
-    Both tables are reduced to one row per policy month before they meet, and only the months
-    with a reason go back to the claims.
+    Claims and ledger rows meet in one aggregation per policy month, in which a master policy
+    is no heavier than any other. Only the months with a reason are joined back to the claims.
     """
     columns = ["date_knowledge", *CLAIM_ID, "policy_id", "accident_month", "claim_count"]
     claims = non_catastrophe(coded).dropna(subset="accident_month").select(*columns)
-    counts = carrier_counts(excluded_carriers)
-    ledger = (
-        dated_premiums(premiums)
-        .withColumnRenamed("accounting_month", "accident_month")
-        .groupBy(*_POLICY_MONTH)
-        .agg(
-            F.bool_or(counts).alias("counted"),
-            sum_or_zero(F.when(counts, F.col("earned_exposure"))).alias("exposure"),
-        )
+    counted = carrier_counts(excluded_carriers)
+    ledger = dated_premiums(premiums).select(
+        "date_knowledge",
+        "policy_id",
+        F.col("accounting_month").alias("accident_month"),
+        counted.alias("counted"),
+        F.when(counted, EXPOSURE.units("earned_exposure")).alias("exposure"),
     )
     reason = (
-        F.when(F.col("counted").isNull(), "no_premium_row")
-        .when(~F.col("counted"), "excluded_carrier")
-        .when(F.col("exposure") <= 0, "no_exposure")
+        F.when(F.bool_or("counted").isNull(), "no_premium_row")
+        .when(~F.bool_or("counted"), "excluded_carrier")
+        .when(sign_of_total(F.col("exposure")) <= 0, "no_exposure")
     )
     gaps = materialize(
-        claims.select(*_POLICY_MONTH)
-        .distinct()
-        .join(ledger, _POLICY_MONTH, "left")
-        .select(*_POLICY_MONTH, reason.alias("reason"))
+        claims.select(*_POLICY_MONTH, F.lit(True).alias("claimed"))
+        .unionByName(ledger, allowMissingColumns=True)
+        .groupBy(*_POLICY_MONTH)
+        .agg(F.when(F.bool_or("claimed"), reason).alias("reason"))
         .dropna()
     )
     reason = F.when(F.col("policy_id").isNull(), "no_policy").otherwise(F.col("reason"))

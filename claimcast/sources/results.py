@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from claimcast.sources.formats import read_options, write_options
 from claimcast.sources.schemas import RUN_KEY
 
+# Results are small, so writing is mostly waiting for files to open. Several tasks share the wait.
+_WRITERS = 8
+
 
 def write_results(result: DataFrame, runs: DataFrame, path: str, file_format: str = "csv") -> None:
     """Store one file for each of ``runs``, replacing that run's earlier file and no other.
@@ -18,7 +21,7 @@ def write_results(result: DataFrame, runs: DataFrame, path: str, file_format: st
     """
     rows = runs.select(*RUN_KEY).distinct().join(result, RUN_KEY, "left")
     (
-        rows.repartition(*RUN_KEY)
+        rows.repartition(_WRITERS, *RUN_KEY)
         .sortWithinPartitions(*rows.columns)
         .write.partitionBy(*RUN_KEY)
         .options(**write_options(file_format), partitionOverwriteMode="dynamic")

@@ -40,7 +40,7 @@ class EarnedExposure(LiveTable):
 
     def summarize(self, stream: DataFrame) -> DataFrame:
         counted = exposure.counted_premiums(stream, self.config.excluded_carriers)
-        return exposure.ledger_subtotals(counted, _STATE_MONTH, ["earned_exposure"])
+        return exposure.ledger_subtotals(counted, _STATE_MONTH)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         totals = exposure.apply_expense_loads(batch, self.warehouse["expense_loads"], _STATE_MONTH)

@@ -13,7 +13,7 @@ from claimcast.sources.folders import Folder
 from claimcast.sources.formats import read_options
 from claimcast.sources.schemas import INPUTS
 from claimcast.sources.stored_table import StoredTable
-from claimcast.sources.warehouse import CATALOG, Warehouse, conform, declared_columns
+from claimcast.sources.warehouse import CATALOG, Warehouse, conform, csv_schema, declared_columns
 
 
 def stream_input(warehouse: Warehouse, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,8 +31,12 @@ def stream_input(warehouse: Warehouse, name: str, files_per_batch: int | None =
         return conform(reader.table(location), name)
 
     folder = Folder(spark, location)
-    is_empty = folder.exists() and not folder.entries()
-    schema = INPUTS[name].full if is_empty else declared_columns(name, warehouse[name].columns)
+    if folder.exists() and not folder.entries():
+        schema = INPUTS[name].full
+    elif file_format == "csv":
+        schema = csv_schema(spark, name, location)
+    else:
+        schema = declared_columns(name, warehouse[name].columns)
     if not folder.exists():
         # The file source takes a single file only in the form of a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
