@@ -1,5 +1,9 @@
 """Forecasts of monthly insurance claim counts, and the data work around them, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from claimcast.config import ForecastConfig
 from claimcast.operators.runs import request_runs
 from claimcast.plans.forecast import Forecast
@@ -15,3 +19,7 @@ __all__ = [
     "build_session",
     "request_runs",
 ]
+
+# The few functions that run in Python workers travel with their tasks, so executors need NumPy
+# and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.months import month_index, months_apart
-from claimcast.functions.numbers import ratio, sum_or_zero
+from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
 from claimcast.operators.claims import claim_totals, non_catastrophe
 from claimcast.operators.exposure import earned_exposure_by, with_first_effective
 from claimcast.plans.forecast import Forecast
 from claimcast.sources.schemas import RUN_KEY
 
-# The subtotal levels, and the columns that each keeps.
-_MARKET_LEVELS = {
-    "state_product": ["state", "product"],
-    "state": ["state"],
-    "product": ["product"],
-    "total": [],
-}
+# The subtotal levels, in the order of Spark's grouping id over state and product.
+_MARKET_LEVELS = ["state_product", "state", "product", "total"]
 
 
 def rolling_frequency(experience: DataFrame) -> DataFrame:
@@ -35,7 +30,7 @@ def rolling_frequency(experience: DataFrame) -> DataFrame:
             "accounting_month",
             F.count("*").over(trailing).alias("months_used"),
             F.sum("reported_claims").over(trailing).alias("reported_claims"),
-            F.coalesce(F.sum("earned_exposure").over(trailing), F.lit(0)).alias("earned_exposure"),
+            or_zero(F.sum("earned_exposure").over(trailing)).alias("earned_exposure"),
         )
         .withColumn("frequency", ratio("reported_claims", "earned_exposure"))
     )
@@ -61,8 +56,9 @@ def frequency_seasonality(frequency: DataFrame, since: date) -> DataFrame:
     return months.withColumn("seasonal_index", ratio("avg_frequency", overall))
 
 
-def _pooled_frequency(groups: GroupedData) -> DataFrame:
+def _pooled_frequency(groups: GroupedData, *labels: Column) -> DataFrame:
     return groups.agg(
+        *labels,
         sum_or_zero("claim_count").alias("reported_claims"),
         sum_or_zero("earned_exposure").alias("earned_exposure"),
     ).withColumn("frequency", ratio("reported_claims", "earned_exposure"))
@@ -86,34 +82,30 @@ def market_experience(forecast: Forecast) -> DataFrame:
 
 def market_subtotals(markets: DataFrame) -> DataFrame:
     """Market experience by state and product, by each of them alone, and in total."""
-    levels = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in ("state", "product")),
-        )
-        for level, kept in _MARKET_LEVELS.items()
-    ]
-    leveled = markets.select(
-        *RUN_KEY,
-        F.inline(F.array(*levels)),
-        F.col("reported_claims").alias("claim_count"),
-        "earned_exposure",
+    market = ["state", "product"]
+    groups = markets.withColumnRenamed("reported_claims", "claim_count").groupingSets(
+        [[*RUN_KEY, *kept] for kept in (market, ["state"], ["product"], [])], *RUN_KEY, *market
+    )
+    level = F.get(F.lit(_MARKET_LEVELS), F.grouping_id().cast("int")).alias("level")
+    return _pooled_frequency(groups, level).select(
+        *RUN_KEY, "level", *market, "reported_claims", "earned_exposure", "frequency"
     )
-    return _pooled_frequency(leveled.groupBy(*RUN_KEY, "level", "state", "product"))
 
 
 def frequency_by_tenure(forecast: Forecast) -> DataFrame:
     """Frequency of claims at any lag, by whole years since the policy first took effect."""
     warehouse = forecast.warehouse
+    policies, groups = warehouse["policies"], warehouse["policy_groups"]
 
-    def with_tenure(rows: DataFrame, month: str) -> DataFrame:
+    def with_tenure(rows: DataFrame, month: str, probe: DataFrame | None = None) -> DataFrame:
         past = rows.where(F.col(month) <= F.col("date_knowledge"))
-        dated = with_first_effective(past, warehouse["policies"], warehouse["policy_groups"])
+        dated = with_first_effective(past, policies, groups, probe)
         years = F.floor(months_apart("date_first_effective", month) / 12)
         return dated.withColumn("tenure_years", years.cast("int"))
 
     group = ["date_knowledge", "tenure_years"]
-    claim_rows = with_tenure(non_catastrophe(forecast.coded_claims), "accident_month")
+    coded = non_catastrophe(forecast.coded_claims)
+    claim_rows = with_tenure(coded, "accident_month", probe=forecast.snapshot_claims)
     ledger = with_tenure(forecast.ledger, "accounting_month")
     claims = forecast.claims_for_runs(claim_totals(claim_rows, *group, "peril"))
     exposure = forecast.ledger_for_runs(

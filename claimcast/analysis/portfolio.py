@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.months import month_start, months_apart
 from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
-from claimcast.operators.joins import lookup_join
 from claimcast.sources.schemas import RUN_KEY
 from claimcast.sources.workspace import materialize
 
@@ -20,15 +19,15 @@ _SKETCH_BITS = 14
 def top_claiming_policy_groups(
     claims: DataFrame, policies: DataFrame, places: int = 10
 ) -> DataFrame:
-    """Each run's policy groups with the most claims, from its claims by ``policy_id``.
+    """Each run's policy groups with the most claims, from its totals by ``policy_id``.
 
-    A share is of all the run's claims, including those that reach no group.
+    Starting from totals keeps a master policy from loading the join. A share is of all the run's
+    claims, including those that reach no group.
     """
-    linked = lookup_join(claims, policies.select("policy_id", "policy_group_id"), ["policy_id"])
     groups = materialize(
-        linked.groupBy(*RUN_KEY, "policy_group_id").agg(
-            sum_or_zero("claim_count").alias("claim_count")
-        )
+        claims.join(policies.select("policy_id", "policy_group_id"), "policy_id", "left")
+        .groupBy(*RUN_KEY, "policy_group_id")
+        .agg(sum_or_zero("claim_count").alias("claim_count"))
     )
     totals = groups.groupBy(*RUN_KEY).agg(F.sum("claim_count").alias("run_total"))
     # Spark applies the limit on the rank within each task, before a run's groups are gathered.
@@ -76,14 +75,10 @@ def policy_retention_cohorts(
         .withColumn("start", F.greatest("start", "cohort_month", F.max("end").over(earlier)))
         .where(F.col("start") < F.col("end"))
     )
-    edges = (
-        F.struct(months_apart("cohort_month", month).alias("months_since"), F.lit(step).alias("step"))
-        for month, step in (("start", 1), ("end", -1))
-    )
     changes = (
-        spells.select("cohort_month", F.inline(F.array(*edges)))
-        .groupBy("cohort_month", "months_since")
-        .agg(F.sum("step").alias("change"))
+        spells.unpivot("cohort_month", ["start", "end"], "edge", "month")
+        .groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since"))
+        .agg(F.sum(F.when(F.col("edge") == "start", 1).otherwise(-1)).alias("change"))
     )
 
     ages = F.sequence(F.lit(0), months_apart("cohort_month", F.lit(valuation)))

@@ -16,8 +16,7 @@ WITH links AS (
 )
 SELECT
     factors.*,
-    if(count(earlier) > 1, sum(earlier * (later / earlier - factor) ^ 2) / (count(earlier) - 1), NULL)
-        AS variance
+    sum(earlier * (later / earlier - factor) ^ 2) / nullif(count(earlier) - 1, 0) AS variance
 FROM factors
 LEFT JOIN (FROM links WHERE earlier > 0) USING (fc_month, segment, step)
 GROUP BY ALL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,7 @@ def _forecast(args: Namespace) -> None:
     config = args.config.aligned() if args.aligned else args.config
     job = ForecastJob(warehouse, args.output, runs, config, args.output_format)
     if args.pattern:
-        _show(use_selected_pattern(job.forecast, args.pattern))
+        use_selected_pattern(job.forecast, args.pattern, f"{args.output}/rejected_pattern_lines")
     _show(job.run(args.through, args.resume))
 
 
@@ -116,7 +116,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="claimcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *parents: ArgumentParser):
+    def command(name: str, run: Callable[[Namespace], None], *parents: ArgumentParser) -> Callable:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         own.set_defaults(run=run, refuse=own.error)
         return own.add_argument

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The patterns end in \z because $ would also match before a final line break.
-_ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-_US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 

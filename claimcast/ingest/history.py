@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.claim_rules import CLAIM_ID
@@ -88,7 +88,7 @@ def _fold(states: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Join a claim's equal states in consecutive snapshots. It has one state per snapshot."""
     by_date = Window.partitionBy(*CLAIM_ID).orderBy("date_knowledge")
 
-    def holds_in(neighbor: str, offset: int):
+    def holds_in(neighbor: str, offset: int) -> Column:
         adjacent = F.lead("date_knowledge", offset).over(by_date) == F.col(neighbor)
         unchanged = F.lead(F.struct(*_STATE), offset).over(by_date) == F.struct(*_STATE)
         return (adjacent & unchanged).eqNullSafe(True)

@@ -31,7 +31,9 @@ def segment_suggestions(claims: DataFrame, peril_map: DataFrame, split: date) ->
         .where(F.col("mapped_segment") == F.col("other"))
     )
     described = claims.where(F.col("loss_description") != "").join(unambiguous, "peril", "left")
-    words = RegexTokenizer(inputCol="loss_description", outputCol="words", pattern=_WORD, gaps=False)
+    words = RegexTokenizer(
+        inputCol="loss_description", outputCol="words", pattern=_WORD, gaps=False
+    )
     hashing = HashingTF(
         inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
     )

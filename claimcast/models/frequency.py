@@ -17,7 +17,9 @@ _MAX_SWEEPS = 50_000
 _BALANCE_TOLERANCE = 1e-7
 
 
-def frequency_trend_forecast(frequency: DataFrame, since: date, months_ahead: int = 12) -> DataFrame:
+def frequency_trend_forecast(
+    frequency: DataFrame, since: date, months_ahead: int = 12
+) -> DataFrame:
     """Extend each run's least-squares exponential trend in frequency per policy."""
     elapsed, level = months_apart("fc_month", "report_month"), F.log("reported_freq_pif")
     trends = (
@@ -55,7 +57,7 @@ def frequency_relativities(markets: DataFrame) -> DataFrame:
 
 def _balance(cells: pd.DataFrame) -> pd.DataFrame:
     state, product = (cells[name].factorize()[0] for name in ("state", "product"))
-    claims, exposure = (cells[name].to_numpy(float) for name in ("reported_claims", "earned_exposure"))
+    claims, exposure = cells[["reported_claims", "earned_exposure"]].to_numpy(float).T
 
     def matching(group: np.ndarray, base: np.ndarray) -> np.ndarray:
         """Per cell, the multiplier of ``base`` that gives its group the observed claims."""

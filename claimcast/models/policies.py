@@ -24,7 +24,7 @@ _TOLERANCE = 1e-7
 def policy_experience(
     policies: DataFrame, coded: DataFrame, counted: DataFrame, expense_loads: DataFrame
 ) -> DataFrame:
-    """The policies with positive ``earned_exposure`` in one snapshot, with their ``claim_count``."""
+    """The policies with positive ``earned_exposure`` in a snapshot, with their ``claim_count``."""
     exposure = earned_exposure_by(counted, expense_loads, "policy_id")
     claims = claim_totals(coded.where(F.col("claim_count") > 0), "policy_id")
     return materialize(

@@ -32,7 +32,9 @@ def reporting_curve_fit(triangle: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         triangle.withColumn("last_lag", last_lag)
         .groupBy(*RUN_KEY, "lag_month", "last_lag")
-        .agg(F.sum("incremental_claims").alias("claims"), F.min("incremental_claims").alias("least"))
+        .agg(
+            F.sum("incremental_claims").alias("claims"), F.min("incremental_claims").alias("least")
+        )
         .join(runs.select(*RUN_KEY, "horizon"), RUN_KEY)
         .groupBy(*RUN_KEY)
         .applyInPandas(
@@ -55,7 +57,8 @@ def _fit_curve(cells: pd.DataFrame) -> pd.DataFrame:
         shape = np.exp(log_shape)[..., None]
         log_odds = shape * (log_ends - log_scale[..., None])
         log_reported = -np.logaddexp(0, -log_odds)
-        log_rest = (log_reported - log_odds)[..., :-1] + np.log(-np.expm1(-shape * np.diff(log_ends)))
+        log_unreported = (log_reported - log_odds)[..., :-1]
+        log_rest = log_unreported + np.log(-np.expm1(-shape * np.diff(log_ends)))
         return log_reported @ (at_lag - cut_at) + log_rest @ at_lag[1:]
 
     def best_scale(log_shape: np.ndarray) -> np.ndarray:

@@ -108,7 +108,7 @@ def fit_scorecard(
     stiffness = np.r_[1e-9, np.full(len(start) - 1, effect_size**-2)]
 
     encoded = cells.coalesce(_MAX_TASKS).withColumns(
-        {factor: F.coalesce(_by_level(factor, slots[factor], "int"), F.lit(-1)) for factor in factors}
+        {name: F.coalesce(_by_level(name, slots[name], "int"), F.lit(-1)) for name in factors}
     )
 
     def penalized(coefficients: np.ndarray) -> _Expansion:
@@ -137,7 +137,7 @@ def _by_level(factor: str, table: dict[str, float], value_type: str) -> Column:
 def _commonest_levels(cells: DataFrame, factors: Sequence[str]) -> list[tuple[str, str]]:
     named = cells.select("weight", *(_level(factor).alias(factor) for factor in factors))
     weights = named.unpivot("weight", None, "factor", "level").groupBy("factor", "level")
-    ranked = weights.agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "factor", "level")
+    ranked = weights.agg(F.sum("weight").alias("total")).orderBy(F.desc("total"), "factor", "level")
     return sorted((row.factor, row.level) for row in ranked.take(_MAX_LEVELS))
 
 

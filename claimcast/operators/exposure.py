@@ -36,18 +36,19 @@ def counted_premiums(premiums: DataFrame, excluded_carriers: Sequence[str]) -> D
 
 
 def with_first_effective(
-    facts: DataFrame, policies: DataFrame, policy_groups: DataFrame
+    facts: DataFrame, policies: DataFrame, policy_groups: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add ``date_first_effective``, the day on which the policy's first term began.
 
     The two policy tables are joined to each other first, so the facts move at most once.
+    ``probe`` is as in :func:`lookup_join`.
     """
     starts = (
         policies.select("policy_id", "policy_group_id")
         .join(policy_groups, "policy_group_id")
         .select("policy_id", "date_first_effective")
     )
-    return lookup_join(facts, starts, ["policy_id"], lookup_rows=policies.count())
+    return lookup_join(facts, starts, ["policy_id"], lookup_rows=policies.count(), probe=probe)
 
 
 def enrich_premiums(

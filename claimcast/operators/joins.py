@@ -21,6 +21,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     lookup_rows: int | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner equi-join with the usual result, in which no key overloads a task.
 
@@ -34,13 +35,14 @@ def lookup_join(
         on: Names of the key columns on both sides.
         how: ``"left"`` or ``"inner"``.
         lookup_rows: An upper bound of the lookup's rows, if that is cheaper than counting them.
+        probe: Rows in which to look for hot keys, if they are cheaper to get than the facts.
     """
     settings = facts.sparkSession.conf
     limit = int(settings.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    hot = _hot_key_hashes(facts, on)
+    hot = _hot_key_hashes(facts if probe is None else probe, on)
     if not hot:
         return facts.join(lookup, list(on), how)
     is_hot = F.xxhash64(*on).isin(hot)
@@ -53,8 +55,8 @@ def lookup_join(
 
 def _hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
     """Estimate which keys are hot. The answer steers the work and cannot change a result."""
-    probe = facts.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("key").count()
+    keys = facts.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    counts = keys.groupBy("key").count()
     total = counts.agg(F.sum("count")).scalar()
     hot = counts.where((F.col("count") - 1) * _HOT_ONE_IN > total)
     return [row.key for row in hot.collect()]

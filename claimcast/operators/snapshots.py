@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.months import date_array
@@ -23,6 +23,7 @@ def with_neighbor_snapshots(table: DataFrame, snapshots: Sequence[date]) -> Data
             F.get(days, F.col("position") + 1).alias("next_knowledge"),
         )
     )
+    # One row per snapshot date, so the calendar bounds the broadcast.
     return table.join(F.broadcast(calendar), "date_knowledge")
 
 
@@ -34,7 +35,7 @@ def opening_and_closing(table: DataFrame, snapshots: Sequence[date]) -> DataFram
     can then compare all snapshots, where a join would scan and shuffle the table twice.
     """
 
-    def entry(later: str, earlier: str, closing: bool):
+    def entry(later: str, earlier: str, closing: bool) -> Column:
         return F.struct(
             F.col(later).alias("date_knowledge"),
             F.col(earlier).alias("previous_knowledge"),

@@ -6,7 +6,7 @@ import logging
 from copy import copy
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -101,10 +101,10 @@ class ForecastJob:
     def summary(self) -> DataFrame:
         """Row counts and totals of the four stored stages, on one row per run."""
 
-        def rows(stage: str):
+        def rows(stage: str) -> Column:
             return F.count_if(F.col("stage") == stage)
 
-        def total(stage: str, column: str):
+        def total(stage: str, column: str) -> Column:
             return F.sum(F.when(F.col("stage") == stage, F.col(column)))
 
         stacked = self.forecast.runs.select(*RUN_KEY)
@@ -146,4 +146,5 @@ class ForecastJob:
 
     def _fingerprint(self) -> str:
         runs = self.forecast.runs.agg(F.count("*"), F.bit_xor(F.xxhash64(*RUN_KEY))).first()
-        return sha256(f"{tuple(runs)} {self.file_format} {self.forecast.config}".encode()).hexdigest()
+        request = f"{tuple(runs)} {self.file_format} {self.forecast.config}"
+        return sha256(request.encode()).hexdigest()

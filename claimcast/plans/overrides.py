@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimcast.operators.development import pattern_for_runs
 from claimcast.plans.forecast import Forecast
+from claimcast.sources.formats import write_options
 from claimcast.sources.results import read_results, write_results
 from claimcast.sources.schemas import STAGES
 from claimcast.sources.sheets import load_pattern
@@ -19,18 +20,18 @@ _log = logging.getLogger(__name__)
 _REVISED_RUNOFF = StructType([*STAGES["runoff"], StructField("revision", IntegerType())])
 
 
-def use_selected_pattern(forecast: Forecast, path: str) -> DataFrame:
+def use_selected_pattern(forecast: Forecast, path: str, rejects_path: str) -> None:
     """Make the pattern in the CSV file ``path`` that of all the forecast's runs.
 
-    Returns the rejected lines with their verdict, and logs how many there are of each kind.
+    Rejected lines are counted in the log and added, with their verdict, to a CSV report.
     """
     lines = load_pattern(forecast.warehouse.spark, path)
     accepted = F.col("verdict") == "accepted"
-    rejected = lines.where(~accepted)
-    for verdict, count in rejected.groupBy("verdict").count().collect():
-        _log.warning("%d line(s) of the pattern in %s rejected as %s", count, path, verdict)
+    if count := lines.where(~accepted).count():
+        report = lines.where(~accepted).withColumn("source", F.lit(path))
+        report.write.options(**write_options("csv")).csv(rejects_path, mode="append")
+        _log.warning("%d line(s) of %s were rejected; see %s", count, path, rejects_path)
     forecast.pattern = pattern_for_runs(lines.where(accepted), forecast.runs)
-    return rejected
 
 
 def publish_runoff(forecast: Forecast, path: str, revision: int) -> None:

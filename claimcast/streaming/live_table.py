@@ -19,11 +19,11 @@ from claimcast.sources.warehouse import CATALOG, Warehouse, conform, csv_schema,
 def stream_input(warehouse: Warehouse, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream with its declared schema.
 
-    Unless ``files_per_batch`` is given, a batch takes up to a gigabyte per core of the cluster.
+    Unless ``files_per_batch`` is given, a batch takes up to a gigabyte per shuffle partition.
     """
     spark, location, file_format = warehouse.spark, warehouse.locate(name), warehouse.file_format
     if files_per_batch is None:
-        limit = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism << 30}
+        limit = {"maxBytesPerTrigger": int(spark.conf.get("spark.sql.shuffle.partitions")) << 30}
     else:
         limit = {"maxFilesPerTrigger": files_per_batch}
     reader = spark.readStream.options(**read_options(file_format), **limit)

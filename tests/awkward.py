@@ -14,7 +14,9 @@ from tests.builders import month
 
 SNAPSHOTS = [date(2020, 9, 30), date(2021, 1, 31), date(2021, 2, 28), date(2021, 3, 31)]
 SEGMENTS = ["Water", "Water", "Water", "Fire", "Weather", "water", "Wind/Hail: 50%", "007", ""]
-PERILS = ["water", "water", "leak", "fire", "wind", "hail", "Wind", "water ", "storm", "\uff5e", "😀"]
+PERILS = ["water", "water", "leak", "fire", "wind", "hail", "Wind", "water ", "storm"]
+# These two sort one way by code point and the other way in UTF-16.
+PERILS += ["\uff5e", "😀"]
 STATES = ["TX", "TX", "CA", "tx", ""]
 PRODUCTS = ["ho3", "ho3", "dp3", "a|b"]
 CARRIERS = ["alderfenn", "alderfenn", "brimvaile", "ostrevane", "Ostrevane", "ostrevane "]

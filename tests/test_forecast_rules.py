@@ -28,7 +28,8 @@ from tests.compare import assert_same_rows
 
 
 def coded(spark, claim_rows, reviews=()):
-    return claims.code_claims(table(spark, "claims", claim_rows), table(spark, "cat_coding", reviews))
+    coding = table(spark, "cat_coding", reviews)
+    return claims.code_claims(table(spark, "claims", claim_rows), coding)
 
 
 def test_horizon_depends_on_the_exact_segment_name(spark):
@@ -123,9 +124,8 @@ def test_age_missing_from_the_pattern_has_no_ultimate_and_adds_no_runoff(spark):
 
 
 def test_ultimates_take_ties_to_even(spark):
-    forecast = small_forecast(
-        spark, claims=[claim(0, claim_count=2.5), claim(1, claim_count=3.5), claim(20, 1, claim_count=0)]
-    )
+    rows = [claim(0, claim_count=2.5), claim(1, claim_count=3.5), claim(20, 1, claim_count=0)]
+    forecast = small_forecast(spark, claims=rows)
     assert values(forecast.ultimates, "ultimate_claim_count") == [2, 4]
 
 

@@ -19,7 +19,8 @@ UNITS = st.integers(-LARGEST, LARGEST) | st.integers(-(2**25), 2**25)
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(UNITS, max_size=8), min_size=15, max_size=15))
-@example([[LARGEST] * 40, [-LARGEST] * 40, [2**24, -1], [1, -(2**24)], [2**23, 2**23, -(2**24)], []])
+@example([[LARGEST] * 40, [-LARGEST] * 40, []])
+@example([[2**24, -1], [1, -(2**24)], [2**23, 2**23, -(2**24)]])
 def test_totals_of_units_are_exact(spark, groups):
     rows = [(index, None) for index in range(len(groups))]
     rows += [(index, Decimal(n).scaleb(-9)) for index, group in enumerate(groups) for n in group]

@@ -46,7 +46,8 @@ def test_claims_load_keeps_every_row_and_value(spark, awkward_dir, tmp_path):
 def test_redelivery_replaces_its_own_snapshot_and_quarantine(spark, tmp_path):
     inbox, store = tmp_path / "inbox", SnapshotStore(spark, f"{tmp_path}/store", PREMIUMS_FEED)
     largest = Decimal("999999999.999999999")
-    deliver_json(inbox / "2021-02-28", [premium(date_knowledge=FEBRUARY, earned_exposure=largest)] * 2)
+    sound = premium(date_knowledge=FEBRUARY, earned_exposure=largest)
+    deliver_json(inbox / "2021-02-28", [sound, sound])
     # The last line is corrupted on purpose.
     faulty = [premium(carrier=None), premium(date_knowledge=FEBRUARY)]
     deliver_json(inbox / "2021-03-31", faulty, extra_line='{"policy_id": ')
@@ -122,7 +123,8 @@ def test_history_is_the_same_when_merged_snapshot_by_snapshot(spark, awkward_dir
 
 def test_history_answers_for_any_date_and_refuses_to_go_back(spark, tmp_path):
     january = date(2021, 1, 31)
-    rows = [claim(date_knowledge=january), claim(claim_number="2", date_knowledge=FEBRUARY), claim()]
+    seen = [("1", january), ("2", FEBRUARY), ("1", SNAPSHOT)]
+    rows = [claim(claim_number=number, date_knowledge=day) for number, day in seen]
     history = ClaimHistory(spark, str(tmp_path))
     history.merge(table(spark, "claims", rows))
     assert values(history.versions(), "claim_number", "valid_from", "valid_to") == [

@@ -83,8 +83,8 @@ def test_command_line_forecasts_from_plan_and_pattern_files(tmp_path):
         "0,0.8,0.8\n1,0.2,1.0\n"
     )
     main(
-        f"forecast --warehouse {tmp_path} --output {tmp_path}/out --date 2021-04-07 --segment Water "
-        f"--plan {tmp_path}/plan.csv --pattern {tmp_path}/pattern.csv".split()
+        f"forecast --warehouse {tmp_path} --output {tmp_path}/out --date 2021-04-07 "
+        f"--segment Water --plan {tmp_path}/plan.csv --pattern {tmp_path}/pattern.csv".split()
     )
     stored = {
         path.parts[-4]: path.read_text().splitlines()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -61,8 +62,8 @@ def test_severity_beats_the_mean(spark, request, tables, most):
     result = queries.claim_severity_model(spark, data_dir)
     mean = check_scored_rows(result, "severity_cases", data_dir)["actual_severity"].mean()
     scored = result.toPandas().dropna(subset="actual_severity")
-    actual = scored["actual_severity"]
-    assert gamma_deviance(actual, scored["expected_severity"]) <= most * gamma_deviance(actual, mean)
+    actual, expected = scored["actual_severity"], scored["expected_severity"]
+    assert gamma_deviance(actual, expected) <= most * gamma_deviance(actual, mean)
 
 
 @pytest.mark.parametrize(("tables", "most"), [("sample_dir", 1.01), ("large_dir", 0.98)])
@@ -88,7 +89,8 @@ def test_suggestion_ignores_case_and_spaces_and_reads_to_the_end(spark):
     taught = {"water": "Pipe leaked 漏水", "fire": "Stove caught flames"}
     asked = ["  PIPE LEAKED ", "漏水", "the " * 9000 + "flames", "?!"]
     rows = [claim(20, peril=peril, loss_description=text) for peril, text in taught.items()]
-    rows += [claim(claim_number=f"{n}", peril=None, loss_description=t) for n, t in enumerate(asked)]
+    for number, text in enumerate(asked):
+        rows.append(claim(claim_number=str(number), peril=None, loss_description=text))
     peril_map = [{"raw_peril": peril, "mapped_peril": peril.title()} for peril in taught]
     result = segment_suggestions(
         table(spark, "claims", rows), table(spark, "peril_map", peril_map), date(2020, 10, 1)
@@ -117,9 +119,7 @@ def test_later_decisions_do_not_inform_the_catastrophe_model(spark, sample_dir,
 @pytest.mark.parametrize("family", ["poisson", "gamma", "binomial"])
 def test_scorecard_recovers_strong_effects_from_heavy_cells(spark, tmp_path, family):
     truth = Scorecard(family, -1.0, {"kind": {"a": -6.0, "b": 1.0, "<null>": 5.0}}, {"size": 0.7})
-    cells = frame(
-        spark, "kind string, size int", [(kind, n) for kind in ("a", "b", None) for n in range(-3, 4)]
-    )
+    cells = frame(spark, "kind string, size int", product(["a", "b", None], range(-3, 4)))
     weight = F.lit(1e9)
     fitted = fit_scorecard(cells, family, truth.predict() * weight, ["kind"], ["size"], weight)
     fitted.save(spark, str(tmp_path))
@@ -158,15 +158,15 @@ def test_experience_rating_solves_both_equations(spark, request, tables):
 def test_experience_rating_settles_beside_a_giant_policy(spark):
     rows = [(0, None, "a", 1e7, 5e7), (1, None, "a", 1e-6, 2.0), (2, None, "a", 0.5, 0.0)]
     rows += [(3, "TX", None, 1.0, 0.0), (4, "TX", None, 9.0, 0.0)]
-    schema = "policy_id int, state string, product string, earned_exposure double, claim_count double"
-    policies = frame(spark, schema, rows)
+    amounts = "earned_exposure double, claim_count double"
+    policies = frame(spark, f"policy_id int, state string, product string, {amounts}", rows)
     markets = policies.select("policy_id", "state", "product")
     check_rating_equations(experience_rating(policies).join(markets, "policy_id").toPandas())
 
 
 def check_margins(cells: pd.DataFrame) -> None:
-    product = cells["state_frequency"] * cells["product_factor"]
-    np.testing.assert_allclose(cells["fitted_claims"], product * cells["earned_exposure"].map(float))
+    rate = cells["state_frequency"] * cells["product_factor"]
+    np.testing.assert_allclose(cells["fitted_claims"], rate * cells["earned_exposure"].map(float))
     for margin, factor in (("state", "state_frequency"), ("product", "product_factor")):
         groups = cells.groupby([*RUN_KEY, margin])
         fitted, reported = groups["fitted_claims"].sum(), groups["reported_claims"].sum()
@@ -184,7 +184,7 @@ def test_relativities_reproduce_each_margin(spark, request, tables):
 
 
 def test_relativities_come_close_where_no_finite_factors_fit(spark):
-    rows = [("TX", "a", 9.0, 1.0), ("TX", "b", 0.0, 1.0), ("CA", "b", 9.0, 1.0), ("NM", "c", 0.0, 1.0)]
+    rows = [("TX", "a", 9, 1), ("TX", "b", 0, 1), ("CA", "b", 9, 1), ("NM", "c", 0, 1)]
     schema = "state string, product string, reported_claims double, earned_exposure double"
     check_margins(frequency_relativities(run_frame(spark, schema, rows)).toPandas())
 

@@ -29,7 +29,8 @@ def test_every_value_of_an_input_survives_the_format(spark, awkward_dir, tmp_pat
 
 
 def test_input_is_read_from_the_catalog(spark):
-    table(spark, "claims", [claim(claim_count=float("nan"))]).createOrReplaceGlobalTempView("claims")
+    claims = table(spark, "claims", [claim(claim_count=float("nan"))])
+    claims.createOrReplaceGlobalTempView("claims")
     assert values(Warehouse(spark, "global_temp", "table")["claims"], "claim_count") == [None]
 
 

@@ -62,7 +62,8 @@ def test_long_chains_and_hubs_are_contracted_until_they_fit_a_task(spark):
     chain = Random(3).sample(range(1000), 400)
     star, pair = list(range(2000, 2200)), [5000, 5001]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
-    labels = connected_components(frame(spark, "node long, neighbor long", edges), edges_per_task=80)
+    graph = frame(spark, "node long, neighbor long", edges)
+    labels = connected_components(graph, edges_per_task=80)
     members = {}
     for node, component in labels.collect():
         members.setdefault(component, []).append(node)
