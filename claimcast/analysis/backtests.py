@@ -6,9 +6,11 @@ later snapshot knows them. Only months before ``until`` are complete in it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.months import date_array, months_apart
@@ -43,6 +45,44 @@ def forecast_backtest(projection: DataFrame, actual_claims: DataFrame, until: da
     )
 
 
+def method_accuracy(
+    outlooks: Mapping[str, DataFrame], actual_claims: DataFrame, until: date
+) -> DataFrame:
+    """Bias and absolute error of each method per segment, with and without future late reports.
+
+    ``outlooks`` holds each method's monthly forecast with its late reports. Only months that
+    every variant forecasts are judged, so that the figures compare.
+    """
+    month = [*RUN_KEY, "report_month"]
+    variants = [
+        outlook.select(
+            *month,
+            F.lit(method).alias("method"),
+            F.lit(future_lags).alias("future_lags"),
+            claims.alias("predicted"),
+        )
+        for method, outlook in outlooks.items()
+        for future_lags, claims in (
+            (False, F.col("nonlagged_claims") + F.col("runoff_claims")),
+            (True, F.col("total_claims")),
+        )
+    ]
+    forecast_by_all = F.count("predicted").over(Window.partitionBy(*month)) == len(variants)
+    shared = reduce(DataFrame.union, variants).withColumn("shared", forecast_by_all).where("shared")
+    miss = F.col("predicted") - F.col("actual_claims")
+    return (
+        with_actuals(shared, actual_claims, until, "report_month")
+        .groupBy("segment", "method", "future_lags")
+        .agg(
+            F.count("*").alias("months_tested"),
+            F.sum("predicted").alias("forecast_claims"),
+            F.sum("actual_claims").alias("actual_claims"),
+            ratio(F.sum(miss), F.sum("actual_claims")).alias("bias"),
+            ratio(F.sum(F.abs(miss)), F.sum("actual_claims")).alias("absolute_error"),
+        )
+    )
+
+
 def runoff_actual_vs_expected(cells: DataFrame, actual_claims: DataFrame, until: date) -> DataFrame:
     """The late reports that a run expected of each accident month against those that arrived."""
     return (

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from claimcast.functions.months import month_start, months_apart
 from claimcast.functions.numbers import or_zero, ratio
 from claimcast.operators.development import SHARE
+from claimcast.plans.forecast import Forecast
 from claimcast.sources.schemas import RUN_KEY
 
 
+def full_outlook(forecast: Forecast) -> DataFrame:
+    """Each run's coming months with their same-month claims and all their late reports."""
+    return with_late_reports(coming_months(forecast.nonlagged), forecast.pattern, forecast.runoff)
+
+
 def coming_months(nonlagged: DataFrame) -> DataFrame:
     """One row per run and whole plan month from the forecast month on; repeats are averaged."""
     month = F.col("report_month")
@@ -53,7 +59,9 @@ def with_late_reports(months: DataFrame, pattern: DataFrame, runoff: DataFrame)
         .join(shares, RUN_KEY, "left")
         .join(runoff, [*RUN_KEY, "report_month"], "left")
         .select(
-            *months.columns,
+            *RUN_KEY,
+            "report_month",
+            "nonlagged_claims",
             past.alias("runoff_claims"),
             future.alias("future_lag_claims"),
             (F.col("nonlagged_claims") + past + future).alias("total_claims"),

@@ -1,4 +1,4 @@
-"""Money views of the book: loss ratios, implied severity and unearned premium."""
+"""Money views of the book: loss ratios, implied severity, reserves and unearned premium."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.amounts import MONEY
 from claimcast.functions.numbers import as_double, or_zero, ratio, sum_or_zero
-from claimcast.operators.claims import all_copies
+from claimcast.operators.claims import all_copies, non_catastrophe
+from claimcast.operators.development import CUMULATIVE_SHARE
 from claimcast.operators.exposure import EARNED_PREMIUM, dated_premiums
 from claimcast.sources.schemas import RUN_KEY
 
@@ -43,6 +44,41 @@ def severity_from_loss_ratio(
     )
 
 
+def settled_costs(coded: DataFrame) -> DataFrame:
+    """Weight and cost of the closed non-catastrophe claims, per snapshot, peril and loss month."""
+    return (
+        non_catastrophe(coded)
+        .where((F.col("claim_status") == "closed") & (F.col("claim_count") > 0))
+        .where(F.col("total_incurred").isNotNull())
+        .groupBy("date_knowledge", "peril", "accident_month")
+        .agg(
+            F.sum(all_copies("claim_count")).alias("settled_claims"),
+            F.sum(all_copies("total_incurred")).alias("settled_cost"),
+        )
+    )
+
+
+def unreported_loss_reserve(ultimates: DataFrame, costs: DataFrame) -> DataFrame:
+    """The money to hold for claims that have happened but are not yet reported.
+
+    They are priced at the mean of the run's :func:`settled_costs` over the accident months within
+    its horizon, because a young month has settled too few claims to price its own.
+    """
+    month = [*RUN_KEY, "accident_month"]
+    settled = costs.groupBy(*month).agg(
+        *(F.sum(name).alias(name) for name in ("settled_claims", "settled_cost"))
+    )
+    run = Window.partitionBy(*RUN_KEY)
+    average = ratio(F.sum("settled_cost").over(run), F.sum("settled_claims").over(run))
+    unreported = F.col("ultimate_claim_count") * (1 - F.col(CUMULATIVE_SHARE))
+    return ultimates.join(settled, month, "left").select(
+        *month,
+        unreported.alias("unreported_claims"),
+        average.alias("average_cost"),
+        (unreported * average).alias("reserve"),
+    )
+
+
 def accident_month_loss_ratio(coded: DataFrame, rollup: DataFrame) -> DataFrame:
     """Incurred losses and expenses over earned premium, per snapshot and elapsed month."""
     month = ["date_knowledge", "accident_month"]

@@ -25,7 +25,7 @@ from claimcast.operators.exposure import counted_premiums, premium_exposure_roll
 from claimcast.operators.frequency import parse_plan
 from claimcast.plans.forecast import Forecast
 from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import scratch_path
+from claimcast.sources.workspace import materialize, scratch_path
 
 
 def _coded_claims(warehouse: Warehouse) -> DataFrame:
@@ -110,9 +110,7 @@ def frequency_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_with_future_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mid forecast plus the late reports of future losses, which it otherwise omits."""
-    forecast = Forecast(Warehouse(spark, data_dir))
-    months = outlook.coming_months(forecast.nonlagged).drop("pif", "frequency")
-    return outlook.with_late_reports(months, forecast.pattern, forecast.runoff)
+    return outlook.full_outlook(Forecast(Warehouse(spark, data_dir)))
 
 
 def forecast_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +127,16 @@ def forecast_backtest(
     return backtests.forecast_backtest(forecast.projection, forecast.actual_claims, until)
 
 
+def forecast_method_accuracy(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_FORECAST_DATE
+) -> DataFrame:
+    """How well the established and the aligned method foresaw the months complete at ``as_of``."""
+    forecast = Forecast(Warehouse(spark, data_dir), hindsight=as_of)
+    methods = {"established": forecast, "aligned": forecast.aligned()}
+    outlooks = {name: materialize(outlook.full_outlook(method)) for name, method in methods.items()}
+    return backtests.method_accuracy(outlooks, forecast.actual_claims, as_of.replace(day=1))
+
+
 def runoff_actual_vs_expected(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_FORECAST_DATE
 ) -> DataFrame:
@@ -155,6 +163,13 @@ def severity_from_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreported_loss_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accident month's unreported claims, priced at the run's average settled cost."""
+    forecast = Forecast(Warehouse(spark, data_dir))
+    costs = forecast.claims_for_runs(profitability.settled_costs(forecast.coded_claims))
+    return profitability.unreported_loss_reserve(forecast.ultimates, costs)
+
+
 def accident_month_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses, with and without catastrophes, and expenses as shares of earned premium."""
     warehouse = Warehouse(spark, data_dir)

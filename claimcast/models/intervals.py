@@ -22,7 +22,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.analysis.outlook import coming_months, with_late_reports
+from claimcast.analysis.outlook import full_outlook
 from claimcast.functions.months import date_array, month_start, months_apart
 from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
 from claimcast.operators.runs import scenario_grid
@@ -98,7 +98,7 @@ def _modeled_errors(forecast: Forecast) -> DataFrame:
     frequency_variance = or_zero(F.col("level_variance") + F.col("drift_variance") * distance**2)
     late = F.abs(past + F.col("future_lag_claims"))
     return (
-        with_late_reports(coming_months(forecast.nonlagged), forecast.pattern, forecast.runoff)
+        full_outlook(forecast)
         .where(expected > 0)
         .join(_frequency_history(forecast.frequency, forecast.config.experience_start), RUN_KEY)
         .join(pattern, RUN_KEY)

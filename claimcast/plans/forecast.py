@@ -52,6 +52,14 @@ class Forecast:
         self.hindsight = hindsight
         self.runs = resolve_runs(warehouse["forecast_runs"] if runs is None else runs, config)
 
+    def aligned(self) -> Forecast:
+        """The same runs under the aligned settings. The two share their monthly totals."""
+        other = Forecast(self.warehouse, self.runs, self.config.aligned(), self.hindsight)
+        other.monthly_claims = self.monthly_claims.withColumn("for_pattern", F.col("for_counts"))
+        other.monthly_exposure = self.monthly_exposure = materialize(self.monthly_exposure)
+        other.in_force = self.in_force = materialize(self.in_force)
+        return other
+
     @cached_property
     def dates(self) -> list[date]:
         """The distinct forecast dates."""

@@ -1,20 +1,8 @@
--- uses: reported_by_accident_month, reported_frequency, parsed_plan
-WITH shares AS (
-    SELECT
-        fc_month,
-        segment,
-        lag_month,
-        sum(claim_count) / nullif(sum(sum(claim_count)) OVER run, 0) AS at_lag,
-        sum(sum(claim_count)) OVER (run ORDER BY lag_month)
-            / nullif(sum(sum(claim_count)) OVER run, 0) AS by_lag
-    FROM claims_of_runs
-    WHERE lag_month <= horizon
-    GROUP BY fc_month, segment, lag_month
-    WINDOW run AS (PARTITION BY fc_month, segment)
-), grossed_up AS (
+-- uses: aligned_pattern, reported_by_accident_month, reported_frequency, parsed_plan
+WITH grossed_up AS (
     SELECT a.*, round_even(a.claim_count / nullif(s.by_lag, 0), 0) AS ultimate
     FROM reported_by_accident_month a
-    LEFT JOIN shares s
+    LEFT JOIN aligned_pattern s
         ON s.fc_month = a.fc_month AND s.segment = a.segment AND s.lag_month = a.accident_month_age
 ), late_reports AS (
     SELECT
@@ -23,7 +11,7 @@ WITH shares AS (
         (accident_month + to_months(lag_month))::DATE AS report_month,
         sum(floor(ultimate * at_lag + 0.6::DOUBLE)) AS late
     FROM grossed_up
-    JOIN shares USING (fc_month, segment)
+    JOIN aligned_pattern USING (fc_month, segment)
     WHERE report_month >= date_trunc('month', fc_month)
     GROUP BY ALL
 ), levels AS (

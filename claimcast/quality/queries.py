@@ -70,6 +70,11 @@ def claims_snapshot_rollforward(spark: SparkSession, data_dir: str) -> DataFrame
     return restatements.claims_snapshot_rollforward(Warehouse(spark, data_dir)["claims"])
 
 
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each snapshot's newest claims that reached the warehouse only after it."""
+    return restatements.snapshot_completeness(Warehouse(spark, data_dir)["claims"])
+
+
 def premium_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies whose closed accounting months changed between premium snapshots."""
     return restatements.premium_restatements(Warehouse(spark, data_dir)["premiums"])

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.amounts import EXPOSURE, MONEY, sign_of_total
 from claimcast.functions.claim_rules import CLAIM_ID
-from claimcast.functions.numbers import or_zero, sum_or_zero
+from claimcast.functions.months import date_array, month_start
+from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
 from claimcast.operators.exposure import dated_premiums
-from claimcast.operators.runs import distinct_dates
+from claimcast.operators.runs import distinct_dates, scenario_grid
 from claimcast.operators.snapshots import opening_and_closing
 
 
@@ -45,6 +46,33 @@ def claims_snapshot_rollforward(claims: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_completeness(claims: DataFrame) -> DataFrame:
+    """Per snapshot and source, the claims notified in its last month that it did not yet hold.
+
+    The pattern allows for late notices but not for late recording, so a source that is behind
+    makes the newest ultimate too low. Only a later snapshot can show what one has missed.
+    """
+    arrivals = (
+        claims.dropna(subset=CLAIM_ID)
+        .groupBy(*CLAIM_ID)
+        .agg(
+            F.min("date_first_notice_of_loss").alias("notified"),
+            F.min("date_knowledge").alias("first_seen"),
+        )
+        .groupBy("tbl_source", "notified", "first_seen")
+        .count()
+    )
+    snapshot = F.col("date_knowledge")
+    missing = F.when(F.col("first_seen") > snapshot, F.col("count"))
+    return (
+        scenario_grid(arrivals, date_knowledge=date_array(distinct_dates(claims, "date_knowledge")))
+        .where(F.col("notified").between(month_start(snapshot), snapshot))
+        .groupBy(snapshot, "tbl_source")
+        .agg(F.sum("count").alias("notified_claims"), sum_or_zero(missing).alias("missing_claims"))
+        .withColumn("missing_share", ratio("missing_claims", "notified_claims"))
+    )
+
+
 def premium_restatements(premiums: DataFrame) -> DataFrame:
     """Policy months that were already closed, yet earn differently in the next snapshot."""
     rows = (
