@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from claimcast.config import ForecastConfig
 from claimcast.operators.runs import request_runs
+from claimcast.options import Options
 from claimcast.plans.forecast import Forecast
 from claimcast.plans.job import ForecastJob
 from claimcast.session import build_session
@@ -15,6 +16,7 @@ __all__ = [
     "Forecast",
     "ForecastConfig",
     "ForecastJob",
+    "Options",
     "Warehouse",
     "build_session",
     "request_runs",

@@ -1,9 +1,7 @@
-"""The actuarial reviews, ready to run on a folder of Parquet tables."""
+"""The actuarial reviews, ready to run on a warehouse."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,212 +17,249 @@ from claimcast.analysis import (
     reserving,
     storms,
 )
-from claimcast.config import DEFAULT_CONFIG, DEFAULT_FORECAST_DATE, DEFAULT_VALUATION_DATE
 from claimcast.operators.claims import code_claims
 from claimcast.operators.exposure import counted_premiums, premium_exposure_rollup
 from claimcast.operators.frequency import parse_plan
-from claimcast.plans.forecast import Forecast
+from claimcast.options import DEFAULTS, Options
+from claimcast.sources.stored_table import StoredTable
 from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import materialize, scratch_path
+from claimcast.sources.workspace import materialize
 
 
-def _coded_claims(warehouse: Warehouse) -> DataFrame:
-    return code_claims(warehouse["claims"], warehouse["cat_coding"], compact=True)
+def _coded_claims(warehouse: Warehouse, options: Options) -> DataFrame:
+    return code_claims(warehouse["claims"], warehouse["cat_coding"], options.config, compact=True)
 
 
-def _counted_premiums(warehouse: Warehouse) -> DataFrame:
-    return counted_premiums(warehouse["premiums"], DEFAULT_CONFIG.excluded_carriers)
+def _counted_premiums(warehouse: Warehouse, options: Options) -> DataFrame:
+    return counted_premiums(warehouse["premiums"], options.config.excluded_carriers)
 
 
-def claim_count_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_count_triangle(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each run's claims by accident month and reporting lag, incremental and cumulative."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return reserving.claim_count_triangle(forecast.run_claims, forecast.runs)
 
 
-def chain_ladder_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_ladder_ultimates(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Chain-ladder ultimates, which allow for young months not yet showing long lags."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     triangle = reserving.claim_count_triangle(forecast.run_claims, forecast.runs)
     return reserving.chain_ladder_ultimates(triangle, forecast.runs)
 
 
-def chain_ladder_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_ladder_standard_error(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The standard error of each accident month's chain-ladder ultimate."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     triangle = reserving.claim_count_triangle(forecast.run_claims, forecast.runs)
     return reserving.chain_ladder_standard_error(triangle, forecast.runs)
 
 
-def exposure_based_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_based_ultimates(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Steadier ultimates for young months, with the unreported share expected from exposure."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return reserving.exposure_based_ultimates(forecast.ultimates, forecast.monthly_exposure)
 
 
-def ultimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ultimate_revisions(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """How each accident month's ultimate moved from one forecast date to the next."""
-    return reserving.ultimate_revisions(Forecast(Warehouse(spark, data_dir)).ultimates)
+    return reserving.ultimate_revisions(options.forecast(spark, data_dir).ultimates)
 
 
-def emergence_horizon_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def emergence_horizon_review(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """How much each run's horizon cuts off, and by which lag nearly all claims are in."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return horizons.emergence_horizon_review(forecast.lag_distribution, forecast.runs)
 
 
-def horizon_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_sensitivity(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Ultimates and run-off of each run under other horizons and rounding offsets."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return horizons.horizon_sensitivity(
         forecast.lag_distribution, forecast.run_claims, forecast.runs
     )
 
 
-def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_report_delay_quantiles(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Median and upper percentiles of the days from loss to first notice."""
-    return horizons.report_delay_quantiles(Warehouse(spark, data_dir)["claims"])
+    return horizons.report_delay_quantiles(options.warehouse(spark, data_dir)["claims"])
 
 
-def rolling_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_frequency(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Trailing twelve-month frequency and its yearly change, to judge the experience period."""
-    return experience.rolling_frequency(Forecast(Warehouse(spark, data_dir)).experience)
+    return experience.rolling_frequency(options.forecast(spark, data_dir).experience)
 
 
-def frequency_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_seasonality(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Claim frequency as an index per calendar month."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return experience.frequency_seasonality(forecast.frequency, forecast.config.experience_start)
 
 
-def frequency_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_by_market(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Same-month claim frequency by state and product, with subtotals."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return experience.market_subtotals(experience.market_experience(forecast))
 
 
-def frequency_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_by_tenure(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Claim frequency of new and renewed business, by years since the first term began."""
-    return experience.frequency_by_tenure(Forecast(Warehouse(spark, data_dir)))
+    return experience.frequency_by_tenure(options.forecast(spark, data_dir))
 
 
-def forecast_with_future_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_with_future_lags(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The mid forecast plus the late reports of future losses, which it otherwise omits."""
-    return outlook.full_outlook(Forecast(Warehouse(spark, data_dir)))
+    return outlook.full_outlook(options.forecast(spark, data_dir))
 
 
-def forecast_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_change_attribution(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The change between successive forecasts, split into five effects that add up to it."""
-    return attribution.change_attribution(Forecast(Warehouse(spark, data_dir)))
+    return attribution.change_attribution(options.forecast(spark, data_dir))
 
 
-def forecast_backtest(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_FORECAST_DATE
-) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Earlier forecasts beside the claims reported in the months complete at ``as_of``."""
-    forecast = Forecast(Warehouse(spark, data_dir), hindsight=as_of)
-    until = as_of.replace(day=1)
+    forecast = options.forecast(spark, data_dir, backtest=True)
+    until = options.open_month
     return backtests.forecast_backtest(forecast.projection, forecast.actual_claims, until)
 
 
 def forecast_method_accuracy(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_FORECAST_DATE
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """How well the established and the aligned method foresaw the months complete at ``as_of``."""
-    forecast = Forecast(Warehouse(spark, data_dir), hindsight=as_of)
+    forecast = options.forecast(spark, data_dir, backtest=True)
     methods = {"established": forecast, "aligned": forecast.aligned()}
     outlooks = {name: materialize(outlook.full_outlook(method)) for name, method in methods.items()}
-    return backtests.method_accuracy(outlooks, forecast.actual_claims, as_of.replace(day=1))
+    return backtests.method_accuracy(outlooks, forecast.actual_claims, options.open_month)
 
 
 def runoff_actual_vs_expected(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_FORECAST_DATE
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The late reports that earlier runs expected beside those that arrived by ``as_of``."""
-    forecast = Forecast(Warehouse(spark, data_dir), hindsight=as_of)
-    until = as_of.replace(day=1)
+    forecast = options.forecast(spark, data_dir, backtest=True)
+    until = options.open_month
     return backtests.runoff_actual_vs_expected(forecast.cells, forecast.actual_claims, until)
 
 
 def plan_vs_actual_pif(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_FORECAST_DATE
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each plan's policy counts beside the real ones, for the months complete at ``as_of``."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     plan = parse_plan(warehouse["finance_plan"])
-    return backtests.plan_vs_actual_pif(plan, warehouse["policy_movements"], as_of.replace(day=1))
+    return backtests.plan_vs_actual_pif(plan, warehouse["policy_movements"], options.open_month)
 
 
-def severity_from_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_from_loss_ratio(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The average cost per claim that the actuaries' loss ratios imply."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return profitability.severity_from_loss_ratio(
         forecast.ultimates, forecast.monthly_premiums, forecast.warehouse["loss_ratio_picks"]
     )
 
 
-def unreported_loss_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreported_loss_reserve(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each accident month's unreported claims, priced at the run's average settled cost."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     costs = forecast.claims_for_runs(profitability.settled_costs(forecast.coded_claims))
     return profitability.unreported_loss_reserve(forecast.ultimates, costs)
 
 
-def accident_month_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def accident_month_loss_ratio(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Losses, with and without catastrophes, and expenses as shares of earned premium."""
-    warehouse = Warehouse(spark, data_dir)
-    rollup = premium_exposure_rollup(_counted_premiums(warehouse), warehouse["expense_loads"])
-    return profitability.accident_month_loss_ratio(_coded_claims(warehouse), rollup)
+    warehouse = options.warehouse(spark, data_dir)
+    counted = _counted_premiums(warehouse, options)
+    rollup = premium_exposure_rollup(counted, warehouse["expense_loads"])
+    return profitability.accident_month_loss_ratio(_coded_claims(warehouse, options), rollup)
 
 
 def unearned_premium_by_policy(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_VALUATION_DATE
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each policy's monthly balance of unearned base premium in the snapshot ``as_of``."""
-    premiums = Warehouse(spark, data_dir).snapshot("premiums", as_of)
+    premiums = options.warehouse(spark, data_dir).snapshot("premiums", options.as_of)
     return profitability.unearned_premium_by_policy(premiums)
 
 
-def top_claiming_policy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_claiming_policy_groups(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each run's ten policy groups with the most claims, to show how concentrated they are."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return portfolio.top_claiming_policy_groups(
         forecast.claims_by("policy_id"), forecast.warehouse["policies"]
     )
 
 
 def policy_retention_cohorts(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_VALUATION_DATE
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The share of each monthly cohort of policy groups still in force, up to ``as_of``."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     return portfolio.policy_retention_cohorts(
-        warehouse["policies"], warehouse["policy_groups"], as_of
+        warehouse["policies"], warehouse["policy_groups"], options.as_of
     )
 
 
-def approx_exposed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_exposed_policies(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Distinct exposed policies per month, year and snapshot, from stored monthly sketches."""
-    sketches = portfolio.exposed_policy_sketches(_counted_premiums(Warehouse(spark, data_dir)))
-    path = scratch_path(spark, "exposed-policy-sketches")
-    sketches.write.parquet(path)
-    return portfolio.exposed_policies(spark.read.schema(sketches.schema).parquet(path))
+    counted = _counted_premiums(options.warehouse(spark, data_dir), options)
+    sketches = portfolio.exposed_policy_sketches(counted)
+    stored = StoredTable(spark, options.store_path(spark, "policy-sketches"), sketches.schema)
+    stored.replace(sketches)
+    return portfolio.exposed_policies(stored.read())
 
 
-def cat_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def cat_rule_impact(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How many claims each catastrophe rule decides, and how many the reviews flip or move."""
-    coded = _coded_claims(Warehouse(spark, data_dir))
-    return catastrophes.cat_rule_impact(coded, DEFAULT_CONFIG.cat_perils)
+    coded = _coded_claims(options.warehouse(spark, data_dir), options)
+    return catastrophes.cat_rule_impact(coded, options.config.cat_perils)
 
 
-def catastrophe_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def catastrophe_event_summary(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The catastrophe claims that the forecast leaves out, per event and snapshot."""
-    return catastrophes.catastrophe_event_summary(_coded_claims(Warehouse(spark, data_dir)))
+    coded = _coded_claims(options.warehouse(spark, data_dir), options)
+    return catastrophes.catastrophe_event_summary(coded)
 
 
-def storm_clusters(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_VALUATION_DATE
-) -> DataFrame:
+def storm_clusters(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The weather claims of the snapshot ``as_of``, grouped into storms."""
-    claims = Warehouse(spark, data_dir).snapshot("claims", as_of)
+    claims = options.warehouse(spark, data_dir).snapshot("claims", options.as_of)
     return storms.storm_clusters(claims.where(F.col("peril_group") == "Weather"))

@@ -12,7 +12,7 @@ _PACKAGES = ("plans", "quality", "analysis", "models", "ingest", "streaming")
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Functions of a session and a folder of Parquet tables."""
+    """Functions of a session, a warehouse's location and optionally :class:`Options`."""
     modules = (import_module(f"claimcast.{package}.queries") for package in _PACKAGES)
     return {
         name: member

@@ -16,6 +16,7 @@ from claimcast.ingest.coding import CodingRegister
 from claimcast.ingest.plan import PlanStore
 from claimcast.ingest.snapshots import CLAIMS_FEED, PREMIUMS_FEED, SnapshotStore
 from claimcast.operators.runs import parse_day, request_runs
+from claimcast.options import DEFAULTS, Options
 from claimcast.plans.job import ForecastJob
 from claimcast.plans.overrides import use_selected_pattern
 from claimcast.session import build_session
@@ -49,10 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _forecast(args: Namespace) -> None:
     """Store the pattern, ultimates, run-off and forecast of each run."""
-    if bool(args.date) != bool(args.segment):
-        args.refuse("--date and --segment go together")
+    runs = _requested_runs(args)
     spark = build_session()
-    runs = request_runs(spark, args.date, args.segment) if args.date else None
     sheets = {"finance_plan": read_sheet(spark, "finance_plan", args.plan)} if args.plan else {}
     warehouse = Warehouse(spark, args.warehouse, args.input_format, **sheets)
     config = args.config.aligned() if args.aligned else args.config
@@ -69,12 +68,9 @@ def _list(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a ready-made query on Parquet tables."""
-    query = ready_made_queries()[args.name]
-    options = {name: value for name in ("as_of", "store") if (value := getattr(args, name))}
-    for name in options.keys() - inspect.signature(query).parameters:
-        args.refuse(f"{args.name} takes no --{name.replace('_', '-')}")
-    result = query(build_session(), args.warehouse, **options)
+    """Run a ready-made query."""
+    options = Options(args.input_format, args.config, _requested_runs(args), args.as_of, args.store)
+    result = ready_made_queries()[args.name](build_session(), args.warehouse, options)
     if args.output:
         result.write.save(args.output, args.output_format, **write_options(args.output_format))
     else:
@@ -104,6 +100,12 @@ def _stream(args: Namespace) -> None:
     _STREAMS[args.name](warehouse, args.store, args.config).start(args.every).awaitTermination()
 
 
+def _requested_runs(args: Namespace) -> DataFrame | None:
+    if bool(args.date) != bool(args.segment):
+        args.refuse("--date and --segment go together")
+    return request_runs(build_session(), args.date, args.segment) if args.date else None
+
+
 def _show(rows: DataFrame) -> None:
     rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
 
@@ -127,11 +129,14 @@ def _parser() -> ArgumentParser:
     add("--input-format", default="parquet", help="a Spark data source, or 'table'")
     add("--config", type=_settings_file, default=DEFAULT_CONFIG, help="TOML file of settings")
 
-    add = command("forecast", _forecast, inputs)
-    add("--output", required=True, help="folder for the results")
-    add("--output-format", default="csv")
+    runs = ArgumentParser(add_help=False)
+    add = runs.add_argument
     add("--date", action="append", type=parse_day, help="yyyy-MM-dd; default: forecast_runs")
     add("--segment", action="append", help="peril segment; like --date, may be repeated")
+
+    add = command("forecast", _forecast, inputs, runs)
+    add("--output", required=True, help="folder for the results")
+    add("--output-format", default="csv")
     add("--plan", help="CSV file to use in place of the table finance_plan")
     add("--pattern", help="CSV file of a hand-picked reporting pattern")
     add("--aligned", action="store_true", help="correct the method's known inconsistencies")
@@ -140,12 +145,11 @@ def _parser() -> ArgumentParser:
 
     command("list", _list)
 
-    add = command("query", _query)
+    add = command("query", _query, inputs, runs)
     add("name", choices=ready_made_queries(), metavar="name")
-    add("--warehouse", required=True, help="folder of the input tables")
     add("--output", help="a new folder for the result; default: print its first rows")
     add("--output-format", default="parquet")
-    add("--as-of", type=parse_day, help="for the queries that look at one date")
+    add("--as-of", type=parse_day, default=DEFAULTS.as_of, help="default: %(default)s")
     add("--store", help="for the queries that keep a table between calls")
 
     add = command("load", _load)

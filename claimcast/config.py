@@ -11,10 +11,6 @@ from typing import Literal, get_args
 ZeroTrim = Literal["leading", "both"]
 SegmentSource = Literal["group", "map"]
 
-# The forecast date and month-end snapshot that ready-made queries use unless given others.
-DEFAULT_FORECAST_DATE = date(2021, 4, 7)
-DEFAULT_VALUATION_DATE = date(2021, 3, 31)
-
 
 @dataclass(frozen=True)
 class ForecastConfig:

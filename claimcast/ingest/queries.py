@@ -1,16 +1,17 @@
-"""Loads that run straight from a folder of Parquet tables."""
+"""Loads that run straight from a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.ingest.history import ClaimHistory
-from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import scratch_path
+from claimcast.options import DEFAULTS, Options
 
 
-def claim_history_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the new claims snapshots into the history at ``store``, and return its versions."""
-    history = ClaimHistory(spark, store or scratch_path(spark, "claim-history"))
-    history.merge(Warehouse(spark, data_dir)["claims"])
+def claim_history_merge(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Merge the new claims snapshots into the stored history, and return its versions."""
+    history = ClaimHistory(spark, options.store_path(spark, "claim-history"))
+    history.merge(options.warehouse(spark, data_dir)["claims"])
     return history.versions()

@@ -129,6 +129,8 @@ class SnapshotStore:
         return groups.agg(F.count("*").alias("row_count"), *controls)
 
     def _deliveries(self, inbox: str) -> list[_Delivery]:
+        if not Folder(self.spark, inbox).exists():
+            raise FileNotFoundError(f"there is no inbox at {inbox}")
         found = []
         for folder in Folder(self.spark, inbox).entries():
             if files := Folder(self.spark, f"{inbox}/{folder.name}").entries():

@@ -32,6 +32,8 @@ from claimcast.sources.workspace import materialize
 
 # In the calibration, the model's own width weighs as much as this many backtested months.
 _TRUST_IN_MODEL = 12
+# The error is itself estimated, from a few years of months that move together.
+_DEGREES_OF_FREEDOM = 8
 _PARTS = ["chance_error", "frequency_error", "pattern_error"]
 
 
@@ -131,8 +133,9 @@ def _calibration(modeled: DataFrame, forecast: Forecast) -> DataFrame:
 
 
 def _gamma_quantile(mean: Column, error: Column, probability: float) -> Column:
-    """Wilson and Hilferty's approximation: skewed like a count, and never negative."""
-    deviate = NormalDist().inv_cdf(probability)
+    """Skewed like a count and never negative (Wilson and Hilferty), with Student's tails."""
+    normal = NormalDist().inv_cdf(probability)
+    deviate = normal + (normal**3 + normal) / (4 * _DEGREES_OF_FREEDOM)
     # For a mean far below its error the cubic would turn back, so the spread is held there.
     spread = F.least(error / mean / 3, F.lit(abs(deviate) / 2))
     return mean * F.greatest(1 - spread**2 + deviate * spread, F.lit(0.0)) ** 3

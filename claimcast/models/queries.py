@@ -1,4 +1,4 @@
-"""The models, ready to fit and score on a folder of Parquet tables.
+"""The models, ready to fit and score on a warehouse.
 
 ``as_of`` is the snapshot used. A model learns from what came before ``split`` and scores the rest.
 """
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.analysis.experience import market_experience
 from claimcast.analysis.reserving import claim_count_triangle
-from claimcast.config import DEFAULT_CONFIG, DEFAULT_VALUATION_DATE
 from claimcast.models import (
     claims,
     descriptions,
@@ -23,126 +22,130 @@ from claimcast.models import (
 )
 from claimcast.operators.claims import claim_totals, code_claims
 from claimcast.operators.exposure import counted_premiums
-from claimcast.plans.forecast import Forecast
+from claimcast.options import DEFAULTS, Options
 from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import materialize, scratch_path
+from claimcast.sources.workspace import materialize
 
 
-def _coded_claims(warehouse: Warehouse, as_of: date, compact: bool = False) -> DataFrame:
-    snapshot = warehouse.snapshot("claims", as_of)
-    return code_claims(snapshot, warehouse["cat_coding"], compact=compact)
+def _coded_claims(warehouse: Warehouse, options: Options, compact: bool = False) -> DataFrame:
+    snapshot = warehouse.snapshot("claims", options.as_of)
+    return code_claims(snapshot, warehouse["cat_coding"], options.config, compact)
 
 
-def _policy_experience(warehouse: Warehouse, as_of: date) -> DataFrame:
+def _policy_experience(warehouse: Warehouse, options: Options) -> DataFrame:
+    ledger = warehouse.snapshot("premiums", options.as_of)
     return policies.policy_experience(
         warehouse["policies"],
-        _coded_claims(warehouse, as_of, compact=True),
-        counted_premiums(warehouse.snapshot("premiums", as_of), DEFAULT_CONFIG.excluded_carriers),
+        _coded_claims(warehouse, options, compact=True),
+        counted_premiums(ledger, options.config.excluded_carriers),
         warehouse["expense_loads"],
     )
 
 
-def reporting_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_curve_fit(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """A smooth reporting curve per run, which fills missing lags and gives a tail factor."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     triangle = claim_count_triangle(forecast.run_claims, forecast.runs)
     return reporting.reporting_curve_fit(triangle, forecast.runs)
 
 
-def pattern_bootstrap_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_bootstrap_error(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The sampling uncertainty of each run's cumulative reporting shares."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     classed = reporting.with_weight_class(forecast.coded_claims)
     classes = claim_totals(classed, "date_knowledge", "peril", "lag_month", "weight_class")
     return reporting.pattern_bootstrap_error(forecast.claims_for_runs(classes), forecast.runs)
 
 
-def frequency_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_trend_forecast(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each run's exponential trend in frequency, extended a year in place of the flat mean."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return frequency.frequency_trend_forecast(forecast.frequency, forecast.config.experience_start)
 
 
-def frequency_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_relativities(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The separate effects of state and product on each run's claim frequency."""
-    markets = market_experience(Forecast(Warehouse(spark, data_dir)))
+    markets = market_experience(options.forecast(spark, data_dir))
     return frequency.frequency_relativities(markets)
 
 
-def shock_adjusted_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def shock_adjusted_seasonal_forecast(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Frequency and same-month claims with learned season and trend, and shocks set aside."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     return seasonality.seasonal_forecast(forecast.frequency, forecast.plan)
 
 
-def forecast_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_prediction_intervals(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Calibrated 80% and 95% intervals for the claims reported in each coming month."""
-    forecast = Forecast(Warehouse(spark, data_dir))
+    forecast = options.forecast(spark, data_dir)
     forecast.frequency = materialize(forecast.frequency)
     return intervals.prediction_intervals(forecast)
 
 
 def policy_experience_rating(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_VALUATION_DATE
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Market claim rates, and a credibility-weighted experience factor for every policy."""
-    return policies.experience_rating(_policy_experience(Warehouse(spark, data_dir), as_of))
+    experience = _policy_experience(options.warehouse(spark, data_dir), options)
+    return policies.experience_rating(experience)
 
 
 def policy_frequency_model(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: date = DEFAULT_VALUATION_DATE,
-    split: date = date(2020, 4, 1),
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, split: date = date(2020, 4, 1)
 ) -> DataFrame:
     """The claims expected of newer policies, from their state, product and building year."""
-    experience = _policy_experience(Warehouse(spark, data_dir), as_of)
+    experience = _policy_experience(options.warehouse(spark, data_dir), options)
     return policies.policy_frequency_scores(experience, split)
 
 
 def late_report_model(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: date = DEFAULT_VALUATION_DATE,
-    split: date = date(2020, 4, 1),
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, split: date = date(2020, 4, 1)
 ) -> DataFrame:
     """The chance of each recent claim being reported after its month of loss."""
-    return claims.late_report_scores(_coded_claims(Warehouse(spark, data_dir), as_of), split)
+    coded = _coded_claims(options.warehouse(spark, data_dir), options)
+    return claims.late_report_scores(coded, split)
 
 
 def claim_severity_model(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: date = DEFAULT_VALUATION_DATE,
-    split: date = date(2020, 4, 1),
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, split: date = date(2020, 4, 1)
 ) -> DataFrame:
     """The expected cost of each recent claim, so that counts can be turned into losses."""
-    return claims.severity_scores(_coded_claims(Warehouse(spark, data_dir), as_of), split)
+    coded = _coded_claims(options.warehouse(spark, data_dir), options)
+    return claims.severity_scores(coded, split)
 
 
 def cat_coding_model(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = DEFAULT_VALUATION_DATE,
+    options: Options = DEFAULTS,
     split: datetime = datetime(2020, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The chance of each claim being called a catastrophe at its next review."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     return claims.catastrophe_scores(
-        _coded_claims(warehouse, as_of),
-        warehouse.snapshot("claims", as_of),
+        _coded_claims(warehouse, options),
+        warehouse.snapshot("claims", options.as_of),
         split,
-        scratch_path(spark, "catastrophe-model"),
+        options.store_path(spark, "catastrophe-model"),
     )
 
 
 def unmapped_peril_suggestions(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: date = DEFAULT_VALUATION_DATE,
-    split: date = date(2020, 10, 1),
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, split: date = date(2020, 10, 1)
 ) -> DataFrame:
     """A segment, read from the description, for recent claims and those that the map drops."""
-    warehouse = Warehouse(spark, data_dir)
-    snapshot = warehouse.snapshot("claims", as_of)
+    warehouse = options.warehouse(spark, data_dir)
+    snapshot = warehouse.snapshot("claims", options.as_of)
     return descriptions.segment_suggestions(snapshot, warehouse["peril_map"], split)

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.functions.numbers import clamp, or_zero
-from claimcast.sources.folders import Folder
+from claimcast.sources.folders import Journal
 from claimcast.sources.workspace import materialize
 
 Family = Literal["poisson", "gamma", "binomial"]
 # A loss with its gradient and its matrix of second derivatives.
 _Expansion = tuple[float, np.ndarray, np.ndarray]
 
-_FILE_NAME = "scorecard.json"
 # The commonest levels get an effect of their own. The rest are scored like unseen ones.
 _MAX_LEVELS = 500
 # Each task of a pass returns one square matrix of the effects, so the tasks are kept few.
@@ -57,13 +56,13 @@ class Scorecard:
         return odds / (1 + odds) if self.family == "binomial" else odds
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as JSON in a folder that holds no model yet."""
-        Folder(spark, folder).create_text(_FILE_NAME, json.dumps(asdict(self), indent=2))
+        """Store the model as JSON. Earlier models in the folder are kept beside it."""
+        Journal(spark, folder).append(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorecard:
-        """Read a model that :meth:`save` stored."""
-        return cls(**json.loads(Folder(spark, folder).read_text(_FILE_NAME)))
+        """Read the model that was last saved in ``folder``."""
+        return cls(**Journal(spark, folder).latest)
 
 
 def fit_scorecard(

@@ -1,66 +1,71 @@
-"""The forecast and its steps, ready to run on a folder of Parquet tables."""
+"""The forecast and its steps, ready to run on a warehouse."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.config import DEFAULT_CONFIG
 from claimcast.operators import claims, exposure, runs
-from claimcast.plans.forecast import Forecast
+from claimcast.options import DEFAULTS, Options
 from claimcast.plans.job import ForecastJob
 from claimcast.sources.schemas import RUN_KEY
-from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import scratch_path
 
 
-def _job(spark: SparkSession, data_dir: str) -> ForecastJob:
-    return ForecastJob(Warehouse(spark, data_dir), scratch_path(spark, "forecast"))
+def _job(spark: SparkSession, data_dir: str, options: Options) -> ForecastJob:
+    output = options.store_path(spark, "forecast")
+    return ForecastJob(options.warehouse(spark, data_dir), output, options.runs, options.config)
 
 
-def claim_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_forecast(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Low, mid and high monthly claim counts of every requested run, with no stage stored."""
-    return Forecast(Warehouse(spark, data_dir)).projection
+    return options.forecast(spark, data_dir).projection
 
 
-def claim_forecast_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_forecast_all_runs(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Store all four stages of every requested run, and summarize each run from the store."""
-    job = _job(spark, data_dir)
+    job = _job(spark, data_dir, options)
     job.run()
     return job.summary()
 
 
-def reporting_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_pattern(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store and return the share of claims reported at and by each month after the loss."""
-    return _job(spark, data_dir).run(through="pattern")
+    return _job(spark, data_dir, options).run(through="pattern")
 
 
-def ultimate_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ultimate_claim_counts(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Store and return each recent accident month's final count, using the stored pattern."""
-    return _job(spark, data_dir).run(through="ultimates")
+    return _job(spark, data_dir, options).run(through="ultimates")
 
 
-def runoff_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def runoff_projection(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Store and return the late reports per coming month, using the two stored stages."""
-    return _job(spark, data_dir).run(through="runoff")
+    return _job(spark, data_dir, options).run(through="runoff")
 
 
-def aligned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_forecast(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The forecast on one claim population, with claim-free months and totals for all months."""
-    projection = Forecast(Warehouse(spark, data_dir), config=DEFAULT_CONFIG.aligned()).projection
+    aligned = replace(options, config=options.config.aligned())
+    projection = aligned.forecast(spark, data_dir).projection
     return projection.drop(*(name for name in projection.columns if "nonlagged" in name))
 
 
-def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_grid(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every run that the snapshots and the peril map support, with its horizon."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     supported = runs.supported_runs(warehouse["claims"], warehouse["peril_map"])
-    return runs.resolve_runs(supported).drop("forecast_start")
+    return runs.resolve_runs(supported, options.config).drop("forecast_start")
 
 
-def coded_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def coded_claims(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every claim row with its normalized number, recoded loss date and catastrophe flag."""
-    warehouse = Warehouse(spark, data_dir)
-    return claims.code_claims(warehouse["claims"], warehouse["cat_coding"]).select(
+    warehouse = options.warehouse(spark, data_dir)
+    return claims.code_claims(warehouse["claims"], warehouse["cat_coding"], options.config).select(
         "date_knowledge",
         "tbl_source",
         "claim_number",
@@ -76,10 +81,11 @@ def coded_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_claims(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The single claim rows that each run counts."""
-    forecast = Forecast(Warehouse(spark, data_dir))
-    coded = claims.code_claims(forecast.snapshot_claims, forecast.warehouse["cat_coding"])
+    forecast = options.forecast(spark, data_dir)
+    coding = forecast.warehouse["cat_coding"]
+    coded = claims.code_claims(forecast.snapshot_claims, coding, options.config)
     return forecast.claims_for_runs(claims.non_catastrophe(coded)).select(
         *RUN_KEY,
         "date_knowledge",
@@ -93,35 +99,37 @@ def run_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_distribution(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The uncut spread of claims over reporting lags, to review before fixing a horizon."""
-    return Forecast(Warehouse(spark, data_dir)).lag_distribution
+    return options.forecast(spark, data_dir).lag_distribution
 
 
-def reported_by_accident_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_by_accident_month(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Claims reported so far for each accident month within the horizon."""
-    return Forecast(Warehouse(spark, data_dir)).reported
+    return options.forecast(spark, data_dir).reported
 
 
-def runoff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def runoff_cells(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The audit trail of the run-off: late reports by accident month and report month."""
-    return Forecast(Warehouse(spark, data_dir)).cells
+    return options.forecast(spark, data_dir).cells
 
 
-def same_month_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_month_claims(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Claims reported in the very month of their loss, over the whole history."""
-    return Forecast(Warehouse(spark, data_dir)).same_month
+    return options.forecast(spark, data_dir).same_month
 
 
-def enriched_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_premiums(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The counted ledger rows with their expense load and the policy's first effective date."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     return exposure.enrich_premiums(
         warehouse["premiums"],
         warehouse["expense_loads"],
         warehouse["policies"],
         warehouse["policy_groups"],
-        DEFAULT_CONFIG.excluded_carriers,
+        options.config.excluded_carriers,
     ).select(
         "date_knowledge",
         "policy_id",
@@ -134,28 +142,34 @@ def enriched_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def premium_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_exposure_rollup(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Twelve premium, fee, exposure and expense totals per snapshot and accounting month."""
-    warehouse = Warehouse(spark, data_dir)
-    counted = exposure.counted_premiums(warehouse["premiums"], DEFAULT_CONFIG.excluded_carriers)
+    warehouse = options.warehouse(spark, data_dir)
+    counted = exposure.counted_premiums(warehouse["premiums"], options.config.excluded_carriers)
     return exposure.premium_exposure_rollup(counted, warehouse["expense_loads"])
 
 
-def policies_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def policies_in_force(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Monthly net policy movement and policies in force, up to each forecast date."""
-    return Forecast(Warehouse(spark, data_dir)).in_force
+    return options.forecast(spark, data_dir).in_force
 
 
-def reported_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_frequency(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each month's same-month claims per unit of earned exposure and per policy in force."""
-    return Forecast(Warehouse(spark, data_dir)).frequency
+    return options.forecast(spark, data_dir).frequency
 
 
-def frequency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_stats(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Level and month-to-month spread of each run's frequency over the experience period."""
-    return Forecast(Warehouse(spark, data_dir)).frequency_stats
+    return options.forecast(spark, data_dir).frequency_stats
 
 
-def nonlagged_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonlagged_projection(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Planned policies turned into low, mid and high counts of same-month claims."""
-    return Forecast(Warehouse(spark, data_dir)).nonlagged
+    return options.forecast(spark, data_dir).nonlagged

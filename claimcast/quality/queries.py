@@ -1,4 +1,4 @@
-"""The input checks, ready to run on a folder of Parquet tables."""
+"""The input checks, ready to run on a warehouse."""
 
 from __future__ import annotations
 
@@ -6,29 +6,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.config import DEFAULT_CONFIG
 from claimcast.operators.claims import code_claims, keyed_coding, normalize_claim_key
 from claimcast.operators.exposure import LOAD_KEY
 from claimcast.operators.runs import knowledge_snapshot
-from claimcast.plans.forecast import Forecast
+from claimcast.options import DEFAULTS, Options
 from claimcast.quality import lookups, readiness, restatements, suspects
-from claimcast.sources.warehouse import Warehouse
 
 
-def run_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_readiness(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each requested run's dates and horizon, and whether its snapshots and plan exist."""
-    warehouse = Warehouse(spark, data_dir)
-    forecast = Forecast(warehouse)
-    premiums = knowledge_snapshot(warehouse["premiums"], forecast.dates)
+    forecast = options.forecast(spark, data_dir)
+    premiums = knowledge_snapshot(forecast.warehouse["premiums"], forecast.dates)
     return readiness.run_readiness(
-        forecast.runs, forecast.snapshot_claims, premiums, warehouse["finance_plan"]
+        forecast.runs, forecast.snapshot_claims, premiums, forecast.warehouse["finance_plan"]
     )
 
 
-def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_key_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Repeated keys in the hand-kept lookups, and the claim and premium rows they multiply."""
-    warehouse = Warehouse(spark, data_dir)
-    claims = normalize_claim_key(warehouse["claims"], DEFAULT_CONFIG.padded_sources)
+    warehouse = options.warehouse(spark, data_dir)
+    claims = normalize_claim_key(warehouse["claims"], options.config.padded_sources)
     perils = warehouse["peril_map"].withColumnRenamed("raw_peril", "peril")
     links = [
         ("cat_coding", keyed_coding(warehouse["cat_coding"]), claims, ["claim_key"]),
@@ -38,9 +35,11 @@ def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (lookups.repeated_keys(*link) for link in links))
 
 
-def unmatched_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_reference_report(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Claim and premium rows that find no peril mapping, expense load or policy, per snapshot."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     perils = warehouse["peril_map"].withColumnRenamed("raw_peril", "peril")
     links = [
         ("claim_peril", perils, warehouse["claims"], ["peril"]),
@@ -51,44 +50,58 @@ def unmatched_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (lookups.unmatched_keys(*link) for link in links))
 
 
-def claim_key_trim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_key_trim_audit(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Padded claim numbers that the pattern stage and the other stages code differently."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     return lookups.claim_key_trim_audit(
-        warehouse["claims"], warehouse["cat_coding"], DEFAULT_CONFIG.padded_sources
+        warehouse["claims"], warehouse["cat_coding"], options.config.padded_sources
     )
 
 
-def peril_mapping_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def peril_mapping_reconciliation(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Where the claims' own peril group and the peril map disagree; the forecast uses both."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = options.warehouse(spark, data_dir)
     return lookups.peril_mapping_reconciliation(warehouse["claims"], warehouse["peril_map"])
 
 
-def claims_snapshot_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_snapshot_rollforward(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The change in claim count and incurred loss from each snapshot to the next, explained."""
-    return restatements.claims_snapshot_rollforward(Warehouse(spark, data_dir)["claims"])
+    return restatements.claims_snapshot_rollforward(options.warehouse(spark, data_dir)["claims"])
 
 
-def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_completeness(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The share of each snapshot's newest claims that reached the warehouse only after it."""
-    return restatements.snapshot_completeness(Warehouse(spark, data_dir)["claims"])
+    return restatements.snapshot_completeness(options.warehouse(spark, data_dir)["claims"])
 
 
-def premium_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_restatements(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Policies whose closed accounting months changed between premium snapshots."""
-    return restatements.premium_restatements(Warehouse(spark, data_dir)["premiums"])
+    return restatements.premium_restatements(options.warehouse(spark, data_dir)["premiums"])
 
 
-def claims_without_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_without_exposure(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Claims that raise the frequency although their policy adds no exposure that month."""
-    warehouse = Warehouse(spark, data_dir)
-    coded = code_claims(warehouse["claims"], warehouse["cat_coding"])
+    warehouse = options.warehouse(spark, data_dir)
+    coded = code_claims(warehouse["claims"], warehouse["cat_coding"], options.config)
     return suspects.claims_without_exposure(
-        coded, warehouse["premiums"], DEFAULT_CONFIG.excluded_carriers
+        coded, warehouse["premiums"], options.config.excluded_carriers
     )
 
 
-def duplicate_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_claim_groups(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Losses that seem to be reported under several claim numbers."""
-    return suspects.duplicate_claim_groups(Warehouse(spark, data_dir)["claims"])
+    return suspects.duplicate_claim_groups(options.warehouse(spark, data_dir)["claims"])

@@ -63,6 +63,10 @@ class StoredTable:
         parts = {name: folder for name, folder in {**self.parts(), **changes}.items() if folder}
         self._journal.append({"parts": parts, "notes": {**self.notes, **notes}})
 
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self.commit({**dict.fromkeys(self.parts()), "all": self.write(rows)}, **notes)
+
     def superseded(self) -> list[str]:
         """Paths that the table no longer uses. Ask only while no job is writing."""
         in_use = {folder.partition("/")[0] for folder in self.parts().values()}

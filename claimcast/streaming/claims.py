@@ -51,7 +51,7 @@ class ClaimRegister(LiveTable):
         records = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.table.commit({f"batch/{batch_id}": self.table.write(records)})
         if len(self.table.parts()) > self.compact_after:
-            self.replace(_newest(self.table.read()))
+            self.table.replace(_newest(self.table.read()))
 
     def read(self) -> DataFrame:
         records = self.table.read()
@@ -87,7 +87,7 @@ class NoticeWindows(LiveTable):
         offsets = F.sequence(F.lit(1 - self.window_days), F.lit(self.window_days))
         start = F.date_add("date_first_notice_of_loss", F.col("offset")).alias("window_start")
         inside = F.col("offset") <= 0
-        self.replace(
+        self.table.replace(
             batch.withColumn("offset", F.explode(offsets))
             .groupBy("state", "peril_group", start)
             .agg(

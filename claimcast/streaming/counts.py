@@ -49,7 +49,7 @@ class _ClaimTotals(LiveTable):
                 F.max("last_batch").alias("last_batch"),
             )
         )
-        self.replace(merged, batch_id=batch_id)
+        self.table.replace(merged, batch_id=batch_id)
 
 
 class ClaimCounts(_ClaimTotals):

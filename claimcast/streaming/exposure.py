@@ -25,7 +25,7 @@ class PoliciesInForce(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         monthly = batch.dropna(subset=["target_month", "net_movement"])
-        self.replace(exposure.policies_in_force(monthly, by="state"))
+        self.table.replace(exposure.policies_in_force(monthly, by="state"))
 
 
 class EarnedExposure(LiveTable):
@@ -44,4 +44,4 @@ class EarnedExposure(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         totals = exposure.apply_expense_loads(batch, self.warehouse["expense_loads"], _STATE_MONTH)
-        self.replace(totals.drop("written_expense_load"))
+        self.table.replace(totals.drop("written_expense_load"))

@@ -26,7 +26,8 @@ def stream_input(warehouse: Warehouse, name: str, files_per_batch: int | None =
         limit = {"maxBytesPerTrigger": int(spark.conf.get("spark.sql.shuffle.partitions")) << 30}
     else:
         limit = {"maxFilesPerTrigger": files_per_batch}
-    reader = spark.readStream.options(**read_options(file_format), **limit)
+    # By default Spark ignores a file that is stamped over a week before the newest one it has seen.
+    reader = spark.readStream.options(**read_options(file_format), **limit, maxFileAge="36500d")
     if file_format == CATALOG:
         return conform(reader.table(location), name)
 
@@ -93,8 +94,3 @@ class LiveTable(ABC):
         """Absorb the files that have arrived since the last time, and return the table."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
-
-    def replace(self, rows: DataFrame, **notes: object) -> None:
-        """Make ``rows`` the whole content of the stored table."""
-        earlier = dict.fromkeys(self.table.parts())
-        self.table.commit({**earlier, "all": self.table.write(rows)}, **notes)

@@ -1,4 +1,4 @@
-"""The streaming jobs, ready to catch up with a folder of Parquet tables.
+"""The streaming jobs, ready to catch up with a warehouse.
 
 Given the ``store`` of an earlier call, a job takes only the files that have arrived since.
 """
@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import scratch_path
+from claimcast.options import DEFAULTS, Options
 from claimcast.streaming.claims import ClaimRegister, NoticeWindows
 from claimcast.streaming.counts import ClaimCounts, Ultimates
 from claimcast.streaming.exposure import EarnedExposure, PoliciesInForce
@@ -16,46 +15,49 @@ from claimcast.streaming.live_table import LiveTable
 
 
 def _catch_up(
-    kind: type[LiveTable], spark: SparkSession, data_dir: str, store: str | None
+    kind: type[LiveTable], spark: SparkSession, data_dir: str, options: Options
 ) -> DataFrame:
-    return kind(Warehouse(spark, data_dir), store or scratch_path(spark, kind.__name__)).catch_up()
+    store = options.store_path(spark, kind.__name__)
+    return kind(options.warehouse(spark, data_dir), store, options.config).catch_up()
 
 
-def stream_claim_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_claim_counts(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Non-catastrophe claims by snapshot, segment, accident month and report month."""
-    return _catch_up(ClaimCounts, spark, data_dir, store)
+    return _catch_up(ClaimCounts, spark, data_dir, options)
 
 
 def stream_ultimates_refresh(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Each run's ultimates, refreshed whenever more rows of its snapshot arrive."""
-    return _catch_up(Ultimates, spark, data_dir, store)
+    return _catch_up(Ultimates, spark, data_dir, options)
 
 
 def stream_claim_register(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """One current record per claim, from overlapping, late and repeated snapshot rows."""
-    return _catch_up(ClaimRegister, spark, data_dir, store)
+    return _catch_up(ClaimRegister, spark, data_dir, options)
 
 
 def stream_notice_windows(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """First notices in sliding seven-day windows, so that a surge shows before month end."""
-    return _catch_up(NoticeWindows, spark, data_dir, store)
+    return _catch_up(NoticeWindows, spark, data_dir, options)
 
 
 def stream_policies_in_force(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Policies in force per state and month, including back-dated movements."""
-    return _catch_up(PoliciesInForce, spark, data_dir, store)
+    return _catch_up(PoliciesInForce, spark, data_dir, options)
 
 
 def stream_earned_exposure(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Earned exposure and expense load per snapshot, accounting month and state."""
-    return _catch_up(EarnedExposure, spark, data_dir, store)
+    return _catch_up(EarnedExposure, spark, data_dir, options)

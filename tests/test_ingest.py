@@ -75,6 +75,8 @@ def test_stopped_load_goes_on_with_the_unfinished_delivery(spark, tmp_path):
     def store():
         return SnapshotStore(spark, f"{tmp_path}/store", CLAIMS_FEED)
 
+    with pytest.raises(FileNotFoundError):
+        store().load_inbox(f"{tmp_path}/inbox")
     deliver(FEBRUARY)
     deliver(SNAPSHOT, "peril")
     with pytest.raises(MissingColumnError):
@@ -140,7 +142,7 @@ def test_history_answers_for_any_date_and_refuses_to_go_back(spark, tmp_path):
 def test_no_plan_line_stops_the_load(spark, tmp_path):
     sheet = tmp_path / "plan.csv"
     sheet.write_text(
-        "plan_month,report_month,pif\n"
+        "\N{BYTE ORDER MARK}plan_month,Report_Month,pif\n"
         "2021-04-01, 4/1/2021,10 \n"
         '2021-04-01,2021-05-01,"1,200"\n'
         "2021-04-01,2021-06-01\n"

@@ -100,7 +100,7 @@ def test_command_line_forecasts_from_plan_and_pattern_files(tmp_path):
     [
         "forecast --warehouse w --output o --date 2021-13-01 --segment Water",
         "forecast --warehouse w --output o --date 2021-04-07",
-        "query lag_distribution --warehouse w --as-of 2021-03-31",
+        "query lag_distribution --warehouse w --segment Water",
     ],
 )
 def test_command_line_refuses_bad_arguments(arguments):
@@ -117,3 +117,12 @@ def test_command_line_lists_and_runs_queries(spark, sample_dir, tmp_path, capsys
         f"--output {tmp_path}/cohorts".split()
     )
     assert max(values(spark.read.parquet(f"{tmp_path}/cohorts"), "months_since")) == 2
+
+
+def test_query_takes_runs_and_settings_from_the_command_line(spark, sample_dir, tmp_path):
+    (tmp_path / "settings.toml").write_text("default_horizon = 3")
+    main(
+        f"query emergence_horizon_review --warehouse {sample_dir} --output {tmp_path}/review "
+        f"--date 2021-03-15 --segment Fire --config {tmp_path}/settings.toml".split()
+    )
+    assert values(spark.read.parquet(f"{tmp_path}/review"), "segment", "horizon") == [("Fire", 3)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +58,8 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_
         DiesAfterStoring(warehouse, store).catch_up(files_per_batch=1)
 
     pq.write_table(rows[2 * third :], inbox / "third.parquet")
+    # The last file was made long ago and is delivered only now.
+    os.utime(inbox / "third.parquet", (1e9, 1e9))
     result = kind(warehouse, store).catch_up(files_per_batch=1)
     assert_matches_sql(result, statements()[name], awkward_dir)
 
