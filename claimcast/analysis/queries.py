@@ -17,7 +17,7 @@ from claimcast.analysis import (
     reserving,
     storms,
 )
-from claimcast.operators.claims import code_claims
+from claimcast.operators.claims import claim_totals, code_claims, select_for_runs
 from claimcast.operators.exposure import counted_premiums, premium_exposure_rollup
 from claimcast.operators.frequency import parse_plan
 from claimcast.options import DEFAULTS, Options
@@ -219,9 +219,9 @@ def top_claiming_policy_groups(
 ) -> DataFrame:
     """Each run's ten policy groups with the most claims, to show how concentrated they are."""
     forecast = options.forecast(spark, data_dir)
-    return portfolio.top_claiming_policy_groups(
-        forecast.claims_by("policy_id"), forecast.warehouse["policies"]
-    )
+    by_policy = claim_totals(forecast.coded_claims, "date_knowledge", "peril", "policy_id")
+    claims = select_for_runs(by_policy, forecast.runs, forecast.warehouse["peril_map"])
+    return portfolio.top_claiming_policy_groups(claims, forecast.warehouse["policies"])
 
 
 def policy_retention_cohorts(

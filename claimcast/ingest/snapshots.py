@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -24,6 +23,9 @@ from claimcast.sources.stored_table import StoredTable
 from claimcast.sources.warehouse import csv_schema
 
 _UNREADABLE = "unreadable_text"
+# Compressed files, and CSV with line breaks in its values, cannot be split among tasks. One
+# delivery may then leave cores idle, so the next few are read ahead.
+_READ_AHEAD = 4
 
 
 @dataclass(frozen=True)
@@ -35,15 +37,12 @@ class Feed:
         file_format: ``"csv"`` or ``"json"``.
         faults: SQL conditions by verdict. A row gets the first verdict that applies.
         controls: SQL aggregates by column name.
-        parallel_loads: How many deliveries are read at once. A CSV file with line breaks in its
-            values cannot be split among tasks, so one delivery may not keep the cluster busy.
     """
 
     name: str
     file_format: str
     faults: Mapping[str, str]
     controls: Mapping[str, str]
-    parallel_loads: int = 1
 
 
 CLAIMS_FEED = Feed(
@@ -60,7 +59,6 @@ CLAIMS_FEED = Feed(
         "cat_code_rows": "count(cat_code)",
         "description_chars": "coalesce(sum(char_length(loss_description)), 0)",
     },
-    parallel_loads=8,
 )
 PREMIUMS_FEED = Feed(
     "premiums",
@@ -80,7 +78,6 @@ PREMIUMS_FEED = Feed(
 class _Delivery(NamedTuple):
     arrived: int
     name: str
-    snapshot: date
     # A digest of the names, sizes and times of its files.
     receipt: str
 
@@ -98,18 +95,22 @@ class SnapshotStore:
         schema = INPUTS[feed.name].full.add(_UNREADABLE, "string").add("verdict", "string")
         self.table = StoredTable(spark, root, schema)
 
+    def load(self, delivery: str) -> None:
+        """Make a delivery the whole content of the snapshot whose date is in its name."""
+        self.table.commit(self._stage(delivery))
+
     def load_inbox(self, inbox: str) -> list[str]:
         """Load the deliveries in ``inbox`` that are new or have changed, and return their names.
 
-        A delivery is a folder with its snapshot date in its name, and becomes the whole content
-        of that snapshot. Deliveries take effect one at a time, oldest files first, so a job that
-        stopped goes on with the first one that it had not finished.
+        Each folder is a delivery. They take effect one at a time, oldest files first, so a job
+        that stopped goes on with the first one that it had not finished.
         """
         receipts = dict(self.table.notes.get("deliveries", {}))
         pending = [new for new in self._deliveries(inbox) if receipts.get(new.name) != new.receipt]
-        stage = inheritable_thread_target(self.spark)(partial(self._stage, inbox))
-        with ThreadPoolExecutor(self.feed.parallel_loads) as pool:
-            for delivery, parts in zip(pending, pool.map(stage, pending)):
+        paths = [f"{inbox}/{delivery.name}" for delivery in pending]
+        stage = inheritable_thread_target(self.spark)(self._stage)
+        with ThreadPoolExecutor(_READ_AHEAD) as pool:
+            for delivery, parts in zip(pending, pool.map(stage, paths)):
                 receipts[delivery.name] = delivery.receipt
                 self.table.commit(parts, deliveries=receipts)
         return [delivery.name for delivery in pending]
@@ -136,24 +137,24 @@ class SnapshotStore:
             if files := Folder(self.spark, f"{inbox}/{folder.name}").entries():
                 arrived = max(file.modified for file in files)
                 receipt = sha256(json.dumps(files).encode()).hexdigest()
-                found.append(_Delivery(arrived, folder.name, _snapshot_of(folder.name), receipt))
+                found.append(_Delivery(arrived, folder.name, receipt))
         return sorted(found)
 
-    def _stage(self, inbox: str, delivery: _Delivery) -> dict[str, str | None]:
+    def _stage(self, delivery: str) -> dict[str, str | None]:
         """Judge and write a delivery's rows, and return the parts that would make them count."""
+        snapshot = _snapshot_of(delivery)
         faults = {
             "unreadable": F.col(_UNREADABLE).isNotNull(),
-            "wrong_snapshot": ~F.col("date_knowledge").eqNullSafe(delivery.snapshot),
+            "wrong_snapshot": ~F.col("date_knowledge").eqNullSafe(snapshot),
             **{verdict: F.expr(condition) for verdict, condition in self.feed.faults.items()},
         }
         verdicts = (F.when(fault, verdict) for verdict, fault in faults.items())
-        rows = self._read(f"{inbox}/{delivery.name}")
+        rows = self._read(delivery)
         folders = self.table.write_split(
             rows.withColumn("verdict", F.coalesce(*verdicts, F.lit("accepted"))),
             F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine"),
         )
-        zones = ("accepted", "quarantine")
-        return {f"{zone}/{delivery.snapshot}": folders.get(zone) for zone in zones}
+        return {f"{zone}/{snapshot}": folders.get(zone) for zone in ("accepted", "quarantine")}
 
     def _read(self, delivery: str) -> DataFrame:
         name, file_format = self.feed.name, self.feed.file_format
@@ -164,8 +165,8 @@ class SnapshotStore:
         ).load(delivery, file_format, schema.add(_UNREADABLE, "string"), enforceSchema=False)
 
 
-def _snapshot_of(delivery_name: str) -> date:
-    found = re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", delivery_name)
+def _snapshot_of(delivery: str) -> date:
+    found = re.search(r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*/?$", delivery)
     if found is None:
-        raise ValueError(f"the name of delivery {delivery_name!r} holds no snapshot date")
-    return date.fromisoformat(found.group())
+        raise ValueError(f"the name of delivery {delivery!r} holds no snapshot date")
+    return date.fromisoformat(found[1])

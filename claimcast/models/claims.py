@@ -10,11 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.config import DEFAULT_CONFIG, ForecastConfig
 from claimcast.functions.claim_rules import CLAIM_ID
 from claimcast.functions.months import months_apart
 from claimcast.functions.numbers import clamp, or_zero, ratio
 from claimcast.models.scorecard import Scorecard, fit_scorecard
-from claimcast.operators.claims import non_catastrophe
+from claimcast.operators.claims import code_claims, each_copy, non_catastrophe
 from claimcast.operators.joins import lookup_join
 from claimcast.operators.runs import scenario_grid
 from claimcast.sources.workspace import materialize
@@ -129,31 +130,38 @@ def with_vicinity(coded: DataFrame, claims: DataFrame) -> DataFrame:
         .where("occupied")
         .select(*_SPOT, *counts)
     )
-    placed = lookup_join(coded.withColumns(spot), vicinity, _SPOT)
+    placed = lookup_join(coded.withColumns(spot), vicinity, _SPOT, probe=claims.withColumns(spot))
     return placed.withColumns({name: F.round(F.log1p(or_zero(name)), 1) for name in counts})
 
 
 def catastrophe_scores(
-    coded: DataFrame, claims: DataFrame, split: datetime, model_folder: str
+    claims: DataFrame,
+    cat_coding: DataFrame,
+    split: datetime,
+    model_folder: str,
+    config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The chance that an actuary would call a claim a catastrophe, to order the next reviews.
 
     A logistic model of peril, event code and vicinity is learned from the decisions saved before
     ``split``, stored in ``model_folder``, and read back to score all other rows.
     """
+    decided_early = F.col("cat_ind").isNotNull() & (F.col("coded_at") < split)
+    reviews = cat_coding.withColumn("teaches", decided_early)
+    coded = code_claims(claims, reviews, config, compact=True, carry=["teaches"])
     rows = with_vicinity(coded, claims).withColumns(
         {"event_code": F.col("cat_code") != "", "located": F.col("nearby") > 0}
     )
-    decided = F.col("cat_ind").isNotNull() & (F.col("coded_at") < split).eqNullSafe(True)
+    teaches = F.col("teaches").eqNullSafe(True)
     fit_scorecard(
-        rows.where(decided),
+        each_copy(rows.where(teaches)),
         "binomial",
         F.col("cat_ind"),
         factors=["peril", "event_code", "located"],
         covariates=["nearby", "nearby_coded", "local"],
         effect_size=1.0,
-    ).save(coded.sparkSession, model_folder)
-    model = Scorecard.load(coded.sparkSession, model_folder)
-    return rows.where(~decided).select(
+    ).save(claims.sparkSession, model_folder)
+    model = Scorecard.load(claims.sparkSession, model_folder)
+    return each_copy(rows.where(~teaches)).select(
         *CLAIM_ID, "cat_ind", model.predict().alias("cat_probability")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.claim_rules import CLAIM_ID
+from claimcast.operators.joins import lookup_join
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_BUCKETS = 1 << 15
@@ -30,7 +31,7 @@ def segment_suggestions(claims: DataFrame, peril_map: DataFrame, split: date) ->
         .agg(F.min("mapped_peril").alias("mapped_segment"), F.max("mapped_peril").alias("other"))
         .where(F.col("mapped_segment") == F.col("other"))
     )
-    described = claims.where(F.col("loss_description") != "").join(unambiguous, "peril", "left")
+    described = lookup_join(claims.where(F.col("loss_description") != ""), unambiguous, ["peril"])
     words = RegexTokenizer(
         inputCol="loss_description", outputCol="words", pattern=_WORD, gaps=False
     )

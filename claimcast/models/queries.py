@@ -135,10 +135,11 @@ def cat_coding_model(
     """The chance of each claim being called a catastrophe at its next review."""
     warehouse = options.warehouse(spark, data_dir)
     return claims.catastrophe_scores(
-        _coded_claims(warehouse, options),
         warehouse.snapshot("claims", options.as_of),
+        warehouse["cat_coding"],
         split,
         options.store_path(spark, "catastrophe-model"),
+        options.config,
     )
 
 

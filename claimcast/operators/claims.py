@@ -11,7 +11,7 @@ from claimcast.config import DEFAULT_CONFIG, ForecastConfig, ZeroTrim
 from claimcast.functions.claim_rules import claim_key, presumed_catastrophe
 from claimcast.functions.months import month_start, months_apart
 from claimcast.operators.joins import lookup_join
-from claimcast.sources.schemas import RUN_KEY
+from claimcast.operators.runs import run_snapshots
 
 # The grain of :func:`monthly_claims`.
 MONTHLY_CLAIMS_KEY = [
@@ -41,31 +41,42 @@ def keyed_coding(cat_coding: DataFrame) -> DataFrame:
     )
 
 
-def apply_cat_coding(claims: DataFrame, cat_coding: DataFrame, compact: bool = False) -> DataFrame:
+def apply_cat_coding(
+    claims: DataFrame, cat_coding: DataFrame, compact: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Pair each claim with every review of its ``claim_key``, and date it accordingly.
 
-    Adds the review's columns, ``loss_date`` (the recoded date, else the claim's own),
-    ``accident_month``, ``report_month`` and ``lag_month``. Unreviewed claims stay.
+    Adds the review's ``cat_ind``, ``recoded_loss_date`` and ``carry`` columns, ``loss_date``
+    (the recoded date, else the claim's own), ``accident_month``, ``report_month`` and
+    ``lag_month``. Unreviewed claims stay.
 
-    With ``compact``, reviews that agree are paired once and ``copies`` tells how many pairs the
-    row stands for. Totals are the same, but repeats on both sides no longer multiply the work.
+    Reviews that agree are folded before the join. With ``compact`` they stay so, and ``copies``
+    tells how many pairs a row stands for: totals are the same, but repeats on both sides do not
+    multiply the work.
     """
-    reviews = keyed_coding(cat_coding)
-    if compact:
-        reviews = reviews.groupBy("claim_key", "cat_ind", "recoded_loss_date").agg(
-            F.count("*").alias("copies")
-        )
-    paired = lookup_join(claims, reviews, ["claim_key"], lookup_rows=cat_coding.count())
+    reviews = (
+        keyed_coding(cat_coding)
+        .groupBy("claim_key", "cat_ind", "recoded_loss_date", *carry)
+        .agg(F.count("*").alias("copies"))
+    )
     loss_date = F.coalesce("recoded_loss_date", "date_of_loss")
-    return paired.withColumns(
+    paired = lookup_join(claims, reviews, ["claim_key"], lookup_rows=cat_coding.count())
+    dated = paired.withColumns(
         {
-            "copies": F.coalesce("copies", F.lit(1)) if compact else F.lit(1),
+            "copies": F.coalesce("copies", F.lit(1)),
             "loss_date": loss_date,
             "accident_month": month_start(loss_date),
             "report_month": month_start("date_first_notice_of_loss"),
             "lag_month": months_apart(loss_date, "date_first_notice_of_loss"),
         }
     )
+    return dated if compact else each_copy(dated)
+
+
+def each_copy(coded: DataFrame) -> DataFrame:
+    """Repeat each compact row once for every pair of claim and review that it stands for."""
+    ones = F.array_repeat(F.lit(1), F.col("copies").cast("int"))
+    return coded.withColumn("copies", F.explode(ones))
 
 
 def classify_catastrophe(claims: DataFrame, cat_perils: Sequence[str]) -> DataFrame:
@@ -79,10 +90,12 @@ def code_claims(
     cat_coding: DataFrame,
     config: ForecastConfig = DEFAULT_CONFIG,
     compact: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Normalize the claim number, apply the coding sheet and flag catastrophes."""
     keyed = normalize_claim_key(claims, config.padded_sources)
-    return classify_catastrophe(apply_cat_coding(keyed, cat_coding, compact), config.cat_perils)
+    paired = apply_cat_coding(keyed, cat_coding, compact, carry)
+    return classify_catastrophe(paired, config.cat_perils)
 
 
 def non_catastrophe(coded: DataFrame) -> DataFrame:
@@ -137,24 +150,30 @@ def monthly_claims(
     return claim_totals(classify_catastrophe(paired, config.cat_perils), *MONTHLY_CLAIMS_KEY)
 
 
-def map_perils(claims: DataFrame, peril_map: DataFrame) -> DataFrame:
-    """Add ``segment``, once per line that maps the claim's peril. Unmapped claims are dropped."""
-    lines = peril_map.select(
-        F.col("raw_peril").alias("peril"), F.col("mapped_peril").alias("segment")
-    )
-    return claims.join(lines.where(F.col("segment").isNotNull()), "peril")
+def _peril_lines(peril_map: DataFrame) -> DataFrame:
+    return peril_map.select("raw_peril", "mapped_peril").toDF("peril", "segment").dropna()
+
+
+def map_perils(totals: DataFrame, peril_map: DataFrame) -> DataFrame:
+    """Add ``segment``, once per line that maps the ``peril``. Unmapped perils are dropped."""
+    return totals.join(_peril_lines(peril_map), "peril")
 
 
 def assign_segment(
-    claims: DataFrame, runs: DataFrame, peril_map: DataFrame | None = None
+    totals: DataFrame, runs: DataFrame, peril_map: DataFrame | None = None
 ) -> DataFrame:
-    """Give claims, or totals of claims, to the runs of their snapshot and segment.
+    """Give totals of claims to the runs of their snapshot and segment.
 
-    The segment comes from ``peril_map`` or, without one, from the claim's own ``peril_group``.
+    The segment comes from ``peril_map`` or, without one, from the claims' own ``peril_group``.
     """
     if peril_map is None:
-        segmented = claims.withColumn("segment", F.col("peril_group"))
+        segmented = totals.withColumn("segment", F.col("peril_group"))
     else:
-        segmented = map_perils(claims, peril_map)
-    wanted = runs.select(*RUN_KEY, F.col("valuation_date").alias("date_knowledge"))
-    return segmented.join(wanted, ["date_knowledge", "segment"])
+        segmented = map_perils(totals, peril_map)
+    return segmented.join(run_snapshots(runs), ["date_knowledge", "segment"])
+
+
+def select_for_runs(claims: DataFrame, runs: DataFrame, peril_map: DataFrame) -> DataFrame:
+    """As :func:`assign_segment`, for rows so many that a common peril could overload a task."""
+    wanted = run_snapshots(runs).join(_peril_lines(peril_map), "segment")
+    return lookup_join(claims, wanted, ["date_knowledge", "peril"], "inner")

@@ -43,11 +43,8 @@ def with_first_effective(
     The two policy tables are joined to each other first, so the facts move at most once.
     ``probe`` is as in :func:`lookup_join`.
     """
-    starts = (
-        policies.select("policy_id", "policy_group_id")
-        .join(policy_groups, "policy_group_id")
-        .select("policy_id", "date_first_effective")
-    )
+    grouped = lookup_join(policies, policy_groups, ["policy_group_id"], "inner")
+    starts = grouped.select("policy_id", "date_first_effective")
     return lookup_join(facts, starts, ["policy_id"], lookup_rows=policies.count(), probe=probe)
 
 
@@ -64,7 +61,7 @@ def enrich_premiums(
     """
     counted = counted_premiums(premiums, excluded_carriers)
     dated = with_first_effective(counted, policies, policy_groups)
-    return dated.join(expense_loads, LOAD_KEY, "left")
+    return lookup_join(dated, expense_loads, LOAD_KEY, probe=counted)
 
 
 def _ledger_measures(basis: str) -> dict[str, Column]:

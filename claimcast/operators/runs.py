@@ -73,6 +73,11 @@ def resolve_runs(runs: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> Da
     return emergence_horizon(dated, config.horizons, config.default_horizon)
 
 
+def run_snapshots(runs: DataFrame) -> DataFrame:
+    """The key of each resolved run, with the ``date_knowledge`` of the rows that it reads."""
+    return runs.select(*RUN_KEY, F.col("valuation_date").alias("date_knowledge"))
+
+
 def knowledge_snapshot(table: DataFrame, forecast_dates: Iterable[date]) -> DataFrame:
     """Keep the snapshots that the forecast dates rest on. No nearby snapshot stands in.
 

@@ -15,10 +15,10 @@ from claimcast.operators.runs import (
     distinct_dates,
     knowledge_snapshot,
     resolve_runs,
+    run_snapshots,
     scenario_grid,
     valuation_date,
 )
-from claimcast.sources.schemas import RUN_KEY
 from claimcast.sources.warehouse import Warehouse
 from claimcast.sources.workspace import materialize
 
@@ -81,11 +81,6 @@ class Forecast:
         """Give totals by ``date_knowledge`` and ``peril`` to the runs that they belong to."""
         return claims.assign_segment(totals, self.runs, self.warehouse["peril_map"])
 
-    def claims_by(self, *columns: str) -> DataFrame:
-        """Each run's non-catastrophe claims, totaled by peril and other claim columns."""
-        totals = claims.claim_totals(self.coded_claims, "date_knowledge", "peril", *columns)
-        return self.claims_for_runs(totals)
-
     @cached_property
     def monthly_claims(self) -> DataFrame:
         """Non-catastrophe claims by snapshot, peril, accident month and report month."""
@@ -156,8 +151,7 @@ class Forecast:
         if self.config.premium_snapshot is not None:
             snapshots = sorted({valuation_date(day) for day in self.dates})
             totals = scenario_grid(totals, date_knowledge=date_array(snapshots))
-        wanted = self.runs.select(*RUN_KEY, F.col("valuation_date").alias("date_knowledge"))
-        return totals.join(wanted, "date_knowledge")
+        return totals.join(run_snapshots(self.runs), "date_knowledge")
 
     @cached_property
     def monthly_premiums(self) -> DataFrame:

@@ -84,9 +84,9 @@ def coded_claims(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 def run_claims(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The single claim rows that each run counts."""
     forecast = options.forecast(spark, data_dir)
-    coding = forecast.warehouse["cat_coding"]
+    coding, peril_map = forecast.warehouse["cat_coding"], forecast.warehouse["peril_map"]
     coded = claims.code_claims(forecast.snapshot_claims, coding, options.config)
-    return forecast.claims_for_runs(claims.non_catastrophe(coded)).select(
+    return claims.select_for_runs(claims.non_catastrophe(coded), forecast.runs, peril_map).select(
         *RUN_KEY,
         "date_knowledge",
         "tbl_source",

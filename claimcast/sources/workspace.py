@@ -35,4 +35,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, so later steps do not redo it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Naming the columns anew gives them identities of their own. Otherwise Spark may fail to tell
+    # the two sides apart when the result is joined back to the rows that it came from.
+    return frame.checkpoint().toDF(*frame.columns)

@@ -13,6 +13,8 @@ from claimcast.functions.claim_rules import CLAIM_ID
 from claimcast.functions.numbers import sum_or_zero
 from claimcast.streaming.live_table import LiveTable
 
+_NOTICE_DAY = ["state", "peril_group", "date_first_notice_of_loss"]
+
 
 class ClaimRegister(LiveTable):
     """The current record of each claim. A late row of an old snapshot overwrites nothing newer.
@@ -66,20 +68,28 @@ def _newest(records: DataFrame) -> DataFrame:
 class NoticeWindows(LiveTable):
     """First notices per state and peril group in sliding windows, beside the window before.
 
-    The stream counts each notice once, by day. Windows are added up from the days in date
-    arithmetic, so they do not depend on a time zone.
+    The stream passes on each notice once, and a batch's new notices are added to the stored
+    counts. Windows are laid out in date arithmetic, so they do not depend on a time zone.
     """
 
     source = "claims"
     schema = """
-        state string, peril_group string, window_start date, notices bigint, previous_notices bigint
+        state string, peril_group string, window_start date,
+        notices bigint, previous_notices bigint, last_batch bigint
     """
-    output_mode = "complete"
+    output_mode = "update"
     window_days = 7
 
     def summarize(self, stream: DataFrame) -> DataFrame:
-        day = ["state", "peril_group", "date_first_notice_of_loss"]
-        return stream.select(*CLAIM_ID, *day).dropna().dropDuplicates().groupBy(*day).count()
+        # A stream's dropDuplicates would send every copy of a notice to one task. An aggregation
+        # folds them first, and a notice is new if the batch that first held it is its latest.
+        # Spark fixes the time once per batch, and keeps it when the batch is repeated.
+        return (
+            stream.dropna(subset=[*CLAIM_ID, *_NOTICE_DAY])
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*CLAIM_ID, *_NOTICE_DAY)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # A day lies in the windows that start up to six days before it, and in the predecessors
@@ -87,12 +97,16 @@ class NoticeWindows(LiveTable):
         offsets = F.sequence(F.lit(1 - self.window_days), F.lit(self.window_days))
         start = F.date_add("date_first_notice_of_loss", F.col("offset")).alias("window_start")
         inside = F.col("offset") <= 0
-        self.table.replace(
-            batch.withColumn("offset", F.explode(offsets))
+        days = batch.where("is_new").groupBy(*_NOTICE_DAY).count()
+        windows = (
+            days.withColumn("offset", F.explode(offsets))
             .groupBy("state", "peril_group", start)
             .agg(
                 sum_or_zero(F.when(inside, F.col("count"))).alias("notices"),
                 sum_or_zero(F.when(~inside, F.col("count"))).alias("previous_notices"),
             )
-            .where(F.col("notices") > 0)
         )
+        self.accumulate(windows, ["notices", "previous_notices"], batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("notices") > 0).drop("last_batch")

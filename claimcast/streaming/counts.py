@@ -1,14 +1,11 @@
 """Claim counts and ultimates, kept current.
 
 Each batch is coded and totaled as a batch, which lets its join to the coding sheet split hot
-keys, and is then added to the stored totals. The batch's number is committed with the new totals,
-so a repeated batch is recognized and not added twice.
+keys, and is then added to the stored totals.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,29 +25,10 @@ class _ClaimTotals(LiveTable):
     source = "claims"
     output_mode = "append"
 
-    @abstractmethod
-    def total(self, batch: DataFrame) -> DataFrame:
-        """``row_count`` and ``claim_count`` of one batch of claims, per key of the table."""
-
     def summarize(self, stream: DataFrame) -> DataFrame:
+        # Columns are not pruned across the hand-over to absorb, so drop the wide ones here.
         return stream.select(*INPUTS["claims"].required.names)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == self.table.notes.get("batch_id"):
-            return
-        totals = self.total(batch)
-        key = [name for name in totals.columns if name not in _MEASURES]
-        merged = (
-            self.table.read()
-            .unionByName(totals.withColumn("last_batch", F.lit(batch_id)))
-            .groupBy(*key)
-            .agg(
-                *(F.sum(name).alias(name) for name in _MEASURES),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-        self.table.replace(merged, batch_id=batch_id)
-
 
 class ClaimCounts(_ClaimTotals):
     """Non-catastrophe claims per snapshot, segment, accident month and report month."""
@@ -60,12 +38,13 @@ class ClaimCounts(_ClaimTotals):
         row_count bigint, claim_count double, last_batch bigint
     """
 
-    def total(self, batch: DataFrame) -> DataFrame:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         coded = claims.code_claims(batch, self.warehouse["cat_coding"], self.config, compact=True)
         by_peril = claims.claim_totals(
             coded, "date_knowledge", "peril", "accident_month", "report_month"
         )
-        return claims.map_perils(by_peril, self.warehouse["peril_map"]).drop("peril")
+        by_segment = claims.map_perils(by_peril, self.warehouse["peril_map"]).drop("peril")
+        self.accumulate(by_segment, _MEASURES, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_batch").fillna(0.0, "claim_count")
@@ -84,11 +63,9 @@ class Ultimates(_ClaimTotals):
         row_count bigint, claim_count double, last_batch bigint
     """
 
-    def total(self, batch: DataFrame) -> DataFrame:
-        return claims.monthly_claims(batch, self.warehouse["cat_coding"], self.config)
-
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        super().absorb(batch, batch_id)
+        arrived = claims.monthly_claims(batch, self.warehouse["cat_coding"], self.config)
+        self.accumulate(arrived, _MEASURES, batch_id)
         totals = self.table.read()
         touched = distinct_dates(totals.where(F.col("last_batch") == batch_id), "date_knowledge")
         runs = resolve_runs(self.warehouse["forecast_runs"], self.config)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -94,3 +96,24 @@ class LiveTable(ABC):
         """Absorb the files that have arrived since the last time, and return the table."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
+
+    def accumulate(self, totals: DataFrame, measures: Sequence[str], batch_id: int) -> None:
+        """Add one batch's ``measures`` to the stored ones, keyed by all other columns.
+
+        The batch's number is committed with the new totals, so a repeated batch is not added
+        twice. Each stored row notes the ``last_batch`` that added to it.
+        """
+        if batch_id == self.table.notes.get("batch_id"):
+            # It must still be computed, or the stream's own state would not take it in.
+            totals.write.format("noop").mode("append").save()
+            return
+        merged = (
+            self.table.read()
+            .unionByName(totals.withColumn("last_batch", F.lit(batch_id)))
+            .groupBy(*(name for name in totals.columns if name not in measures))
+            .agg(
+                *(F.sum(name).alias(name) for name in measures),
+                F.max("last_batch").alias("last_batch"),
+            )
+        )
+        self.table.replace(merged, batch_id=batch_id)

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimcast.catalog import ready_made_queries
 from claimcast.crosscheck import statements
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The queries of the selected tests, run side by side because each leaves most cores idle."""
+
+    def outcome(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(outcome, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_query_agrees(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_agrees(outcomes, request, tables, name):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
+    assert_same_table(outcomes[name, tables].result(), expected)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -25,7 +43,8 @@ def test_query_agrees(spark, request, tables, name):
     "name",
     [
         "claim_forecast",
-        "coded_claims",
+        "run_claims",
+        "enriched_premiums",
         "frequency_by_tenure",
         "top_claiming_policy_groups",
         "claims_without_exposure",
@@ -36,6 +55,14 @@ def test_query_agrees_when_no_lookup_is_small(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("name", ["duplicate_claim_groups", "premium_restatements"])
+def test_query_agrees_without_adaptive_plans_or_ansi_mode(spark, configure, awkward_dir, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.ansi.enabled", "false")
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", ["runoff_projection", "stream_notice_windows"])
 def test_query_agrees_in_another_time_zone(spark, configure, awkward_dir, name):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -44,8 +71,8 @@ def test_query_agrees_in_another_time_zone(spark, configure, awkward_dir, name):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_other_queries_give_only_finite_numbers(spark, request, tables, name):
-    rows = QUERIES[name](spark, request.getfixturevalue(tables)).collect()
-    numbers = [value for row in rows for value in row if isinstance(value, float)]
+def test_other_queries_give_only_finite_numbers(outcomes, tables, name):
+    rows = outcomes[name, tables].result().to_pylist()
+    numbers = [value for row in rows for value in row.values() if isinstance(value, float)]
     assert all(abs(value) < float("inf") for value in numbers)
     assert bool(rows) == (tables == "awkward_dir")

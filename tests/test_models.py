@@ -18,7 +18,6 @@ from claimcast.models.frequency import frequency_relativities
 from claimcast.models.policies import experience_rating
 from claimcast.models.scorecard import Scorecard, fit_scorecard
 from claimcast.models.seasonality import seasonal_forecast
-from claimcast.operators.claims import code_claims
 from tests.builders import SNAPSHOT, claim, frame, month, run_frame, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.metrics import area_under_roc, gamma_deviance, poisson_deviance
@@ -110,7 +109,7 @@ def test_later_decisions_do_not_inform_the_catastrophe_model(spark, sample_dir,
         }
     )
     original, other = (
-        claims.catastrophe_scores(code_claims(snapshot, sheet), snapshot, split, f"{tmp_path}/{n}")
+        claims.catastrophe_scores(snapshot, sheet, split, f"{tmp_path}/{n}")
         for n, sheet in enumerate((coding, altered))
     )
     assert_same_rows(original.drop("cat_ind"), other.drop("cat_ind"))

@@ -58,6 +58,16 @@ def test_each_large_table_is_scanned_once_for_what_is_needed(spark, sample_dir):
         assert not re.search("loss_description|written_|policy_id", scan)
 
 
+def test_other_snapshots_of_a_partitioned_table_are_not_opened(spark, sample_dir, tmp_path):
+    flat = Warehouse(spark, sample_dir)
+    flat["claims"].write.partitionBy("date_knowledge").parquet(f"{tmp_path}/claims.parquet")
+    for path in tmp_path.glob("claims.parquet/date_knowledge=2021-02-28/*.parquet"):
+        path.write_text("corrupted on purpose")
+    partitioned = Warehouse(spark, str(tmp_path), cat_coding=flat["cat_coding"])
+    runs = request_runs(spark, ["2021-04-07"], ["Water"])
+    assert_same_rows(Forecast(partitioned, runs).pattern, Forecast(flat, runs).pattern)
+
+
 def test_ranking_is_cut_before_a_run_is_gathered(spark, sample_dir):
     plan = plan_of(ready_made_queries()["top_claiming_policy_groups"](spark, sample_dir))
     assert "row_number(), 10, Partial" in plan

@@ -77,6 +77,14 @@ def test_only_the_runs_of_a_snapshot_that_grew_are_refreshed(spark, awkward_dir,
     assert {path.parts[-3] for path in rewritten} == {"fc_month=2021-04-07", "fc_month=2021-04-21"}
 
 
+def test_partitioned_table_is_streamed_snapshot_by_snapshot(spark, awkward_dir, tmp_path):
+    warehouse, inbox = warehouse_with_inbox(spark, awkward_dir, tmp_path, "premiums")
+    premiums = Warehouse(spark, awkward_dir)["premiums"]
+    premiums.write.partitionBy("date_knowledge").parquet(str(inbox), mode="append")
+    result = EarnedExposure(warehouse, f"{tmp_path}/store").catch_up(files_per_batch=2)
+    assert_matches_sql(result, statements()["stream_earned_exposure"], awkward_dir)
+
+
 def test_command_line_streams_csv_files_in_any_column_order(spark, awkward_dir, tmp_path):
     movements = Warehouse(spark, awkward_dir)["policy_movements"]
     writer = movements.select(*sorted(movements.columns)).write.options(**write_options("csv"))
