@@ -7,6 +7,8 @@ from uuid import uuid4
 _CSV = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -28,6 +29,15 @@ def test_every_value_of_an_input_survives_the_format(spark, awkward_dir, tmp_pat
     assert_same_rows(Warehouse(spark, str(tmp_path), file_format)["claims"], original)
 
 
+def test_every_short_text_of_special_characters_survives_csv(spark, tmp_path):
+    alphabet = '"\\,\n\r\t #\0\N{BYTE ORDER MARK}a'
+    texts = ["".join(chars) for size in range(4) for chars in product(alphabet, repeat=size)]
+    lines = [{"raw_peril": text, "mapped_peril": text} for text in (None, *texts)]
+    original = table(spark, "peril_map", lines)
+    original.write.options(**write_options("csv")).csv(f"{tmp_path}/peril_map.csv")
+    assert_same_rows(Warehouse(spark, str(tmp_path), "csv")["peril_map"], original)
+
+
 def test_input_is_read_from_the_catalog(spark):
     claims = table(spark, "claims", [claim(claim_count=float("nan"))])
     claims.createOrReplaceGlobalTempView("claims")
