@@ -9,6 +9,9 @@ step's difference is that ingredient's effect, so the five effects add up to the
 3. Pattern: the later reporting pattern is used.
 4. Frequency: the later mean frequency is used.
 5. Plan: the later planned policies are used.
+
+One coding sheet serves all snapshots, so an actuary's review moves both forecasts and is not a
+change between them.
 """
 
 from __future__ import annotations
@@ -43,16 +46,12 @@ def change_attribution(forecast: Forecast) -> DataFrame:
         }
     ).dropna(subset="previous_fc_month")
 
+    ingredients = F.struct("pif", "frequency", or_zero("claim_count_projection").alias("runoff"))
     published = materialize(
         coming_months(forecast.nonlagged)
         .dropna(subset="nonlagged_claims")
         .join(forecast.runoff, _MONTH, "left")
-        .select(
-            *_MONTH,
-            F.struct("pif", "frequency", or_zero("claim_count_projection").alias("runoff")).alias(
-                "now"
-            ),
-        )
+        .select(*_MONTH, ingredients.alias("now"))
     )
     earlier = _handed_on(published, successions).select(*_MONTH, F.col("now").alias("before"))
     before, now = F.col("before"), F.col("now")

@@ -45,10 +45,9 @@ def prediction_intervals(forecast: Forecast, levels: Sequence[int] = (80, 95)) -
     modeled = materialize(_modeled_errors(forecast))
     factor = F.coalesce("calibration_factor", F.lit(1.0))
     error = factor * F.sqrt("variance")
+    expected = F.col("expected_claims")
     bounds = (
-        _gamma_quantile(F.col("expected_claims"), error, 0.5 + side * level / 200).alias(
-            f"{name}_{level}"
-        )
+        _gamma_quantile(expected, error, 0.5 + side * level / 200).alias(f"{name}_{level}")
         for level in levels
         for name, side in (("low", -1), ("high", 1))
     )
@@ -86,14 +85,11 @@ def _modeled_errors(forecast: Forecast) -> DataFrame:
         return 1 / F.greatest(F.sum(F.when(lags, F.col("claim_count"))), F.lit(1.0))
 
     lag = F.col("lag_month")
+    ratio_variance = inverse_count(lag == 0) + inverse_count(lag.between(1, F.col("horizon")))
     pattern = (
         forecast.lag_distribution.join(forecast.runs, RUN_KEY)
         .groupBy(*RUN_KEY)
-        .agg(
-            (inverse_count(lag == 0) + inverse_count(lag.between(1, F.col("horizon")))).alias(
-                "ratio_variance"
-            )
-        )
+        .agg(ratio_variance.alias("ratio_variance"))
     )
     expected, past = F.col("total_claims"), F.col("runoff_claims")
     distance = months_apart("fc_month", "report_month") - F.col("center")

@@ -214,3 +214,6 @@ def test_settings_are_read_from_toml_and_checked():
     assert config == expected
     with pytest.raises(ValueError, match="pattern_zero_trim"):
         ForecastConfig.from_toml('pattern_zero_trim = "trailing"')
+    for wrong in ('pattern_segment_source = "x"', "default_horizon = -1", "rounding_offset = 1"):
+        with pytest.raises(ValueError):
+            ForecastConfig.from_toml(wrong)

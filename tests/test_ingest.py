@@ -61,6 +61,9 @@ def test_redelivery_replaces_its_own_snapshot_and_quarantine(spark, tmp_path):
     deliver_json(inbox / "2021-03-31-corrected", [premium()])
     assert store.load_inbox(str(inbox)) == ["2021-03-31-corrected"]
     assert store.load_inbox(str(inbox)) == []
+    store.load(f"{inbox}/2021-02-28")
+    with pytest.raises(ValueError, match="no snapshot date"):
+        store.load(f"{inbox}/2021-02-28/ledger.json")
     assert values(store.control_totals(), "date_knowledge", "verdict", "earned_exposure") == [
         (FEBRUARY, "accepted", 2 * largest),
         (SNAPSHOT, "accepted", 1),
@@ -113,6 +116,17 @@ def test_reviews_merge_alike_in_any_order_and_survive_a_failed_merge(spark, awkw
     assert_same_rows(register.quarantine(), reviews.where("claim_number IS NULL"))
 
 
+def test_reviews_are_merged_from_a_csv_file(spark, tmp_path):
+    (tmp_path / "reviews.csv").write_text(
+        "claim_number,cat_ind,recoded_loss_date,coded_at\n"
+        "7,true,,2021-03-01T12:00:00Z\n"
+        "7,false,2021-02-01,2021-03-01T13:00:00+02:00\n"
+    )
+    main(f"load cat_coding --source {tmp_path}/reviews.csv --store {tmp_path}/store".split())
+    current = CodingRegister(spark, f"{tmp_path}/store").current()
+    assert values(current, "claim_number", "cat_ind", "recoded_loss_date") == [(7, True, None)]
+
+
 def test_history_is_the_same_when_merged_snapshot_by_snapshot(spark, awkward_dir, tmp_path):
     claims = Warehouse(spark, awkward_dir)["claims"]
     ClaimHistory(spark, str(tmp_path)).merge(claims, snapshots_per_step=1)
@@ -149,8 +163,8 @@ def test_no_plan_line_stops_the_load(spark, tmp_path):
         "sometime,2021-07-01,3,surplus\n"
         "2021-04-01, Total ,13\n"
     )
+    main(f"load finance_plan --source {sheet} --store {tmp_path}/store".split())
     store = PlanStore(spark, f"{tmp_path}/store")
-    store.load(str(sheet))
     assert values(store.lines(), "report_month", "plan_month", "pif", "status") == [
         (month(0), month(0), 10, "ok"),
         (month(1), month(0), None, "missing_pif"),

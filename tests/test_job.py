@@ -80,7 +80,7 @@ def test_command_line_forecasts_from_plan_and_pattern_files(tmp_path):
     (tmp_path / "plan.csv").write_text("pif,note,report_month\r\n128,x,4/1/2021\r\n9,,Total\r\n")
     (tmp_path / "pattern.csv").write_text(
         "lag_month,percent_reported_by_lag_month,cumulative_percent_reported_by_lag_month\n"
-        "0,0.8,0.8\n1,0.2,1.0\n"
+        "0,0.8,0.8\n1,0.2,1.0\n2,,1.0\n"
     )
     main(
         f"forecast --warehouse {tmp_path} --output {tmp_path}/out --date 2021-04-07 "
@@ -93,6 +93,8 @@ def test_command_line_forecasts_from_plan_and_pattern_files(tmp_path):
     assert set(stored) == {"pattern", "ultimates", "runoff", "forecast"}
     assert stored["runoff"] == ["report_month,claim_count_projection", "2021-04-01,2.0"]
     assert stored["forecast"][1:] == ["2021-04-01,,16.0,,2.0,,18.0,"]
+    (report,) = tmp_path.glob("out/rejected_pattern_lines/*.csv")
+    assert report.read_text().splitlines()[1:] == [f"2,,1.0,incomplete,{tmp_path}/pattern.csv"]
 
 
 @pytest.mark.parametrize(

@@ -85,6 +85,21 @@ def test_partitioned_table_is_streamed_snapshot_by_snapshot(spark, awkward_dir,
     assert_matches_sql(result, statements()["stream_earned_exposure"], awkward_dir)
 
 
+def test_running_stream_follows_a_catalog_table(spark, awkward_dir, tmp_path):
+    movements = Warehouse(spark, awkward_dir)["policy_movements"]
+    spark.sql("CREATE DATABASE live")
+    movements.where("state <=> 'TX'").write.saveAsTable("live.policy_movements")
+    table = PoliciesInForce(Warehouse(spark, "live", "table"), str(tmp_path))
+    query = table.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        movements.where("NOT state <=> 'TX'").write.insertInto("live.policy_movements")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), statements()["stream_policies_in_force"], awkward_dir)
+
+
 def test_command_line_streams_csv_files_in_any_column_order(spark, awkward_dir, tmp_path):
     movements = Warehouse(spark, awkward_dir)["policy_movements"]
     writer = movements.select(*sorted(movements.columns)).write.options(**write_options("csv"))
