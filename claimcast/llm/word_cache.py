@@ -73,7 +73,8 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     stop = (data == ord(".")) | (data == ord(","))
 
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = space[:-1] & ~maybe_space[1:]
-    cut[1:-1] |= letter[:-1] & stop[1:]
     cut[bounds] = True
+    # A run of spaces that ends a text stays whole, whatever the next text begins with.
+    cut[:-2] |= space[:-1] & ~maybe_space[1:] & ~cut[1:-1]
+    cut[1:-1] |= letter[:-1] & stop[1:]
     return np.flatnonzero(cut)
