@@ -7,50 +7,53 @@ from itertools import chain
 
 import numpy as np
 
-_STEPS = 600
-_RATE = 0.15
-_START_BIAS = -6.0
+_STEPS = 400
+_RATE = 0.1
+
+# What is assumed before any data, each as a mean and a deviation.
+_BIAS = (-10.0, 3.0)
+_HINT_SCALE = (1.0, 3.0)
+_CORRECTION = (0.0, 2.0)
 
 
 def fit_noisy_or(
-    instances: Sequence[tuple[int, Sequence[int], int]],
-    labels: Sequence[int],
-    costs: np.ndarray,
+    instances: Sequence[tuple[int, Sequence[int], int]], labels: Sequence[int], hints: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Fit a bias and sparse, non-negative weights by penalised maximum likelihood, with Adam.
+    """Fit a bias and the features' weights by penalised maximum likelihood, with Adam.
 
     An instance is positive with the logistic of the bias plus its features' weights. A bag is
     positive unless none of its instances is. Weights cannot be negative, so no amount of harmless
     wording hides an offence.
 
+    One positive instance explains a whole bag, so the likelihood says little about a feature that
+    always comes with others. A weight is therefore a common multiple of the feature's hint, plus
+    a correction of its own. Both are learnt.
+
     Args:
-        instances: The number of a bag, an instance's features, and how many such it holds.
+        instances: The number of a bag, an instance's features, and how many such the bag holds.
         labels: 0 or 1 for each bag.
-        costs: The penalty on each feature's weight. It grows only as the logarithm of the weight,
-            so a few strong features are cheaper than many weak ones.
+        hints: For each feature, a first guess of its weight.
     """
-    weights = np.ones(len(costs))
     if not instances:
-        return _START_BIAS, 0 * weights
+        return _BIAS[0], hints
     bag, features, times = zip(*instances)
     bag, times, positive = np.array(bag), np.array(times), np.array(labels) == 1
     feature = np.fromiter(chain.from_iterable(features), np.int64)
     holder = np.repeat(np.arange(len(bag)), list(map(len, features)))
 
-    values = np.append(weights, _START_BIAS)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    assumed, leeway = np.array([_BIAS, _HINT_SCALE, *[_CORRECTION] * len(hints)]).T
+    values, mean, square = assumed.copy(), np.zeros_like(assumed), np.zeros_like(assumed)
     for step in range(1, _STEPS + 1):
-        weights, bias = values[:-1], values[-1]
+        bias, weights = values[0], np.maximum(values[1] * hints + values[2:], 0)
         logits = bias + np.bincount(holder, weights[feature], len(bag))
         hazards = np.logaddexp(0, logits)
         total = np.clip(np.bincount(bag, times * hazards, len(labels)), 1e-12, 50)
-        slope = np.where(positive, -1 / np.expm1(total), 1)[bag] * times * np.exp(logits - hazards)
-        gradient = np.append(
-            np.bincount(feature, slope[holder], len(costs)) + costs / (1 + weights),
-            slope.sum() + 0.1 * (bias - _START_BIAS),
-        )
+        by_logit = np.where(positive, -1 / np.expm1(total), 1)[bag] * times * np.exp(logits - hazards)
+        by_weight = np.bincount(feature, by_logit[holder], len(hints)) * (weights > 0)
+        gradient = np.r_[by_logit.sum(), by_weight @ hints, by_weight] + (values - assumed) / leeway**2
+
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        values -= _RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        np.maximum(values[:-1], 0, out=values[:-1])
-    return float(values[-1]), values[:-1]
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        values -= _RATE * (1 - step / _STEPS) * direction
+    return float(bias), weights

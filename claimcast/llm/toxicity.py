@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,9 +22,14 @@ from claimcast.sources.workspace import materialize
 # A sentence runs to the end of its line, or to a full stop, question or exclamation mark.
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
 _WORD = re.compile(r"\w+")
-_SHORTEST_STEM, _LONGEST_STEM = 4, 10
+_STEM_SIZES = range(4, 11)
 _CACHED_WORDS = 200_000
 
+# A feature must be this many times as frequent in toxic documents as in others, and so clearly
+# that the log-likelihood gains this much: chance does that to one feature in about 100,000.
+_LEAST_RATIO = 8.0
+_LEAST_EVIDENCE = 9.0
+
 _SENTENCES = pa.struct({"start": pa.int64(), "length": pa.int64(), "score": pa.float64()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "offending": pa.list_(_SENTENCES)})
 _KINDS = pa.list_(pa.struct({"features": pa.list_(pa.string()), "times": pa.int64()}))
@@ -31,9 +37,10 @@ _KINDS = pa.list_(pa.struct({"features": pa.list_(pa.string()), "times": pa.int6
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is ``bias`` plus the ``weights`` of the features of each of its words.
+    """A sentence's logit is ``bias`` plus the weight of each of its words.
 
-    A feature is a whole word in lower case, or a stem with a ``*`` after it.
+    ``weights`` holds whole words in lower case, and stems with a ``*`` after them. A word has its
+    own weight, or else that of its longest stem, or else none.
     """
 
     bias: float
@@ -41,27 +48,22 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 10_000,
-    max_features: int = 1000,
-    penalty: float = 2.0,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_features: int = 5000
 ) -> ToxicityModel:
     """Learn to score sentences, given only whether each document has a toxic one.
 
-    Spark picks the words and stems that lean most clearly toward toxic documents, and reduces each
-    document to its distinct sentences in those terms. :func:`fit_noisy_or` does the rest.
+    Spark finds the words and stems that clearly lean toward toxic documents, and reduces each
+    document to its distinct sentences in those terms. :func:`fit_noisy_or` then weighs them.
 
     Labels that are null, or name no document, are ignored. If an id has several labels it is toxic
-    when any says so, and if it has several texts one of them is used. Without toxic examples the
-    model has no weights.
+    when any says so, and if it has several texts the last in byte order is used. Without examples
+    of both kinds the model has no weights.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         labels: Rows with ``doc_id`` and ``toxic``, 0 or 1.
         max_documents: The most labelled documents to learn from. They are chosen by hash.
-        max_features: The most words and stems that the fit may choose from.
-        penalty: The cost of giving a feature weight. A higher one keeps fewer.
+        max_features: The most words and stems of the model. The best attested are taken.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -73,7 +75,8 @@ def train_toxicity_model(
         .agg(F.max("text").alias("text"))
         .repartition(shuffle_partitions(docs), "doc_id")
     )
-    features = _leaning_toxic(sample, max_features)
+    hints = _log_ratios(sample, max_features)
+    features = list(hints)
 
     @F.arrow_udf(from_arrow_type(_KINDS))
     def kinds_of_sentence(texts):
@@ -88,9 +91,8 @@ def train_toxicity_model(
         for bag, (_, _, kinds) in enumerate(bags)
         for found, times in kinds
     ]
-    costs = np.full(len(features), penalty)
-    bias, weights = fit_noisy_or(instances, [bag.toxic for bag in bags], costs)
-    return ToxicityModel(bias, {f: w for f, w in zip(features, weights.tolist()) if w > 0})
+    bias, weights = fit_noisy_or(instances, [bag.toxic for bag in bags], np.array([*hints.values()]))
+    return ToxicityModel(bias, dict(zip(features, weights.tolist())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence: float = 0.5) -> DataFrame:
@@ -129,58 +131,61 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(text_of())
 
 
-def _features(word: str) -> list[str]:
-    longest = min(len(word), _LONGEST_STEM)
-    return [word, *(word[:size] + "*" for size in range(_SHORTEST_STEM, longest + 1))]
-
-
 class _Lexicon(dict):
-    """The chosen features of each word, remembered for a bounded number of words."""
+    """The feature of each word, if it has one, remembered for a bounded number of words."""
 
-    def __init__(self, chosen: Iterable[str]) -> None:
-        self._chosen = frozenset(chosen)
-        self._beginnings = {feature[:_SHORTEST_STEM] for feature in self._chosen}
+    def __init__(self, features: Iterable[str]) -> None:
+        self._features = frozenset(features)
+        self._beginnings = {feature[: _STEM_SIZES[0]] for feature in self._features}
 
-    def __missing__(self, word: str) -> frozenset[str] | None:
+    def __missing__(self, word: str) -> str | None:
         found = None
-        if word[:_SHORTEST_STEM] in self._beginnings:
-            found = self._chosen.intersection(_features(word)) or None
+        if word[: _STEM_SIZES[0]] in self._beginnings:
+            forms = (word, *(word[:size] + "*" for size in reversed(_STEM_SIZES)))
+            found = next(filter(self._features.__contains__, forms), None)
         if len(self) < _CACHED_WORDS:
             self[word] = found
         return found
 
     def read(self, text: str) -> Iterator[tuple[tuple[int, int], tuple[str, ...]]]:
-        """The span of each sentence, and the chosen features of all its words."""
+        """The span of each sentence, and the features of its words."""
         for sentence in _SENTENCE.finditer(text):
             found = filter(None, map(self.__getitem__, _WORD.findall(sentence[0].lower())))
-            yield sentence.span(), tuple(sorted([each for own in found for each in own]))
+            yield sentence.span(), tuple(sorted(found))
 
 
-def _leaning_toxic(sample: DataFrame, most: int) -> list[str]:
-    """The features with the strongest evidence, by the G-test, of favouring toxic documents."""
+def _log_ratios(sample: DataFrame, most: int) -> dict[str, float]:
+    """The features that favour toxic documents, and the logarithm of how much."""
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts):
-        found = [list(set(_WORD.findall(text.as_py().lower()))) for text in texts]
-        return pa.array(found, pa.list_(pa.string()))
+        found = (set(_WORD.findall(text.as_py().lower())) for text in texts)
+        return pc.split_pattern(pa.array(map(" ".join, found), pa.string()), " ")
 
-    word = F.col("word")
+    words = materialize(
+        sample.select("toxic", F.explode(distinct_words("text")).alias("word"))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    )
+    totals = words.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not all(totals):
+        return {}
+
+    word, toxic, clean = map(F.col, ("word", "toxic", "clean"))
     stems = [
         F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), F.lit("*")))
-        for size in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+        for size in _STEM_SIZES
     ]
     counts = (
-        sample.select("doc_id", "toxic", F.explode(distinct_words("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-        .select(F.explode(F.array_compact(F.array(word, *stems))).alias("feature"), "toxic", "all")
+        words.withColumn("feature", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     )
-    rate = sample.agg((F.sum("toxic") + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
-    evidence = toxic * F.log(toxic / (rate * F.col("all"))) + clean * F.log(
-        F.greatest(clean, F.lit(1)) / ((1 - rate) * F.col("all"))
+    share = totals[0] / sum(totals)
+    ratio = (toxic / share + 1) / (clean / (1 - share) + 1)
+    evidence = sum(
+        seen * F.log(F.greatest(seen, F.lit(1)) / (expected * (toxic + clean)))
+        for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    leaning = counts.where((toxic >= 2) & (toxic > rate * F.col("all")))
-    return [row.feature for row in leaning.orderBy(evidence.desc(), "feature").take(most)]
+    clear = counts.where((ratio >= _LEAST_RATIO) & (evidence >= _LEAST_EVIDENCE))
+    return dict(clear.orderBy(evidence.desc(), "feature").select("feature", F.log(ratio)).take(most))
