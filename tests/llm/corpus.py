@@ -5,9 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast.crosscheck import statements
+from tests.compare import assert_same_table
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ODD_TEXTS = [
@@ -57,3 +61,10 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 def runs_python(result: DataFrame) -> bool:
     plan = result._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|Arrow", plan))
+
+
+def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+    with duckdb.connect() as database:
+        for table in ("documents", "pages"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        assert_same_table(result.toArrow(), database.sql(statements()[name]).to_arrow_table())
