@@ -20,9 +20,6 @@ from claimcast.operators.joins import lookup_join
 from claimcast.operators.runs import scenario_grid
 from claimcast.sources.workspace import materialize
 
-# The cost trend is followed this many years either way. Older loss dates are mostly placeholders.
-_TREND_YEARS = 5
-
 # A claim's vicinity is its block of map cells and the eight around it, over a few days.
 _BLOCK_SIDE = 2
 _DAYS_AROUND = 2
@@ -54,15 +51,15 @@ def late_report_scores(coded: DataFrame, split: date) -> DataFrame:
         covariates=["month_left", "log_days_left"],
         effect_size=0.5,
     )
-    return claims.where(F.col("loss_date") >= split).select(
-        *CLAIM_ID, "loss_date", "is_late", model.predict().alias("late_probability")
-    )
+    scored = model.predict(claims.where(F.col("loss_date") >= split), "late_probability")
+    return scored.select(*CLAIM_ID, "loss_date", "is_late", "late_probability")
 
 
-def severity_scores(coded: DataFrame, split: date) -> DataFrame:
+def severity_scores(coded: DataFrame, split: date, trend_years: float = 5) -> DataFrame:
     """The expected cost of a whole non-catastrophe claim, learned from closed claims that paid.
 
-    A gamma model of peril, state, product and a yearly trend.
+    A gamma model of peril, state, product and a yearly trend. The trend is followed for
+    ``trend_years`` either side of ``split``, because older loss dates are mostly placeholders.
     """
     settled = (F.col("claim_status") == "closed") & (F.col("total_incurred") > 0)
     years = months_apart(F.lit(split), "loss_date") / 12
@@ -72,8 +69,8 @@ def severity_scores(coded: DataFrame, split: date) -> DataFrame:
         .withColumns(
             {
                 "actual_severity": F.when(settled, ratio("total_incurred", "claim_count")),
-                "years": clamp(years, -_TREND_YEARS, _TREND_YEARS),
-                "long_ago": years < -_TREND_YEARS,
+                "years": clamp(years, -trend_years, trend_years),
+                "long_ago": years < -trend_years,
             }
         )
     )
@@ -84,9 +81,8 @@ def severity_scores(coded: DataFrame, split: date) -> DataFrame:
         factors=["peril", "state", "product", "long_ago"],
         covariates=["years"],
     )
-    return claims.where(F.col("loss_date") >= split).select(
-        *CLAIM_ID, "loss_date", "actual_severity", model.predict().alias("expected_severity")
-    )
+    scored = model.predict(claims.where(F.col("loss_date") >= split), "expected_severity")
+    return scored.select(*CLAIM_ID, "loss_date", "actual_severity", "expected_severity")
 
 
 def with_vicinity(coded: DataFrame, claims: DataFrame) -> DataFrame:
@@ -162,6 +158,5 @@ def catastrophe_scores(
         effect_size=1.0,
     ).save(claims.sparkSession, model_folder)
     model = Scorecard.load(claims.sparkSession, model_folder)
-    return each_copy(rows.where(~teaches)).select(
-        *CLAIM_ID, "cat_ind", model.predict().alias("cat_probability")
-    )
+    scored = model.predict(rows.where(~teaches), "cat_probability")
+    return each_copy(scored).select(*CLAIM_ID, "cat_ind", "cat_probability")

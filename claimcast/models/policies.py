@@ -14,8 +14,8 @@ from claimcast.operators.exposure import earned_exposure_by
 from claimcast.operators.joins import lookup_join
 from claimcast.sources.workspace import materialize
 
-# Building years are counted in steps from a typical one, within a plausible range.
-_TYPICAL_YEAR, _YEARS_PER_STEP, _PLAUSIBLE_YEARS = 1985, 25, (1880, 2040)
+# Building years are counted in steps from a typical one.
+_TYPICAL_YEAR, _YEARS_PER_STEP = 1985, 25
 
 _MAX_PASSES = 60
 _TOLERANCE = 1e-7
@@ -43,12 +43,15 @@ def policy_experience(
     )
 
 
-def policy_frequency_scores(experience: DataFrame, split: date) -> DataFrame:
+def policy_frequency_scores(
+    experience: DataFrame, split: date, plausible_years: tuple[int, int] = (1880, 2040)
+) -> DataFrame:
     """Expected claims of the policies effective from ``split`` on, learned from earlier ones.
 
-    A Poisson model of state, product and the age of the building.
+    A Poisson model of state, product and the age of the building. A building year outside
+    ``plausible_years`` counts as the nearer end of them.
     """
-    built = (clamp(F.col("year_built"), *_PLAUSIBLE_YEARS) - _TYPICAL_YEAR) / _YEARS_PER_STEP
+    built = (clamp(F.col("year_built"), *plausible_years) - _TYPICAL_YEAR) / _YEARS_PER_STEP
     rated = experience.withColumns({"built": or_zero(built), "undated": built.isNull()})
     model = fit_scorecard(
         rated.where(F.col("date_effective") < split),
@@ -59,11 +62,11 @@ def policy_frequency_scores(experience: DataFrame, split: date) -> DataFrame:
         exposure=F.col("earned_exposure"),
         effect_size=0.2,
     )
-    return rated.where(F.col("date_effective") >= split).select(
+    return model.predict(rated.where(F.col("date_effective") >= split), "rate").select(
         "policy_id",
         "earned_exposure",
         "claim_count",
-        (as_double("earned_exposure") * model.predict()).alias("expected_claims"),
+        (as_double("earned_exposure") * F.col("rate")).alias("expected_claims"),
     )
 
 

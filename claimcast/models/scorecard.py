@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import product
 from typing import Literal
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.functions.numbers import clamp, or_zero
+from claimcast.models.optimize import Expansion, minimize
+from claimcast.operators.joins import lookup_join
 from claimcast.sources.folders import Journal
 from claimcast.sources.workspace import materialize
 
 Family = Literal["poisson", "gamma", "binomial"]
-# A loss with its gradient and its matrix of second derivatives.
-_Expansion = tuple[float, np.ndarray, np.ndarray]
 
-# The commonest levels get an effect of their own. The rest are scored like unseen ones.
-_MAX_LEVELS = 500
-# Each task of a pass returns one square matrix of the effects, so the tasks are kept few.
-_MAX_TASKS = 64
 # Scores are held within this range, so that predictions stay positive and finite.
 _MAX_SCORE = 50.0
-_MAX_PASSES = 100
-_LONGEST_STEP = 3.0
-_FINAL_STEP = 0.01
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -45,15 +40,21 @@ class Scorecard:
     effects: dict[str, dict[str, float]] = field(default_factory=dict)
     slopes: dict[str, float] = field(default_factory=dict)
 
-    def predict(self) -> Column:
-        """The prediction, as a plain expression over the factor and covariate columns."""
-        score = F.lit(self.intercept)
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction as the column ``name``. Each factor's effects are a lookup."""
+        linear = (slope * F.col(covariate) for covariate, slope in self.slopes.items())
+        scored = rows.withColumn(name, sum(linear, F.lit(self.intercept)))
         for factor, effects in self.effects.items():
-            score += or_zero(_by_level(factor, effects, "double"))
-        for covariate, slope in self.slopes.items():
-            score += slope * F.col(covariate)
-        odds = F.exp(clamp(score, -_MAX_SCORE, _MAX_SCORE))
-        return odds / (1 + odds) if self.family == "binomial" else odds
+            table = pa.table({"factor_level": list(effects), "effect": list(effects.values())})
+            found = lookup_join(
+                scored.withColumn("factor_level", _level(factor)),
+                rows.sparkSession.createDataFrame(table),
+                ["factor_level"],
+                lookup_rows=len(effects),
+            ).withColumn(name, F.col(name) + or_zero("effect"))
+            scored = found.drop(*table.schema.names)
+        odds = F.exp(clamp(F.col(name), -_MAX_SCORE, _MAX_SCORE))
+        return scored.withColumn(name, odds / (1 + odds) if self.family == "binomial" else odds)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as JSON. Earlier models in the folder are kept beside it."""
@@ -76,21 +77,26 @@ def fit_scorecard(
 ) -> Scorecard:
     """Fit the expected ``outcome`` per unit of ``exposure``, or per row.
 
+    Every level of every factor gets an effect. Effects and slopes are shrunk towards none, as if
+    drawn with a deviation of ``effect_size``. Covariates must not be null.
+
     Rows that agree in all factors and covariates are pooled first, which leaves the fit as it
-    is and lets its passes run over cells rather than rows. Covariates must not be null. Effects
-    and slopes are shrunk towards none, as if drawn with a deviation of ``effect_size``.
+    is and lets its passes run over cells rather than rows. A pass adds up, by coefficient, what
+    each cell says about the few that it touches. Only those sums leave the cluster.
 
-    MLlib's generalized linear regression is not used because it takes full Newton steps, and
-    those diverge when heavy cells have extreme outcomes, as they do in a large book.
+    MLlib's generalized linear regression is not used because it stops at 4096 coefficients and
+    takes full Newton steps, which diverge when heavy cells have extreme outcomes.
     """
     cells = materialize(
-        rows.groupBy(*factors, *covariates).agg(
+        rows.groupBy(*(_level(factor).alias(factor) for factor in factors), *covariates).agg(
             F.sum(outcome.cast("double")).alias("total"),
             F.sum(F.lit(1.0) if exposure is None else exposure.cast("double")).alias("weight"),
         )
     )
-    total, weight = cells.agg(F.sum("total"), F.sum("weight")).first()
-    if weight is None:
+    terms = [F.lit(1.0), *map(F.col, covariates)]
+    moments = [F.sum(F.col("weight") * left * right) for left, right in product(terms, terms)]
+    total, *moments = cells.agg(F.sum("total"), *moments).first()
+    if (weight := moments[0]) is None:
         return Scorecard(family, 0.0)
     # Half an event keeps the overall score finite where the outcome never varies.
     others = (weight - total or 0.5) if family == "binomial" else weight
@@ -98,90 +104,96 @@ def fit_scorecard(
     if total == 0 or (family == "binomial" and total == weight):
         return Scorecard(family, overall)
 
-    levels = _commonest_levels(cells, factors)
-    first_effect = 1 + len(covariates)
-    slots: dict[str, dict[str, int]] = {factor: {} for factor in factors}
-    for slot, (factor, level) in enumerate(levels, first_effect):
-        slots[factor][level] = slot
-    start = np.r_[overall, np.zeros(len(covariates) + len(levels))]
-    stiffness = np.r_[1e-9, np.full(len(start) - 1, effect_size**-2)]
+    # The search runs on uncorrelated mixtures of the intercept and the slopes, and so is short.
+    stiffness, lines = effect_size**-2, len(terms)
+    spread = (np.reshape(moments, (lines, lines)) + stiffness * np.eye(lines)) / weight
+    mixing = np.linalg.inv(np.linalg.cholesky(spread)).T
+    design = _Design(_levels(cells, factors), covariates, mixing)
+
+    def penalized(point: np.ndarray) -> Expansion:
+        loss, gradient, curvature = _expand(cells, family, design, point)
+        slopes = mixing[1:] @ point[:lines]
+        effects = np.concatenate([[], *(own - own.mean() for own in design.effects(point))])
+        return (
+            loss + stiffness * (slopes @ slopes + effects @ effects) / 2,
+            gradient + stiffness * np.r_[slopes @ mixing[1:], effects],
+            curvature + stiffness * np.r_[(mixing**2).sum(axis=0), np.ones_like(effects)],
+        )
 
-    encoded = cells.coalesce(_MAX_TASKS).withColumns(
-        {name: F.coalesce(_by_level(name, slots[name], "int"), F.lit(-1)) for name in factors}
-    )
+    start = np.r_[overall / mixing[0, 0], np.zeros(design.bounds[-1] - 1)]
+    return design.scorecard(family, minimize(penalized, start, _TOLERANCE))
 
-    def penalized(coefficients: np.ndarray) -> _Expansion:
-        loss, gradient, curvature = _expand(encoded, family, factors, covariates, coefficients)
-        pull = stiffness * coefficients
-        return loss + pull @ coefficients / 2, gradient + pull, curvature + np.diag(stiffness)
-
-    fitted = _minimize(penalized, start).tolist()
-    return Scorecard(
-        family,
-        fitted[0],
-        {name: {level: fitted[slot] for level, slot in slots[name].items()} for name in factors},
-        dict(zip(covariates, fitted[1:first_effect])),
-    )
 
+@dataclass(frozen=True)
+class _Design:
+    """The layout of the coefficients: mixtures of intercept and slopes, then each factor's levels.
 
-def _level(factor: str) -> Column:
-    return F.coalesce(F.col(factor).cast("string"), F.lit("<null>"))
+    What all levels of a factor have in common belongs to the intercept, and is not shrunk.
+    """
 
+    levels: dict[str, pa.Array]
+    covariates: Sequence[str]
+    mixing: np.ndarray
 
-def _by_level(factor: str, table: dict[str, float], value_type: str) -> Column:
-    literal = F.from_json(F.lit(json.dumps(table)), f"map<string,{value_type}>")
-    return F.try_element_at(literal, _level(factor))
+    @property
+    def bounds(self) -> np.ndarray:
+        return np.cumsum([len(self.mixing), *map(len, self.levels.values())])
 
+    def effects(self, point: np.ndarray) -> list[np.ndarray]:
+        return np.split(point, self.bounds)[1:-1]
 
-def _commonest_levels(cells: DataFrame, factors: Sequence[str]) -> list[tuple[str, str]]:
-    named = cells.select("weight", *(_level(factor).alias(factor) for factor in factors))
-    weights = named.unpivot("weight", None, "factor", "level").groupBy("factor", "level")
-    ranked = weights.agg(F.sum("weight").alias("total")).orderBy(F.desc("total"), "factor", "level")
-    return sorted((row.factor, row.level) for row in ranked.take(_MAX_LEVELS))
+    def scorecard(self, family: Family, point: np.ndarray) -> Scorecard:
+        intercept, *slopes = (self.mixing @ point[: len(self.mixing)]).tolist()
+        effects = {}
+        for (factor, levels), own in zip(self.levels.items(), self.effects(point)):
+            effects[factor] = dict(zip(levels.to_pylist(), (own - own.mean()).tolist()))
+            intercept += float(own.mean())
+        return Scorecard(family, intercept, effects, dict(zip(self.covariates, slopes)))
 
 
-def _minimize(expand: Callable[[np.ndarray], _Expansion], point: np.ndarray) -> np.ndarray:
-    """Newton's method on a convex loss, halving any step that does not lower it."""
-    lowest, step = np.inf, np.zeros_like(point)
-    for _ in range(_MAX_PASSES):
-        loss, gradient, curvature = expand(point + step)
-        if loss < lowest:
-            lowest, point = loss, point + step
-            step = -np.linalg.solve(curvature, gradient)
-            step /= max(1, np.abs(step).max() / _LONGEST_STEP)
-        else:
-            step /= 2
-        if np.abs(step).max() < _FINAL_STEP:
-            return point + step
-    raise ArithmeticError(f"the model did not settle in {_MAX_PASSES} passes")
+def _level(factor: str) -> Column:
+    return F.coalesce(F.col(factor).cast("string"), F.lit("<null>"))
 
 
-def _expand(
-    cells: DataFrame,
-    family: Family,
-    factors: Sequence[str],
-    covariates: Sequence[str],
-    coefficients: np.ndarray,
-) -> _Expansion:
-    """One pass over the cells, whose factors hold the position of their effect, or -1."""
-    size = len(coefficients)
+def _levels(cells: DataFrame, factors: Sequence[str]) -> dict[str, pa.Array]:
+    found = cells.select(F.posexplode(F.array(*factors))).distinct().toArrow().sort_by("col")
+    return {
+        factor: found.filter(pc.field("pos") == place)["col"].combine_chunks()
+        for place, factor in enumerate(factors)
+    }
+
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(1 + size + size * size)
+def _expand(cells: DataFrame, family: Family, design: _Design, point: np.ndarray) -> Expansion:
+    """One pass over the cells. The loss is summed as the gradient of one more coefficient."""
+    size, lines = len(point) + 1, len(design.mixing)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradient, curvature = np.zeros(size), np.zeros(size)
         for batch in batches:
-            padded = np.zeros((len(batch), size + 1))
-            np.put_along_axis(padded, batch[list(factors)].to_numpy(int), 1, axis=1)
-            design = padded[:, :size]
-            design[:, 0], design[:, 1 : 1 + len(covariates)] = 1, batch[list(covariates)]
-            loss, slope, bend = _cell_losses(
-                family, design @ coefficients, batch["total"].to_numpy(), batch["weight"].to_numpy()
+            total, weight, *values = (
+                batch[name].to_numpy() for name in ("total", "weight", *design.covariates)
             )
-            sums += np.r_[loss.sum(), slope @ design, ((design.T * bend) @ design).ravel()]
-        yield pd.DataFrame({"sums": [sums.tobytes()]})
-
-    parts = cells.mapInPandas(add_up, "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums) for part in parts)
-    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+            mixed = np.column_stack([np.ones(len(batch)), *values]) @ design.mixing
+            slots = [
+                first + pc.index_in(batch[factor], levels).to_numpy()
+                for first, (factor, levels) in zip(design.bounds, design.levels.items())
+            ]
+            score = mixed @ point[:lines] + sum(point[slot] for slot in slots)
+            loss, slope, bend = _cell_losses(family, score, total, weight)
+            gradient[-1] += loss.sum()
+            gradient[:lines] += slope @ mixed
+            curvature[:lines] += bend @ mixed**2
+            for slot in slots:
+                np.add.at(gradient, slot, slope)
+                np.add.at(curvature, slot, bend)
+        touched = np.flatnonzero((gradient != 0) | (curvature != 0))
+        yield pa.record_batch([touched, gradient[touched], curvature[touched]], ["slot", "g", "c"])
+
+    parts = cells.mapInArrow(add_up, "slot long, g double, c double")
+    slots, *found = parts.groupBy("slot").sum("g", "c").toArrow().columns
+    sums = np.zeros((2, size))
+    sums[:, slots.to_numpy()] = [column.to_numpy() for column in found]
+    return sums[0, -1], sums[0, :-1], sums[1, :-1]
 
 
 def _cell_losses(
