@@ -13,8 +13,8 @@ from claimcast.functions.months import month_start, months_apart
 from claimcast.operators.runs import scenario_grid
 from claimcast.sources.schemas import RUN_KEY
 
-_MAX_SWEEPS = 50_000
-_BALANCE_TOLERANCE = 1e-7
+# A margin is reproduced if it is met within this share, or within this many claims.
+_MARGIN_SHARE, _MARGIN_CLAIMS = 0.0005, 0.005
 
 
 def frequency_trend_forecast(
@@ -41,21 +41,24 @@ def frequency_trend_forecast(
     )
 
 
-def frequency_relativities(markets: DataFrame) -> DataFrame:
+def frequency_relativities(markets: DataFrame, max_sweeps: int = 1_000_000) -> DataFrame:
     """A frequency per state and a factor per product that reproduce the claims of each.
 
     This is the method of marginal totals (Bailey, 1963), on one row per state and product. The
-    product factors are scaled to average 1 over the run's exposure.
+    product factors are scaled to average 1 over the run's exposure. A fit ends when every margin
+    is met within 0.05% or 0.005 claims, and fails the job if that takes over ``max_sweeps``.
     """
     cells = markets.dropna(subset=["state", "product"]).where(
         (F.col("earned_exposure") > 0) & (F.col("reported_claims") >= 0)
     )
     cells = cells.select(*RUN_KEY, "state", "product", "reported_claims", "earned_exposure")
     added = dict.fromkeys(["state_frequency", "product_factor", "fitted_claims"], F.lit(0.0))
-    return cells.groupBy(*RUN_KEY).applyInPandas(_balance, cells.withColumns(added).schema)
+    return cells.groupBy(*RUN_KEY).applyInPandas(
+        lambda run: _balance(run, max_sweeps), cells.withColumns(added).schema
+    )
 
 
-def _balance(cells: pd.DataFrame) -> pd.DataFrame:
+def _balance(cells: pd.DataFrame, max_sweeps: int) -> pd.DataFrame:
     state, product = (cells[name].factorize()[0] for name in ("state", "product"))
     claims, exposure = cells[["reported_claims", "earned_exposure"]].to_numpy(float).T
 
@@ -64,12 +67,16 @@ def _balance(cells: pd.DataFrame) -> pd.DataFrame:
         wanted, given = np.bincount(group, claims), np.bincount(group, base)
         return (wanted / np.where(given > 0, given, 1))[group]
 
-    factor = np.ones(len(cells))
-    for _ in range(_MAX_SWEEPS):
+    factor, margins = np.ones(len(cells)), np.bincount(state, claims)
+    for _ in range(max_sweeps):
         frequency = matching(state, exposure * factor)
-        earlier, factor = factor, matching(product, exposure * frequency)
-        if (np.abs(factor - earlier) <= _BALANCE_TOLERANCE * factor).all():
+        factor = matching(product, exposure * frequency)
+        # The products have just been met exactly, which leaves the states to check.
+        gaps = np.abs(np.bincount(state, exposure * frequency * factor) - margins)
+        if (gaps <= np.maximum(_MARGIN_SHARE * margins, _MARGIN_CLAIMS)).all():
             break
+    else:
+        raise ArithmeticError(f"the margins were not met in {max_sweeps} sweeps")
     scale = np.average(factor, weights=exposure) or 1.0
     return cells.assign(
         state_frequency=frequency * scale,

@@ -1,12 +1,13 @@
 """A smooth curve for the reporting pattern, and the pattern's sampling error.
 
-Each run is fitted in a task of its own, from a few totals per lag.
+A run's curve is fitted in a task of its own, from a few totals per lag.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.sources.schemas import RUN_KEY
+from claimcast.sources.workspace import materialize
 
 _LOG_SHAPES = np.log([0.1, 10.0])
 _LOG_SCALES = np.log([0.001, 100.0])
@@ -88,56 +90,64 @@ def _maximize(
 
 
 def pattern_bootstrap_error(
-    claims: DataFrame, runs: DataFrame, resamples: int = 500, seed: int = 0
+    claims: DataFrame, runs: DataFrame, resamples: int = 500, seed: int = 0, lots: int = 256
 ) -> DataFrame:
     """Standard error and 5th and 95th percentile of each cumulative share under resampling.
 
-    ``claims`` are each run's ``row_count`` and ``claim_count`` by ``lag_month`` and
-    ``weight_class``. Rows of one lag and weight are interchangeable, so drawing the run's rows
-    with replacement is a multinomial draw over these classes, whatever the number of rows.
+    ``claims`` are each run's ``row_count`` by ``lag_month`` and exact, positive ``weight``. Rows of
+    one lag and weight are interchangeable, so drawing the run's rows with replacement is a
+    multinomial draw over these classes, whatever the number of rows. Should weights be as many
+    as rows, the work is still spread: they are dealt into ``lots``, a first draw says how many
+    rows each lot supplies, and each lot draws its own in a task of its own.
     """
 
-    def resample(classes: pd.DataFrame) -> pd.DataFrame:
-        classes = classes.sort_values(["lag_month", "weight_class"], ignore_index=True)
-        rows, weight = classes["row_count"].to_numpy(), classes["claim_count"].to_numpy()
-        ends = np.flatnonzero(~classes["lag_month"].duplicated(keep="last"))
-
-        def shares(weights: np.ndarray) -> np.ndarray:
-            running = weights.cumsum(axis=-1)[..., ends]
-            return running / running[..., -1:]
-
-        # Seeding by run makes a repeated task, or the same run in another job, draw the same.
+    def draw_lot(classes: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
+        classes = classes.sort_values(["lag_month", "weight"], ignore_index=True)
+        rows, weight = classes["row_count"].to_numpy(), classes["weight"].to_numpy()
+        lags, lag = np.unique(classes["lag_month"], return_inverse=True)
+        every_lot, place = sizes["lot_rows"].iat[0], sizes["place"].iat[0]
+        # Seeding by run makes its lots agree on the first draw, and a repeated task draw the same.
         run = zlib.crc32("{fc_month} {segment}".format(**classes.iloc[0]).encode())
-        draws = np.random.default_rng([seed, run]).multinomial(
-            rows.sum(), rows / rows.sum(), resamples
-        )
-        resampled = shares(draws * (weight / rows))
-        return classes.loc[ends, [*RUN_KEY, "lag_month"]].assign(
-            cumulative_share=shares(weight),
-            standard_error=resampled.std(axis=0, ddof=1),
-            share_low=np.percentile(resampled, 5, axis=0),
-            share_high=np.percentile(resampled, 95, axis=0),
+        first, second = (np.random.default_rng([seed, run, stream]) for stream in (0, place + 1))
+        supplied = first.multinomial(every_lot.sum(), every_lot / every_lot.sum(), resamples)
+        draws = (second.multinomial(count, rows / rows.sum()) for count in supplied[:, place])
+        totals = np.column_stack([np.bincount(lag, n * weight) for n in chain([rows], draws)])
+        return classes.loc[: len(lags) - 1, lot].assign(lag_month=lags, totals=list(totals))
+
+    def summarize(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values(["lag_month", "lot"], ignore_index=True)
+        ends = np.flatnonzero(~parts["lag_month"].duplicated(keep="last"))
+        running = np.stack(parts["totals"]).cumsum(axis=0)[ends]
+        shares = running / running[-1]
+        return parts.loc[ends, [*RUN_KEY, "lag_month"]].assign(
+            cumulative_share=shares[:, 0],
+            standard_error=shares[:, 1:].std(axis=1, ddof=1),
+            share_low=np.percentile(shares[:, 1:], 5, axis=1),
+            share_high=np.percentile(shares[:, 1:], 95, axis=1),
         )
 
-    return (
+    lot = [*RUN_KEY, "lot"]
+    classes = materialize(
         claims.join(runs, RUN_KEY)
         .where(F.col("lag_month") <= F.col("horizon"))
-        .groupBy(*RUN_KEY, "lag_month", "weight_class")
-        .agg(*(F.sum(name).alias(name) for name in ("row_count", "claim_count")))
+        .groupBy(*RUN_KEY, "lag_month", "weight")
+        .agg(F.sum("row_count").alias("row_count"))
+        .withColumn("lot", F.pmod(F.xxhash64("weight"), F.lit(lots)))
+    )
+    in_order = Window.partitionBy(*RUN_KEY).orderBy("lot")
+    whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = (
+        classes.groupBy(*lot)
+        .agg(F.sum("row_count").alias("rows"))
+        .select(*lot, F.collect_list("rows").over(whole_run), F.row_number().over(in_order) - 1)
+        .toDF(*lot, "lot_rows", "place")
+    )
+    key = "fc_month date, segment string, lag_month int"
+    errors = "cumulative_share double, standard_error double, share_low double, share_high double"
+    return (
+        classes.groupBy(*lot)
+        .cogroup(sizes.groupBy(*lot))
+        .applyInPandas(draw_lot, f"{key}, lot long, totals array<double>")
         .groupBy(*RUN_KEY)
-        .applyInPandas(
-            resample,
-            "fc_month date, segment string, lag_month int, cumulative_share double, "
-            "standard_error double, share_low double, share_high double",
-        )
+        .applyInPandas(summarize, f"{key}, {errors}")
     )
-
-
-def with_weight_class(coded: DataFrame) -> DataFrame:
-    """Keep the claims of positive weight and add ``weight_class``.
-
-    Weights within 1% of each other share a class and are drawn at their mean. That bounds the
-    number of classes, and changes nothing for the usual wholes, halves and quarters.
-    """
-    positive = coded.where(F.col("claim_count") > 0)
-    return positive.withColumn("weight_class", F.floor(F.log("claim_count") * 100))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.months import month_start, months_apart
+from claimcast.models.optimize import Expansion, minimize
 from claimcast.sources.schemas import RUN_KEY
 
 # Plausible sizes, on the log scale, of the level, the yearly trend, and the sine and cosine of the
@@ -26,9 +27,8 @@ _LEAST_NOISE = 0.02
 # Median of a squared standard normal value.
 _MEDIAN_SQUARE = 0.455
 
-_LONGEST_SHOCK = 6
 _SHOCK_DEVIATIONS = 3.0
-_MOST_DISCOUNTED = 1 / 3
+_TOLERANCE = 1e-6
 
 _MODEL_SCHEMA = """
     fc_month date, segment string, months_used bigint, months_discounted bigint,
@@ -37,7 +37,11 @@ _MODEL_SCHEMA = """
 
 
 def seasonal_forecast(
-    frequency: DataFrame, plan: DataFrame, known_shocks: Sequence[tuple[date, date]] = ()
+    frequency: DataFrame,
+    plan: DataFrame,
+    known_shocks: Sequence[tuple[date, date]] = (),
+    longest_shock: int = 6,
+    most_discounted: float = 1 / 3,
 ) -> DataFrame:
     """Predicted frequency and same-month claims of each run for each coming plan month.
 
@@ -45,8 +49,11 @@ def seasonal_forecast(
         frequency: Each run's ``reported_claims`` and ``pif`` by ``accounting_month``.
         plan: Planned ``pif`` by ``fc_month`` and ``report_month``; repeated months are averaged.
         known_shocks: First and last months of periods to discount whatever the data says.
+        longest_shock: The most months that one shock is taken to last.
+        most_discounted: The search for shocks ends before it discounts this share of the months.
 
-    ``shock_months`` lists the discounted months. Runs without any claims have no rows.
+    ``shock_months`` lists the discounted months. Runs without any claims have no rows. A fit that
+    does not converge fails the job.
     """
     month = F.col("accounting_month")
     known = F.lit(False)
@@ -64,7 +71,7 @@ def seasonal_forecast(
             known.alias("known_shock"),
         )
         .groupBy(*RUN_KEY)
-        .applyInPandas(_fit_run, _MODEL_SCHEMA)
+        .applyInPandas(lambda run: _fit_run(run, longest_shock, most_discounted), _MODEL_SCHEMA)
     )
     ahead = months_apart("fc_month", "report_month")
     months = (
@@ -93,7 +100,7 @@ def _waves(calendar_month: np.ndarray) -> np.ndarray:
     return np.column_stack([wave(n * angle) for n in (1, 2) for wave in (np.sin, np.cos)])
 
 
-def _fit_run(months: pd.DataFrame) -> pd.DataFrame:
+def _fit_run(months: pd.DataFrame, longest_shock: int, most_discounted: float) -> pd.DataFrame:
     months = months.sort_values("elapsed", ignore_index=True)
     claims, pif = (months[name].to_numpy(float) for name in ("reported_claims", "pif"))
     normal = ~months["known_shock"].to_numpy()
@@ -103,14 +110,15 @@ def _fit_run(months: pd.DataFrame) -> pd.DataFrame:
     calendar_month = elapsed + months["fc_month"].iat[0].month
     design = np.column_stack([np.ones(len(months)), elapsed / 12, _waves(calendar_month)])
     since_start = elapsed - elapsed[:, None]
-    stretches = np.vstack([(since_start >= 0) & (since_start <= n) for n in range(_LONGEST_SHOCK)])
+    stretches = np.vstack([(since_start >= 0) & (since_start <= n) for n in range(longest_shock)])
 
     while True:
-        coefficients, deviations = _fit(
-            design[normal], claims[normal], pif[normal], stretches[:, normal]
-        )
+        coefficients, noise = fit_counts(design[normal], claims[normal], pif[normal])
+        expected = pif * np.exp(design @ coefficients)
+        weight = normal / (1 / expected + noise)
+        deviations = _deviations(design, claims / expected - 1, weight, stretches)
         rest = normal & ~stretches[deviations.argmax()]
-        too_few = rest.mean() < 1 - _MOST_DISCOUNTED or not claims[rest].any()
+        too_few = rest.mean() < 1 - most_discounted or not claims[rest].any()
         if deviations.max() < _SHOCK_DEVIATIONS or too_few:
             break
         normal = rest
@@ -126,30 +134,46 @@ def _fit_run(months: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _fit(
-    design: np.ndarray, claims: np.ndarray, pif: np.ndarray, stretches: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the log-linear model, and tell by how many standard deviations each stretch strays.
+def fit_counts(design: np.ndarray, claims: np.ndarray, pif: np.ndarray) -> tuple[np.ndarray, float]:
+    """The coefficients of the log-linear model, and the variance of the months' relative noise.
 
-    Counts vary by chance and by a relative noise, which is estimated from the median residual so
-    that shocks do not inflate it. Without the noise, every month of a large book would be a shock.
+    Counts vary by chance and by that noise, which is estimated from the median residual so that
+    shocks do not inflate it. Without it, every month of a large book would be a shock. The fit
+    depends on the noise and the noise on the fit. Feeding each into the other can circle for ever,
+    so the noise that reproduces itself is found by bisection.
     """
     coefficients = np.zeros(design.shape[1])
     coefficients[0] = np.log(claims.sum() / pif.sum())
-    for _ in range(50):
+    noise = low = _LEAST_NOISE**2
+    high = np.inf
+
+    def negative_binomial(trial: np.ndarray) -> Expansion:
+        score, pull = design @ trial, trial / _PRIOR_SIZES**2
+        expected = pif * np.exp(score)
+        spread = 1 + noise * expected
+        loss = (claims + 1 / noise) @ np.log1p(noise * expected) - claims @ score + pull @ trial / 2
+        slope, bend = (expected - claims) / spread, expected * (1 + noise * claims) / spread**2
+        return loss, slope @ design + pull, bend @ design**2 + _PRIOR_SIZES**-2
+
+    while True:
+        coefficients = minimize(negative_binomial, coefficients, _TOLERANCE)
         expected = pif * np.exp(design @ coefficients)
-        residual = claims / expected - 1
-        noise = max(np.median(residual**2 / _MEDIAN_SQUARE - 1 / expected), _LEAST_NOISE**2)
-        weight = 1 / (1 / expected + noise)
-        weighted = design * weight[:, None]
-        covariance = np.linalg.inv(weighted.T @ design + np.diag(_PRIOR_SIZES**-2))
-        step = covariance @ (weighted.T @ residual - coefficients / _PRIOR_SIZES**2)
-        largest = np.abs(step).max()
-        coefficients += step / max(largest, 1)
-        if largest < 1e-6:
-            break
+        implied = np.median((claims / expected - 1) ** 2 / _MEDIAN_SQUARE - 1 / expected)
+        low, high = (noise, high) if implied > noise else (low, noise)
+        if high - low <= _TOLERANCE * low:
+            return coefficients, noise
+        noise = min(4 * low, (low + high) / 2)
+
 
-    # The score test of a separate level for the stretch, less what refitting would absorb.
+def _deviations(
+    design: np.ndarray, residual: np.ndarray, weight: np.ndarray, stretches: np.ndarray
+) -> np.ndarray:
+    """By how many standard deviations each stretch strays from the fit.
+
+    This is the score test of a separate level for the stretch, less what refitting would absorb.
+    """
+    weighted = design * weight[:, None]
+    covariance = np.linalg.inv(weighted.T @ design + np.diag(_PRIOR_SIZES**-2))
     absorbed = stretches @ weighted
     variance = stretches @ weight - ((absorbed @ covariance) * absorbed).sum(axis=1)
-    return coefficients, np.abs(stretches @ (weight * residual)) / np.sqrt(np.maximum(variance, 1))
+    return np.abs(stretches @ (weight * residual)) / np.sqrt(np.maximum(variance, 1))
