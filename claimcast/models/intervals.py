@@ -8,9 +8,10 @@ counted. Three independent uncertainties add up to their variance:
   misses whatever trend the history shows.
 * Pattern: the ratio of late to same-month reports rests on a finite number of claims.
 
-The width is then calibrated on how far the segment's earlier runs in the same job have missed,
-using only the months that are complete in the run's own snapshot. That brings in what the model
-leaves out, such as plans that were not met.
+The width is then calibrated on how far forecasts of the segment from the warehouse's earlier
+snapshots have missed, using only the months that are complete in the run's own snapshot. That
+brings in what the model leaves out, such as plans that were not met. Those forecasts are made
+whether or not anyone asked for them, so a run has the same intervals in every job.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from claimcast.analysis.outlook import full_outlook
 from claimcast.functions.months import date_array, month_start, months_apart
 from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
-from claimcast.operators.runs import scenario_grid
+from claimcast.operators.runs import forecast_starts, scenario_grid
 from claimcast.plans.forecast import Forecast
 from claimcast.sources.schemas import RUN_KEY
 from claimcast.sources.workspace import materialize
@@ -42,7 +43,15 @@ def prediction_intervals(forecast: Forecast, levels: Sequence[int] = (80, 95)) -
 
     One row per run and coming plan month that has a positive forecast.
     """
-    modeled = materialize(_modeled_errors(forecast))
+    starts = forecast_starts(forecast.warehouse["claims"])
+    earlier = [day for day in starts if day < max(forecast.dates, default=day)]
+    asked = forecast.runs.select(*RUN_KEY)
+    trials = scenario_grid(asked, fc_month=date_array(earlier))
+    extended = Forecast(forecast.warehouse, asked.union(trials), forecast.config)
+    extended.frequency = materialize(extended.frequency)
+    modeled = materialize(_modeled_errors(extended))
+    calibration = _calibration(modeled.where(F.col("fc_month").isin(earlier)), extended)
+
     factor = F.coalesce("calibration_factor", F.lit(1.0))
     error = factor * F.sqrt("variance")
     expected = F.col("expected_claims")
@@ -51,7 +60,7 @@ def prediction_intervals(forecast: Forecast, levels: Sequence[int] = (80, 95)) -
         for level in levels
         for name, side in (("low", -1), ("high", 1))
     )
-    return modeled.join(_calibration(modeled, forecast), RUN_KEY, "left").select(
+    return modeled.join(asked, RUN_KEY).join(calibration, RUN_KEY, "left").select(
         *RUN_KEY,
         "report_month",
         "expected_claims",

@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimcast.analysis.experience import market_experience
 from claimcast.analysis.reserving import claim_count_triangle
@@ -24,7 +25,6 @@ from claimcast.operators.claims import claim_totals, code_claims
 from claimcast.operators.exposure import counted_premiums
 from claimcast.options import DEFAULTS, Options
 from claimcast.sources.warehouse import Warehouse
-from claimcast.sources.workspace import materialize
 
 
 def _coded_claims(warehouse: Warehouse, options: Options, compact: bool = False) -> DataFrame:
@@ -56,8 +56,8 @@ def pattern_bootstrap_error(
 ) -> DataFrame:
     """The sampling uncertainty of each run's cumulative reporting shares."""
     forecast = options.forecast(spark, data_dir)
-    classed = reporting.with_weight_class(forecast.coded_claims)
-    classes = claim_totals(classed, "date_knowledge", "peril", "lag_month", "weight_class")
+    weighted = forecast.coded_claims.withColumn("weight", F.col("claim_count")).where("weight > 0")
+    classes = claim_totals(weighted, "date_knowledge", "peril", "lag_month", "weight")
     return reporting.pattern_bootstrap_error(forecast.claims_for_runs(classes), forecast.runs)
 
 
@@ -89,9 +89,7 @@ def forecast_prediction_intervals(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Calibrated 80% and 95% intervals for the claims reported in each coming month."""
-    forecast = options.forecast(spark, data_dir)
-    forecast.frequency = materialize(forecast.frequency)
-    return intervals.prediction_intervals(forecast)
+    return intervals.prediction_intervals(options.forecast(spark, data_dir))
 
 
 def policy_experience_rating(

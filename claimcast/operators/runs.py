@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from claimcast.config import DEFAULT_CONFIG, ForecastConfig
 from claimcast.functions.months import date_array, month_start
 from claimcast.sources.schemas import RUN_KEY
 
+_MAX_RUNS = 1_000_000
+
 
 def parse_day(text: str) -> date:
     """Read a date written as ``yyyy-MM-dd``, and refuse anything else."""
@@ -48,12 +51,16 @@ def request_runs(
     return grid.select(*RUN_KEY)
 
 
+def forecast_starts(claims: DataFrame) -> list[date]:
+    """The days that follow a month-end snapshot of the claims."""
+    following = (day + timedelta(days=1) for day in distinct_dates(claims, "date_knowledge"))
+    return [day for day in following if day.day == 1]
+
+
 def supported_runs(claims: DataFrame, peril_map: DataFrame) -> DataFrame:
     """One run for each mapped segment and each day that follows a month-end claims snapshot."""
-    following = (day + timedelta(days=1) for day in distinct_dates(claims, "date_knowledge"))
     segments = peril_map.select(F.col("mapped_peril").alias("segment")).dropna().distinct()
-    starts = date_array(day for day in following if day.day == 1)
-    return scenario_grid(segments, fc_month=starts).select(*RUN_KEY)
+    return scenario_grid(segments, fc_month=date_array(forecast_starts(claims))).select(*RUN_KEY)
 
 
 def emergence_horizon(runs: DataFrame, horizons: Mapping[str, int], default: int) -> DataFrame:
@@ -63,12 +70,21 @@ def emergence_horizon(runs: DataFrame, horizons: Mapping[str, int], default: int
 
 
 def resolve_runs(runs: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``forecast_start``, ``valuation_date`` and ``horizon``. A run asked twice is one run."""
+    """Add ``forecast_start``, ``valuation_date`` and ``horizon``. A run asked twice is one run.
+
+    The runs are a job's arguments, and nearly every step needs them. They are read once and become
+    part of the plan. A request of over a million rows raises ``ValueError``.
+    """
+    asked = runs.select(*RUN_KEY).limit(_MAX_RUNS + 1).collect()
+    if len(asked) > _MAX_RUNS:
+        raise ValueError(f"one job serves at most {_MAX_RUNS} runs")
+    keys = pa.Table.from_pylist(
+        [run.asDict() for run in sorted(set(asked), key=str)],
+        pa.schema({"fc_month": pa.date32(), "segment": pa.string()}),
+    )
     start = month_start("fc_month")
-    dated = (
-        runs.select(*RUN_KEY)
-        .distinct()
-        .withColumns({"forecast_start": start, "valuation_date": F.date_sub(start, 1)})
+    dated = runs.sparkSession.createDataFrame(keys).withColumns(
+        {"forecast_start": start, "valuation_date": F.date_sub(start, 1)}
     )
     return emergence_horizon(dated, config.horizons, config.default_horizon)
 

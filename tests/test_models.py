@@ -8,19 +8,24 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from claimcast import Warehouse
+from claimcast import Forecast, Options, Warehouse, request_runs
 from claimcast.crosscheck import statements
 from claimcast.models import claims, queries
 from claimcast.models.descriptions import segment_suggestions
 from claimcast.models.frequency import frequency_relativities
+from claimcast.models.intervals import prediction_intervals
+from claimcast.models.optimize import minimize
 from claimcast.models.policies import experience_rating
+from claimcast.models.reporting import pattern_bootstrap_error
 from claimcast.models.scorecard import Scorecard, fit_scorecard
-from claimcast.models.seasonality import seasonal_forecast
+from claimcast.models.seasonality import fit_counts, seasonal_forecast
 from tests.builders import SNAPSHOT, claim, frame, month, run_frame, table, values
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.metrics import area_under_roc, gamma_deviance, poisson_deviance
+from tests.simulated import simulated_book
 
 STATEMENTS = statements()
 RUN_KEY = ["fc_month", "segment"]
@@ -120,18 +125,33 @@ def test_scorecard_recovers_strong_effects_from_heavy_cells(spark, tmp_path, fam
     truth = Scorecard(family, -1.0, {"kind": {"a": -6.0, "b": 1.0, "<null>": 5.0}}, {"size": 0.7})
     cells = frame(spark, "kind string, size int", product(["a", "b", None], range(-3, 4)))
     weight = F.lit(1e9)
-    fitted = fit_scorecard(cells, family, truth.predict() * weight, ["kind"], ["size"], weight)
+    rates = truth.predict(cells, "rate")
+    fitted = fit_scorecard(rates, family, F.col("rate") * weight, ["kind"], ["size"], weight)
     fitted.save(spark, str(tmp_path))
     unseen = cells.union(frame(spark, "kind string, size int", [("new", 0)]))
-    pairs = unseen.select(truth.predict(), Scorecard.load(spark, str(tmp_path)).predict()).collect()
-    np.testing.assert_allclose(*np.transpose(pairs), rtol=1e-3)
+    both = Scorecard.load(spark, str(tmp_path)).predict(truth.predict(unseen, "rate"), "fitted")
+    np.testing.assert_allclose(*np.transpose(values(both, "rate", "fitted")), rtol=1e-3)
+
+
+def test_scorecard_gives_each_of_5000_levels_its_effect(spark):
+    rate = F.when(F.col("id") % 2 == 0, 0.1).otherwise(0.9)
+    weight = F.when(F.col("id") < 600, 1e7).otherwise(1000)
+    cells = spark.range(5000).withColumns({"state": F.col("id") % 7, "rate": rate})
+    model = fit_scorecard(cells, "binomial", rate * weight, ["id", "state"], [], weight, 3.0)
+    pairs = values(model.predict(cells, "fitted"), "rate", "fitted")
+    np.testing.assert_allclose(*np.transpose(pairs), atol=1e-3)
+
+
+def test_a_search_that_does_not_settle_raises():
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        minimize(lambda point: (point.sum(), np.ones(2), np.ones(2)), np.zeros(2), 1e-6)
 
 
 @pytest.mark.parametrize(("family", "outcome"), [("poisson", 0), ("binomial", 0), ("binomial", 1)])
 def test_scorecard_stays_finite_when_the_outcome_never_varies(spark, family, outcome):
     rows = spark.range(3)
     model = fit_scorecard(rows, family, F.lit(outcome), ["id"], [])
-    assert 0 < rows.select(model.predict()).first()[0] < 1
+    assert 0 < model.predict(rows, "fitted").first().fitted < 1
 
 
 def check_rating_equations(rated: pd.DataFrame) -> None:
@@ -186,6 +206,8 @@ def test_relativities_come_close_where_no_finite_factors_fit(spark):
     rows = [("TX", "a", 9, 1), ("TX", "b", 0, 1), ("CA", "b", 9, 1), ("NM", "c", 0, 1)]
     schema = "state string, product string, reported_claims double, earned_exposure double"
     check_margins(frequency_relativities(run_frame(spark, schema, rows)).toPandas())
+    with pytest.raises(PythonException, match="margins were not met"):
+        frequency_relativities(run_frame(spark, schema, rows), max_sweeps=20).collect()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -235,6 +257,40 @@ def test_bootstrap_agrees_with_the_analytic_error(spark, sample_dir):
             assert row.share_high == pytest.approx(share + 1.645 * error, abs=0.7 * error)
 
 
+def test_bootstrap_draws_each_row_at_its_own_weight(spark):
+    def first_lag(classes):
+        rows = run_frame(spark, "lag_month int, weight double, row_count long", classes)
+        runs = run_frame(spark, "horizon int", [(12,)])
+        return pattern_bootstrap_error(rows, runs, 4000, lots=16).orderBy("lag_month").first()
+
+    # Three draws hold no row of lag 0 with a chance of 1/27, and only its lighter one with 3/27.
+    close = first_lag([(0, 1.001, 1), (0, 1.009, 1), (1, 1.0, 1)])
+    assert close.share_low == pytest.approx(1.001 / 3.001, rel=1e-9)
+
+    weights, early = np.random.default_rng(1).lognormal(size=3000), np.arange(3000) < 2000
+    varied = first_lag([(int(not first), weight, 1) for first, weight in zip(early, weights)])
+    error = np.linalg.norm(weights * (early - varied.cumulative_share)) / weights.sum()
+    assert varied.standard_error == pytest.approx(error, rel=0.05)
+
+
+def test_a_run_alone_has_the_intervals_that_it_has_among_all(spark, sample_dir):
+    alone = Options(runs=request_runs(spark, ["2021-04-07"], ["Water"]))
+    single = queries.forecast_prediction_intervals(spark, sample_dir, alone)
+    among_all = queries.forecast_prediction_intervals(spark, sample_dir).join(alone.runs, RUN_KEY)
+    assert_same_rows(single, among_all)
+    assert single.first().calibration_factor != 1
+
+
+def test_intervals_cover_each_segment_of_a_book_that_no_setting_was_tuned_on(spark):
+    warehouse, actual = simulated_book(spark)
+    tested = prediction_intervals(Forecast(warehouse)).toPandas().merge(actual)
+    assert tested["segment"].nunique() == 3
+    for _, months in tested.groupby("segment"):
+        assert len(months) > 200
+        assert 0.70 <= months.eval("low_80 <= actual_claims <= high_80").mean() <= 0.92
+        assert months.eval("low_95 <= actual_claims <= high_95").mean() >= 0.92
+
+
 def test_intervals_cover_later_counts_about_as_often_as_they_say(spark, large_dir):
     intervals = queries.forecast_prediction_intervals(spark, large_dir).toPandas()
     nested = intervals[["low_95", "low_80", "expected_claims", "high_80", "high_95"]].to_numpy()
@@ -247,6 +303,18 @@ def test_intervals_cover_later_counts_about_as_often_as_they_say(spark, large_di
     assert tested.eval("low_95 <= actual_claims <= high_95").mean() >= 0.88
 
 
+@pytest.mark.parametrize("rate", [0.00002, 0.002, 200.0])
+def test_seasonal_fit_ends_on_a_noise_that_reproduces_itself(rate):
+    dice, pif = np.random.default_rng(1), np.full(30, 1e4)
+    for _ in range(30):
+        design = np.column_stack([np.ones(30), dice.normal(size=(30, 5))])
+        counts = dice.poisson(pif * rate * dice.lognormal(0, 0.5, 30)) + np.eye(30)[0]
+        coefficients, noise = fit_counts(design, counts, pif)
+        expected = pif * np.exp(design @ coefficients)
+        implied = np.median((counts / expected - 1) ** 2 / 0.455 - 1 / expected)
+        assert noise == pytest.approx(max(implied, 0.02**2), rel=1e-3)
+
+
 def test_seasonal_forecast_beats_the_flat_mean_on_later_months(spark, large_dir):
     predicted = queries.shock_adjusted_seasonal_forecast(spark, large_dir).toPandas()
     observed = stated("reported_frequency", large_dir)
