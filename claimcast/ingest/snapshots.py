@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.functions.amounts import EXPOSURE, MONEY
+from claimcast.sources.csv_files import read_csv
 from claimcast.sources.folders import Folder
-from claimcast.sources.formats import read_options
 from claimcast.sources.schemas import INPUTS
 from claimcast.sources.stored_table import StoredTable
 from claimcast.sources.warehouse import csv_schema
@@ -157,12 +157,12 @@ class SnapshotStore:
         return {f"{zone}/{snapshot}": folders.get(zone) for zone in ("accepted", "quarantine")}
 
     def _read(self, delivery: str) -> DataFrame:
-        name, file_format = self.feed.name, self.feed.file_format
-        is_csv = file_format == "csv"
-        schema = csv_schema(self.spark, name, delivery) if is_csv else INPUTS[name].full
-        return self.spark.read.options(
-            **read_options(file_format), mode="PERMISSIVE", columnNameOfCorruptRecord=_UNREADABLE
-        ).load(delivery, file_format, schema.add(_UNREADABLE, "string"), enforceSchema=False)
+        lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE}
+        if self.feed.file_format == "csv":
+            schema = csv_schema(self.spark, self.feed.name, delivery).add(_UNREADABLE, "string")
+            return read_csv(self.spark, delivery, schema, **lenient)
+        schema = INPUTS[self.feed.name].full.add(_UNREADABLE, "string")
+        return self.spark.read.load(delivery, self.feed.file_format, schema, **lenient)
 
 
 def _snapshot_of(delivery: str) -> date:

@@ -38,11 +38,11 @@ class Folder:
         )
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """Content of the small file ``name``."""
         stream = self._system.open(self._hadoop_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -50,13 +50,36 @@ class Folder:
         """Add the small file ``name``. It appears whole or not at all, and replaces nothing."""
         draft = self._hadoop_path(self._path, f"_draft-{uuid4().hex}")
         target = self._hadoop_path(self._path, name)
-        stream = self._system.create(draft, False)
+        self.rewrite(draft.getName(), text.encode())
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def rewrite(self, name: str, content: bytes) -> None:
+        """Make ``content`` all that the small file ``name`` holds."""
+        stream = self._system.create(self._hadoop_path(self._path, name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+
+
+def first_bytes(spark: SparkSession, size: int, file: str) -> bytes:
+    """The beginning of a file, decompressed if its name says that it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(file)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        if codec := hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def partition_name(spark: SparkSession, column: str, value: object) -> str:
+    """The name that Spark gives to the folder of a partition."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return naming.getPartitionPathString(column, None if value is None else str(value))
 
 
 class Journal:
@@ -72,7 +95,7 @@ class Journal:
         self.latest: dict[str, Any] = {}
         if entries := self._folder.entries():
             self._number = int(entries[-1].name.removesuffix(".json"))
-            self.latest = json.loads(self._folder.read_text(entries[-1].name))
+            self.latest = json.loads(self._folder.read_bytes(entries[-1].name))
 
     def append(self, record: dict[str, Any]) -> None:
         """Durably make ``record`` the newest one."""

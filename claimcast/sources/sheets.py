@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimcast.sources.csv_files import data_files, literal_path
 from claimcast.sources.formats import read_options
 from claimcast.sources.warehouse import conform, csv_schema
 
+# A record is a row of well-formed fields, which may hold line breaks, or else just one line.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
+_RECORD = rf"(?=[^\r\n])(?:{_FIELD}(?:,{_FIELD})*+(?![^\r\n])|[^\r\n]+)"
+
 
 def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read input ``name`` from CSV with a header. Absent and unreadable fields become null."""
-    reader = spark.read.options(**read_options("csv"), mode="PERMISSIVE", enforceSchema=False)
-    return conform(reader.schema(csv_schema(spark, name, path)).csv(path), name)
+    """Read input ``name`` from CSV with a header. Absent and unreadable fields become null.
+
+    A stray quote spoils only its own line. To tell it from the start of a value with line breaks,
+    each file is read whole by one task, which suits sheets that people type.
+    """
+
+    def read_file(file: str) -> DataFrame:
+        text = F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "")
+        records = spark.read.text(file, wholetext=True).select(
+            F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("number", "record")
+        )
+        fields = F.from_csv("record", csv_schema(spark, name, file).toDDL(), read_options("csv"))
+        rows = records.where("number > 0").select(fields.alias("row"))
+        return conform(rows.select("row.*"), name)
+
+    files = map(literal_path, data_files(spark, path))
+    return reduce(DataFrame.unionByName, map(read_file, files))
 
 
 def load_pattern(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimcast.sources.formats import read_options
+from claimcast.sources.csv_files import csv_header, read_csv
 from claimcast.sources.schemas import INPUTS
 
 CATALOG = "table"
@@ -41,7 +41,7 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
 
 def csv_schema(spark: SparkSession, name: str, location: str) -> T.StructType:
     """The declared types of input ``name`` in the order of a CSV header, with extras as text."""
-    header = spark.read.options(**read_options("csv")).csv(location).columns
+    header = csv_header(spark, location)
     types = {column.name: column.dataType for column in declared_columns(name, header)}
     return T.StructType(
         [T.StructField(title, types.get(title.lower(), T.StringType())) for title in header]
@@ -58,10 +58,11 @@ def read_input(
     """
     if file_format == CATALOG:
         return conform(spark.table(location), name)
-    reader = spark.read.format(file_format).options(**read_options(file_format), mode="FAILFAST")
     if file_format == "csv":
-        reader = reader.schema(csv_schema(spark, name, location)).option("enforceSchema", False)
-    elif file_format == "json":
+        schema = csv_schema(spark, name, location)
+        return conform(read_csv(spark, location, schema, mode="FAILFAST"), name)
+    reader = spark.read.format(file_format).option("mode", "FAILFAST")
+    if file_format == "json":
         reader = reader.schema(INPUTS[name].full)
     return conform(reader.load(location), name)
 
@@ -87,6 +88,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.file_format = file_format
+        self._supplied = tables
         self._tables = {name: conform(frame, name) for name, frame in tables.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -102,6 +104,11 @@ class Warehouse:
             return f"{self.location}.{name}"
         return f"{self.location}/{name}.{self.file_format}"
 
+    def origin(self) -> str:
+        """Where the tables come from: the location, and the files behind each supplied table."""
+        supplied = [(name, sorted(self._supplied[name].inputFiles())) for name in self._supplied]
+        return f"{self.file_format} {self.location} {sorted(supplied)}"
+
     def snapshot(self, name: str, date_knowledge: date) -> DataFrame:
         """The rows of snapshot table ``name`` as known on one date."""
         return self[name].where(F.col("date_knowledge") == date_knowledge)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimcast.config import DEFAULT_CONFIG, ForecastConfig
+from claimcast.sources.csv_files import files_by_line_end
 from claimcast.sources.folders import Folder
 from claimcast.sources.formats import read_options
 from claimcast.sources.schemas import INPUTS
@@ -22,6 +23,8 @@ def stream_input(warehouse: Warehouse, name: str, files_per_batch: int | None =
     """Read table ``name`` as a stream with its declared schema.
 
     Unless ``files_per_batch`` is given, a batch takes up to a gigabyte per shuffle partition.
+    A stream can be told only one line end. CSV values keep their line breaks exactly if files
+    are there at the start and all end their lines alike; later files must then do so too.
     """
     spark, location, file_format = warehouse.spark, warehouse.locate(name), warehouse.file_format
     if files_per_batch is None:
@@ -38,6 +41,8 @@ def stream_input(warehouse: Warehouse, name: str, files_per_batch: int | None =
         schema = INPUTS[name].full
     elif file_format == "csv":
         schema = csv_schema(spark, name, location)
+        if len(line_ends := files_by_line_end(spark, location)) == 1:
+            reader = reader.option("lineSep", *line_ends)
     else:
         schema = declared_columns(name, warehouse[name].columns)
     if not folder.exists():
