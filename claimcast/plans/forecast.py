@@ -12,7 +12,6 @@ from claimcast.config import DEFAULT_CONFIG, ForecastConfig
 from claimcast.functions.months import date_array, months_apart
 from claimcast.operators import claims, development, exposure, frequency
 from claimcast.operators.runs import (
-    distinct_dates,
     knowledge_snapshot,
     resolve_runs,
     run_snapshots,
@@ -51,6 +50,8 @@ class Forecast:
         self.config = config
         self.hindsight = hindsight
         self.runs = resolve_runs(warehouse["forecast_runs"] if runs is None else runs, config)
+        # Where each step that was put in by hand came from, so that a resumed job can tell.
+        self.overrides: dict[str, str] = {}
 
     def aligned(self) -> Forecast:
         """The same runs under the aligned settings. The two share their monthly totals."""
@@ -63,7 +64,7 @@ class Forecast:
     @cached_property
     def dates(self) -> list[date]:
         """The distinct forecast dates."""
-        return distinct_dates(self.runs, "fc_month")
+        return sorted({run.fc_month for run in self.runs.collect()} - {None})
 
     @cached_property
     def snapshot_claims(self) -> DataFrame:

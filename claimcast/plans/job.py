@@ -59,8 +59,8 @@ class ForecastJob:
         """Compute and store the stages up to ``through``, and return that one as stored.
 
         With ``resume``, the stages that the last job on this folder completed are reused,
-        provided that it had the same runs and settings; the inputs are taken as unchanged. A
-        stage is recorded as complete only after all of it is written.
+        provided that it had the same runs, settings and input locations; what lies there is taken
+        as unchanged. A stage is recorded as complete only after all of it is written.
         """
         stages = list(STAGES)[: list(STAGES).index(through) + 1]
         journal = self._journal()
@@ -96,8 +96,9 @@ class ForecastJob:
     def read(self, stage: str) -> DataFrame:
         """What is stored of a stage for this job's runs."""
         stored = read_results(self.spark, self.path(stage), STAGES[stage], self.file_format)
-        same_dates = stored.where(F.col("fc_month").isin(self.forecast.dates))
-        return same_dates.join(self.forecast.runs, RUN_KEY, "left_semi")
+        name = F.concat_ws(" ", *RUN_KEY)
+        own = [row[0] for row in self.forecast.runs.select(name).collect()]
+        return stored.where(name.isin(own))
 
     def summary(self) -> DataFrame:
         """Row counts and totals of the four stored stages, on one row per run."""
@@ -146,6 +147,7 @@ class ForecastJob:
         return Journal(self.spark, f"{self.output}/progress")
 
     def _fingerprint(self) -> str:
-        runs = self.forecast.runs.agg(F.count("*"), F.bit_xor(F.xxhash64(*RUN_KEY))).first()
-        request = f"{self.forecast.dates} {tuple(runs)} {self.file_format} {self.forecast.config}"
-        return sha256(request.encode()).hexdigest()
+        forecast = self.forecast
+        inputs = (forecast.warehouse.origin(), forecast.overrides)
+        request = (forecast.runs.collect(), forecast.config, inputs, self.file_format)
+        return sha256(repr(request).encode()).hexdigest()

@@ -32,6 +32,7 @@ def use_selected_pattern(forecast: Forecast, path: str, rejects_path: str) -> No
         report.write.options(**write_options("csv")).csv(rejects_path, mode="append")
         _log.warning("%d line(s) of %s were rejected; see %s", count, path, rejects_path)
     forecast.pattern = pattern_for_runs(lines.where(accepted), forecast.runs)
+    forecast.overrides["pattern"] = path
 
 
 def publish_runoff(forecast: Forecast, path: str, revision: int) -> None:

@@ -2,31 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimcast.sources.folders import Folder, partition_name
 from claimcast.sources.formats import read_options, write_options
 from claimcast.sources.schemas import RUN_KEY
-
-# Results are small, so writing is mostly waiting for files to open. Several tasks share the wait.
-_WRITERS = 8
+from claimcast.sources.workspace import scratch_path
 
 
 def write_results(result: DataFrame, runs: DataFrame, path: str, file_format: str = "csv") -> None:
     """Store one file for each of ``runs``, replacing that run's earlier file and no other.
 
-    A run without rows is stored as one blank row, so that it too replaces its predecessor.
-    Rows are ordered by their columns from left to right.
+    A run without rows gets a file without records: in CSV, just the header. Rows are ordered by
+    their columns from left to right.
     """
-    rows = runs.select(*RUN_KEY).distinct().join(result, RUN_KEY, "left")
+    run, blank = Window.partitionBy(*RUN_KEY), F.col("blank").isNotNull()
+    blanks = runs.select(*RUN_KEY, F.lit(True).alias("blank"))
+    # Results are small, so writing is mostly waiting for files to open. All cores share the wait.
+    writers = result.sparkSession.sparkContext.defaultParallelism
+    # Spark replaces only the folders that it has a row for, so an empty run first gets a blank one.
+    seen = Observation()
+    rows = (
+        blanks.unionByName(result, allowMissingColumns=True)
+        .repartition(writers, *RUN_KEY)
+        .withColumn("stays", F.bool_or(blank).over(run) & (blank == F.bool_and(blank).over(run)))
+        .where("stays")
+        .observe(seen, F.collect_set(F.when(blank, F.struct(*RUN_KEY))).alias("empty_runs"))
+        .drop("blank", "stays")
+    )
     (
-        rows.repartition(_WRITERS, *RUN_KEY)
-        .sortWithinPartitions(*rows.columns)
+        rows.sortWithinPartitions(*rows.columns)
         .write.partitionBy(*RUN_KEY)
         .options(**write_options(file_format), partitionOverwriteMode="dynamic")
         .save(path, file_format, "overwrite")
     )
+    if not runs.isEmpty() and (empty_runs := seen.get["empty_runs"]):
+        _clear_blank_rows(rows.drop(*RUN_KEY), empty_runs, path, file_format)
+
+
+def _clear_blank_rows(values: DataFrame, runs: list[Row], path: str, file_format: str) -> None:
+    """Rewrite the file just written for each of ``runs`` as one without records."""
+    spark, content = values.sparkSession, f"{','.join(values.columns)}\n".encode()
+    if file_format != "csv":
+        sample = scratch_path(spark, "empty-result")
+        values.limit(0).write.save(sample, file_format, **write_options(file_format))
+        content = Folder(spark, sample).read_bytes(Folder(spark, sample).entries()[0].name)
+    for run in runs:
+        names = (partition_name(spark, column, value) for column, value in zip(RUN_KEY, run))
+        folder = Folder(spark, "/".join([path, *names]))
+        for file in folder.entries():
+            folder.rewrite(file.name, content)
 
 
 def read_results(
@@ -37,7 +64,8 @@ def read_results(
         path, file_format, schema, enforceSchema=False
     )
     values = [name for name in schema.names if name not in RUN_KEY]
-    # A folder name cannot tell an empty segment from a null one, and segments are never null.
+    # A writer that was stopped may have left a blank row. A folder name cannot tell an empty
+    # segment from a null one, and segments are never null.
     return (
         rows.dropna(how="all", subset=values)
         .withColumn("segment", F.coalesce("segment", F.lit("")))

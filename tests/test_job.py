@@ -9,7 +9,7 @@ import pytest
 from claimcast import Forecast, ForecastConfig, ForecastJob, Warehouse, request_runs
 from claimcast.catalog import ready_made_queries
 from claimcast.cli import main
-from claimcast.plans.overrides import publish_runoff, published_runoff
+from claimcast.plans.overrides import publish_runoff, published_runoff, use_selected_pattern
 from tests.builders import RUN, claim, movement, premium, small_forecast, values, write_tables
 from tests.compare import assert_same_rows
 
@@ -27,6 +27,13 @@ class InterruptedJob(ForecastJob):
             raise Interrupted
 
 
+class UnreadableWarehouse(Warehouse):
+    """Fails the test if any table is opened."""
+
+    def __getitem__(self, name):
+        pytest.fail(f"{name} was read")
+
+
 def files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -45,7 +52,7 @@ def test_stopped_job_is_finished_without_redoing_complete_stages(spark, sample_d
     finished = files(tmp_path)
     assert complete.items() <= finished.items()
 
-    ForecastJob(Warehouse(spark), str(tmp_path), runs).run(resume=True)
+    ForecastJob(UnreadableWarehouse(spark, sample_dir), str(tmp_path), runs).run(resume=True)
     assert files(tmp_path) == finished
 
 
@@ -56,6 +63,20 @@ def test_stages_of_other_settings_are_not_reused(spark, sample_dir, tmp_path):
     assert max(values(shorter.run("pattern", resume=True), "lag_month")) == 2
 
 
+def test_stages_of_other_inputs_are_not_reused(spark, sample_dir, awkward_dir, tmp_path):
+    runs, output = request_runs(spark, ["2021-04-07"], ["Water"]), f"{tmp_path}/out"
+    other_claims = Warehouse(spark, awkward_dir, claims=Warehouse(spark, sample_dir)["claims"])
+    for warehouse in (Warehouse(spark, sample_dir), Warehouse(spark, awkward_dir), other_claims):
+        job = ForecastJob(warehouse, output, runs)
+        assert_same_rows(job.run("pattern", resume=True), Forecast(warehouse, runs).pattern)
+
+    (tmp_path / "pattern.csv").write_text(
+        "lag_month,percent_reported_by_lag_month,cumulative_percent_reported_by_lag_month\n0,1,1\n"
+    )
+    use_selected_pattern(job.forecast, f"{tmp_path}/pattern.csv", f"{tmp_path}/rejects")
+    assert values(job.run("pattern", resume=True), "lag_month") == [0]
+
+
 def test_rerun_that_yields_nothing_withdraws_the_earlier_runoff(spark, tmp_path):
     tables = {
         "claims": [claim(0), claim(5, lag=1)],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +14,7 @@ from claimcast import Warehouse, request_runs
 from claimcast.sources.formats import write_options
 from claimcast.sources.results import read_results, write_results
 from claimcast.sources.schemas import STAGES
-from claimcast.sources.sheets import load_pattern
+from claimcast.sources.sheets import load_pattern, read_sheet
 from claimcast.sources.stored_table import StoredTable
 from claimcast.sources.warehouse import MissingColumnError, read_input
 from claimcast.sources.workspace import scratch_path, shared_folder
@@ -38,6 +40,32 @@ def test_every_short_text_of_special_characters_survives_csv(spark, tmp_path):
     assert_same_rows(Warehouse(spark, str(tmp_path), "csv")["peril_map"], original)
 
 
+@pytest.mark.parametrize("line_ends", [["\r\n"], ["\n"], ["\r\n", "\n", "\r"]])
+def test_line_breaks_in_values_survive_any_line_end(spark, tmp_path, line_ends):
+    texts = ["".join(chars) for size in range(4) for chars in product('\r\n"a', repeat=size)]
+    lines = [(text, text) for text in (None, *texts)]
+    for number, line_end in enumerate(line_ends):
+        with gzip.open(tmp_path / f"part [{number}] 100%.csv.gz", "wt", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL)
+            writer.writerows([("raw_peril", "mapped_peril"), *lines])
+    found = read_input(spark, "peril_map", str(tmp_path), "csv")
+    assert_same_rows(found, frame(spark, found.schema.toDDL(), lines * len(line_ends)))
+
+
+def test_a_stray_quote_in_a_sheet_costs_only_its_own_line(spark, tmp_path):
+    (tmp_path / "plan.csv").write_bytes(
+        b'report_month,pif\r\n4/1/2021,"10\r\n5/1/2021,11\r\n"6/1/2021",12\r\n\r\n'
+        b'"two\r\nlines, ""quoted""",""\r\n7/1/2021,'
+    )
+    lines = read_sheet(spark, "finance_plan", f"{tmp_path}/plan.csv")
+    assert values(lines, "report_month", "pif")[1:] == [
+        ("5/1/2021", "11"),
+        ("6/1/2021", "12"),
+        ("7/1/2021", None),
+        ('two\r\nlines, "quoted"', ""),
+    ]
+
+
 def test_input_is_read_from_the_catalog(spark):
     claims = table(spark, "claims", [claim(claim_count=float("nan"))])
     claims.createOrReplaceGlobalTempView("claims")
@@ -86,6 +114,10 @@ def test_result_replaces_its_own_runs_even_with_no_rows(spark, tmp_path, file_fo
     expected = {name: count for name, count in {**first, "Water": 7.0}.items() if name != "Fire"}
     assert dict(values(stored, "segment", "claim_count_projection")) == expected
 
+    (emptied,) = tmp_path.glob("*/segment=Fire/part-*")
+    assert spark.read.load(str(emptied), file_format, "report_month date", header=True).count() == 0
+    assert file_format != "csv" or emptied.read_text() == "report_month,claim_count_projection\n"
+
 
 def test_table_shows_only_what_is_committed(spark, tmp_path):
     def opened():
