@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,27 +28,42 @@ def winning_reviews(reviews: DataFrame) -> DataFrame:
 
 
 class CodingRegister:
-    """A stored table with one review per claim. Order and repetition of merges do not matter."""
+    """A stored table with one review per claim. Order and repetition of merges do not matter.
+
+    A merge stores only its own winners, and the best stored review of a claim wins on reading.
+    Once there are more than ``compact_after`` such parts, they are folded into one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 16) -> None:
         self.table = StoredTable(spark, root, INPUTS["cat_coding"].full)
+        self.compact_after = compact_after
 
     def merge(self, reviews: DataFrame, delivery: str) -> None:
         """Insert new claims and update known ones. ``delivery`` names the quarantined rows."""
         reviews = conform(reviews, "cat_coding")
         unnumbered = F.col("claim_number").isNull()
-        rows = winning_reviews(self.current().unionByName(reviews))
         folders = self.table.write_split(
-            rows.unionByName(reviews.where(unnumbered)),
+            winning_reviews(reviews).unionByName(reviews.where(unnumbered)),
             F.when(unnumbered, "quarantine").otherwise("current"),
         )
         self.table.commit(
-            {"current": folders.get("current"), f"quarantine/{delivery}": folders.get("quarantine")}
+            {
+                f"current/{uuid4().hex}": folders.get("current"),
+                f"quarantine/{delivery}": folders.get("quarantine"),
+            }
         )
+        if len(self.table.parts("current")) > self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the stored parts into one, so that reading needs no shuffle."""
+        folded = self.table.write(self.current())
+        self.table.commit({**dict.fromkeys(self.table.parts("current")), "current": folded})
 
     def current(self) -> DataFrame:
         """The winning review of each claim."""
-        return self.table.read("current")
+        stored = self.table.read("current")
+        return winning_reviews(stored) if len(self.table.parts("current")) > 1 else stored
 
     def quarantine(self) -> DataFrame:
         """The reviews that name no claim."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -43,6 +44,16 @@ def test_claims_load_keeps_every_row_and_value(spark, awkward_dir, tmp_path):
     assert len(store.accepted(SNAPSHOT).inputFiles()) == 1
 
 
+def test_claims_load_keeps_the_line_breaks_of_a_windows_file(spark, tmp_path):
+    row = claim(cat_code=None, loss_description="a\r\nb\nc\rd")
+    (tmp_path / "2021-03-31").mkdir()
+    with open(tmp_path / "2021-03-31/claims.csv", "w", newline="") as file:
+        csv.writer(file).writerows([row.keys(), row.values()])
+    store = SnapshotStore(spark, f"{tmp_path}/store", CLAIMS_FEED)
+    store.load(f"{tmp_path}/2021-03-31")
+    assert values(store.accepted(), "loss_description") == [row["loss_description"]]
+
+
 def test_redelivery_replaces_its_own_snapshot_and_quarantine(spark, tmp_path):
     inbox, store = tmp_path / "inbox", SnapshotStore(spark, f"{tmp_path}/store", PREMIUMS_FEED)
     largest = Decimal("999999999.999999999")
@@ -116,6 +127,22 @@ def test_reviews_merge_alike_in_any_order_and_survive_a_failed_merge(spark, awkw
     assert_same_rows(register.quarantine(), reviews.where("claim_number IS NULL"))
 
 
+def test_a_small_delivery_leaves_the_stored_reviews_alone_until_they_are_folded(spark, tmp_path):
+    register = CodingRegister(spark, str(tmp_path), compact_after=2)
+
+    def merge(numbers, verdict):
+        reviews = [{"claim_number": number, "cat_ind": verdict} for number in numbers]
+        register.merge(table(spark, "cat_coding", reviews), "sheet")
+        return set(register.current().inputFiles())
+
+    first, second = merge(range(100), False), merge([7], True)
+    assert first < second and spark.read.parquet(*second - first).count() == 1
+    assert not merge([8], True) & second and len(register.table.parts()) == 1
+    assert values(register.current(), "claim_number", "cat_ind") == [
+        (number, number in (7, 8)) for number in range(100)
+    ]
+
+
 def test_reviews_are_merged_from_a_csv_file(spark, tmp_path):
     (tmp_path / "reviews.csv").write_text(
         "claim_number,cat_ind,recoded_loss_date,coded_at\n"
