@@ -6,7 +6,9 @@ a state store that spills to disk, as :func:`claimcast.build_session` does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.claim_rules import CLAIM_ID
@@ -65,6 +67,17 @@ def _newest(records: DataFrame) -> DataFrame:
     return records.groupBy(*CLAIM_ID).agg(newest).select("record.*")
 
 
+def _batch_id() -> Column:
+    """The number of the stream's current batch. Spark tells it to tasks but not to expressions."""
+
+    @F.arrow_udf("long")
+    def current(rows):
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return current(F.lit(True))
+
+
 class NoticeWindows(LiveTable):
     """First notices per state and peril group in sliding windows, beside the window before.
 
@@ -83,12 +96,11 @@ class NoticeWindows(LiveTable):
     def summarize(self, stream: DataFrame) -> DataFrame:
         # A stream's dropDuplicates would send every copy of a notice to one task. An aggregation
         # folds them first, and a notice is new if the batch that first held it is its latest.
-        # Spark fixes the time once per batch, and keeps it when the batch is repeated.
         return (
             stream.dropna(subset=[*CLAIM_ID, *_NOTICE_DAY])
-            .withColumn("batch_time", F.current_timestamp())
+            .withColumn("batch_id", _batch_id())
             .groupBy(*CLAIM_ID, *_NOTICE_DAY)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg((F.min("batch_id") == F.max("batch_id")).alias("is_new"))
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
