@@ -63,6 +63,9 @@ def unreported_loss_reserve(ultimates: DataFrame, costs: DataFrame) -> DataFrame
 
     They are priced at the mean of the run's :func:`settled_costs` over the accident months within
     its horizon, because a young month has settled too few claims to price its own.
+
+    An accident month after the snapshot is ``future_dated``. Its claims carry a wrong date, none
+    of its losses has happened, and nothing is held for it.
     """
     month = [*RUN_KEY, "accident_month"]
     settled = costs.groupBy(*month).agg(
@@ -70,12 +73,15 @@ def unreported_loss_reserve(ultimates: DataFrame, costs: DataFrame) -> DataFrame
     )
     run = Window.partitionBy(*RUN_KEY)
     average = ratio(F.sum("settled_cost").over(run), F.sum("settled_claims").over(run))
-    unreported = F.col("ultimate_claim_count") * (1 - F.col(CUMULATIVE_SHARE))
+    future_dated = F.col("accident_month_age") < 0
+    still_to_come = F.col("ultimate_claim_count") * (1 - F.col(CUMULATIVE_SHARE))
+    unreported = F.when(future_dated, 0.0).otherwise(still_to_come)
     return ultimates.join(settled, month, "left").select(
         *month,
         unreported.alias("unreported_claims"),
         average.alias("average_cost"),
-        (unreported * average).alias("reserve"),
+        F.when(future_dated, 0.0).otherwise(unreported * average).alias("reserve"),
+        future_dated.alias("future_dated"),
     )
 
 

@@ -3,9 +3,13 @@ SELECT
     fc_month,
     segment,
     accident_month,
-    ultimate_claim_count * (1 - cumulative_percent_reported_by_lag_month) AS unreported_claims,
+    CASE
+        WHEN accident_month > date_knowledge THEN 0
+        ELSE ultimate_claim_count * (1 - cumulative_percent_reported_by_lag_month)
+    END AS unreported_claims,
     average_cost,
-    unreported_claims * average_cost AS reserve
+    if(accident_month > date_knowledge, 0, unreported_claims * average_cost) AS reserve,
+    accident_month > date_knowledge AS future_dated
 FROM ultimate_claim_counts
 LEFT JOIN (
     SELECT fc_month, segment, sum(total_incurred) / sum(claim_count) AS average_cost
