@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from claimcast.functions.months import month_index, months_apart
 from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
 from claimcast.operators.claims import claim_totals, non_catastrophe
-from claimcast.operators.exposure import earned_exposure_by, with_first_effective
+from claimcast.operators.exposure import earned_exposure_by, policy_starts
+from claimcast.operators.joins import lookup_join
 from claimcast.plans.forecast import Forecast
 from claimcast.sources.schemas import RUN_KEY
+from claimcast.sources.workspace import materialize
 
 # The subtotal levels, in the order of Spark's grouping id over state and product.
 _MARKET_LEVELS = ["state_product", "state", "product", "total"]
@@ -95,11 +97,12 @@ def market_subtotals(markets: DataFrame) -> DataFrame:
 def frequency_by_tenure(forecast: Forecast) -> DataFrame:
     """Frequency of claims at any lag, by whole years since the policy first took effect."""
     warehouse = forecast.warehouse
-    policies, groups = warehouse["policies"], warehouse["policy_groups"]
+    starts = materialize(policy_starts(warehouse["policies"], warehouse["policy_groups"]))
+    policies = starts.count()
 
     def with_tenure(rows: DataFrame, month: str, probe: DataFrame | None = None) -> DataFrame:
         past = rows.where(F.col(month) <= F.col("date_knowledge"))
-        dated = with_first_effective(past, policies, groups, probe)
+        dated = lookup_join(past, starts, ["policy_id"], lookup_rows=policies, probe=probe)
         years = F.floor(months_apart("date_first_effective", month) / 12)
         return dated.withColumn("tenure_years", years.cast("int"))
 

@@ -23,6 +23,7 @@ MONTHLY_CLAIMS_KEY = [
     "accident_month",
     "report_month",
 ]
+_COPIES_PER_ARRAY = 10_000
 
 
 def normalize_claim_key(
@@ -75,8 +76,10 @@ def apply_cat_coding(
 
 def each_copy(coded: DataFrame) -> DataFrame:
     """Repeat each compact row once for every pair of claim and review that it stands for."""
-    ones = F.array_repeat(F.lit(1), F.col("copies").cast("int"))
-    return coded.withColumn("copies", F.explode(ones))
+    # Two steps keep the arrays short, however often a claim was reviewed.
+    left = F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_ARRAY))
+    ones = F.array_repeat(F.lit(1), F.least("copies", F.lit(_COPIES_PER_ARRAY)).cast("int"))
+    return coded.withColumn("copies", F.explode(left)).withColumn("copies", F.explode(ones))
 
 
 def classify_catastrophe(claims: DataFrame, cat_perils: Sequence[str]) -> DataFrame:

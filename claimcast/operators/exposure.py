@@ -35,17 +35,13 @@ def counted_premiums(premiums: DataFrame, excluded_carriers: Sequence[str]) -> D
     return dated_premiums(premiums).where(carrier_counts(excluded_carriers))
 
 
-def with_first_effective(
-    facts: DataFrame, policies: DataFrame, policy_groups: DataFrame, probe: DataFrame | None = None
-) -> DataFrame:
-    """Add ``date_first_effective``, the day on which the policy's first term began.
+def policy_starts(policies: DataFrame, policy_groups: DataFrame) -> DataFrame:
+    """Each policy's ``date_first_effective``, the day on which its first term began.
 
-    The two policy tables are joined to each other first, so the facts move at most once.
-    ``probe`` is as in :func:`lookup_join`.
+    Joining the two policy tables to each other first lets the facts move at most once.
     """
     grouped = lookup_join(policies, policy_groups, ["policy_group_id"], "inner")
-    starts = grouped.select("policy_id", "date_first_effective")
-    return lookup_join(facts, starts, ["policy_id"], lookup_rows=policies.count(), probe=probe)
+    return grouped.select("policy_id", "date_first_effective")
 
 
 def enrich_premiums(
@@ -60,7 +56,8 @@ def enrich_premiums(
     A row appears once for each line of ``expense_loads`` that has its key.
     """
     counted = counted_premiums(premiums, excluded_carriers)
-    dated = with_first_effective(counted, policies, policy_groups)
+    starts = policy_starts(policies, policy_groups)
+    dated = lookup_join(counted, starts, ["policy_id"], lookup_rows=policies.count())
     return lookup_join(dated, expense_loads, LOAD_KEY, probe=counted)
 
 

@@ -38,8 +38,7 @@ def lookup_join(
         probe: Rows in which to look for hot keys, if they are cheaper to get than the facts.
     """
     settings = facts.sparkSession.conf
-    limit = int(settings.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= _broadcast_rows(facts):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     hot = _hot_key_hashes(facts if probe is None else probe, on)
@@ -53,6 +52,28 @@ def lookup_join(
     return dealt.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def prefilter(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most facts whose key is not among ``keys``, and none whose key is, without a shuffle.
+
+    The keys set bits in a Bloom filter of at most ``spark.claimcast.broadcastRows`` 64-bit words,
+    which is broadcast. Up to ten keys a word, it lets few others through; beyond that, more.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(digest, F.lit(max(_broadcast_rows(facts), 1))).alias("bloom_word")
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, skip).cast("int"))
+        for skip in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word).agg(F.bit_or(bits).alias("bloom_bits"))
+    probed = facts.select("*", word).join(F.broadcast(words), "bloom_word")
+    return probed.where(bits.bitwiseAND(F.col("bloom_bits")) == bits).select(*facts.columns)
+
+
+def _broadcast_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def _hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
     """Estimate which keys are hot. The answer steers the work and cannot change a result."""
     keys = facts.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.amounts import EXPOSURE, MONEY, sign_of_total
@@ -13,6 +13,9 @@ from claimcast.operators.exposure import dated_premiums
 from claimcast.operators.runs import distinct_dates, scenario_grid
 from claimcast.operators.snapshots import opening_and_closing
 
+# The pairs of neighboring snapshots that are compared in one group of an aggregation.
+_PAIRS_PER_GROUP = 12
+
 
 def claims_snapshot_rollforward(claims: DataFrame) -> DataFrame:
     """Opening and closing weight and cost of the claims added, removed, changed and unchanged."""
@@ -51,6 +54,8 @@ def snapshot_completeness(claims: DataFrame) -> DataFrame:
 
     The pattern allows for late notices but not for late recording, so a source that is behind
     makes the newest ultimate too low. Only a later snapshot can show what one has missed.
+    ``follow_up_days`` is the time from a snapshot to the newest one. The fewer they are, the more
+    is still unknown; for the newest snapshot everything is, and its missing claims are null.
     """
     arrivals = (
         claims.dropna(subset=CLAIM_ID)
@@ -62,37 +67,67 @@ def snapshot_completeness(claims: DataFrame) -> DataFrame:
         .groupBy("tbl_source", "notified", "first_seen")
         .count()
     )
-    snapshot = F.col("date_knowledge")
-    missing = F.when(F.col("first_seen") > snapshot, F.col("count"))
+    snapshot, days = F.col("date_knowledge"), date_array(distinct_dates(claims, "date_knowledge"))
+    follow_up = F.datediff(F.array_max(days), snapshot)
+    missing = sum_or_zero(F.when(F.col("first_seen") > snapshot, F.col("count")))
     return (
-        scenario_grid(arrivals, date_knowledge=date_array(distinct_dates(claims, "date_knowledge")))
+        scenario_grid(arrivals, date_knowledge=days)
         .where(F.col("notified").between(month_start(snapshot), snapshot))
         .groupBy(snapshot, "tbl_source")
-        .agg(F.sum("count").alias("notified_claims"), sum_or_zero(missing).alias("missing_claims"))
+        .agg(
+            follow_up.alias("follow_up_days"),
+            F.sum("count").alias("notified_claims"),
+            F.when(follow_up > 0, missing).alias("missing_claims"),
+        )
         .withColumn("missing_share", ratio("missing_claims", "notified_claims"))
     )
 
 
 def premium_restatements(premiums: DataFrame) -> DataFrame:
-    """Policy months that were already closed, yet earn differently in the next snapshot."""
+    """Policy months that were already closed, yet earn differently in the next snapshot.
+
+    One aggregation by policy and month compares a year of snapshots, a pair to a column. A ledger
+    row is shuffled once, unless its snapshot both ends one such year and begins the next.
+    """
+    snapshots = distinct_dates(premiums, "date_knowledge")
+    days, pairs = date_array(snapshots), max(len(snapshots) - 1, 1)
+    place = F.array_position(days, F.col("date_knowledge")).cast("int") - 1
+    closed_pair, opened_pair = F.greatest(place - 1, F.lit(0)), F.least(place, F.lit(pairs - 1))
+    first_pairs = F.sequence(
+        *(pair - pair % _PAIRS_PER_GROUP for pair in (closed_pair, opened_pair)),
+        F.lit(_PAIRS_PER_GROUP),
+    )
     rows = (
         dated_premiums(premiums)
         .where(F.col("policy_id").isNotNull())
+        .where(F.col("accounting_month") <= F.get(days, opened_pair))
+        .withColumn("first_pair", F.explode(first_pairs))
         .withColumns(
-            {"base": MONEY.units("earned_base"), "exposure": EXPOSURE.units("earned_exposure")}
+            {
+                "step": place - F.col("first_pair"),
+                "base": MONEY.units("earned_base"),
+                "exposure": EXPOSURE.units("earned_exposure"),
+            }
         )
     )
-    direction = F.when(F.col("closing"), 1).otherwise(-1)
-    base, exposure = (direction * or_zero(name) for name in ("base", "exposure"))
-    return (
-        opening_and_closing(rows, distinct_dates(premiums, "date_knowledge"))
-        .where(F.col("accounting_month") <= F.col("previous_knowledge"))
-        .groupBy("date_knowledge", "policy_id", "accounting_month", "previous_knowledge")
-        .agg(
+
+    def change(step: int) -> Column:
+        direction = F.when(F.col("step") == step + 1, 1).when(F.col("step") == step, -1)
+        base, exposure = (direction * or_zero(name) for name in ("base", "exposure"))
+        found = F.struct(
+            F.get(days, F.col("first_pair") + step + 1).alias("date_knowledge"),
+            F.get(days, F.col("first_pair") + step).alias("previous_knowledge"),
             MONEY.total(base).alias("earned_base_change"),
             EXPOSURE.total(exposure).alias("earned_exposure_change"),
-            ((sign_of_total(base) != 0) | (sign_of_total(exposure) != 0)).alias("changed"),
         )
-        .where("changed")
-        .drop("changed")
+        return F.when((sign_of_total(base) != 0) | (sign_of_total(exposure) != 0), found)
+
+    changes = F.array(*map(change, range(min(pairs, _PAIRS_PER_GROUP))))
+    month, later, earlier = map(F.col, ("accounting_month", "date_knowledge", "previous_knowledge"))
+    return (
+        rows.groupBy("policy_id", month, "first_pair")
+        .agg(changes.alias("changes"))
+        .select("policy_id", month, F.inline("changes"))
+        .where((month <= earlier) & (earlier < later))
+        .select(later, "policy_id", month, earlier, "earned_base_change", "earned_exposure_change")
     )

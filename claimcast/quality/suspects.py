@@ -11,7 +11,7 @@ from claimcast.functions.amounts import EXPOSURE, sign_of_total
 from claimcast.functions.claim_rules import CLAIM_ID
 from claimcast.operators.claims import non_catastrophe
 from claimcast.operators.exposure import carrier_counts, dated_premiums
-from claimcast.operators.joins import lookup_join
+from claimcast.operators.joins import lookup_join, prefilter
 from claimcast.sources.workspace import materialize
 
 _POLICY_MONTH = ["date_knowledge", "policy_id", "accident_month"]
@@ -23,11 +23,12 @@ def claims_without_exposure(
 ) -> DataFrame:
     """Non-catastrophe claim rows whose policy earns no counted exposure in the accident month.
 
-    Claims and ledger rows meet in one aggregation per policy month, in which a master policy
-    is no heavier than any other. Only the months with a reason are joined back to the claims.
+    Ledger months without a claim, which are most, are dropped where they are read. The rest meet
+    the claims in one aggregation per policy month, in which a master policy is no heavier than any
+    other. Only the months with a reason are joined back to the claims.
     """
     columns = ["date_knowledge", *CLAIM_ID, "policy_id", "accident_month", "claim_count"]
-    claims = non_catastrophe(coded).dropna(subset="accident_month").select(*columns)
+    claims = materialize(non_catastrophe(coded).dropna(subset="accident_month").select(*columns))
     counted = carrier_counts(excluded_carriers)
     ledger = dated_premiums(premiums).select(
         "date_knowledge",
@@ -43,7 +44,7 @@ def claims_without_exposure(
     )
     gaps = materialize(
         claims.select(*_POLICY_MONTH, F.lit(True).alias("claimed"))
-        .unionByName(ledger, allowMissingColumns=True)
+        .unionByName(prefilter(ledger, claims, _POLICY_MONTH[1:]), allowMissingColumns=True)
         .groupBy(*_POLICY_MONTH)
         .agg(F.when(F.bool_or("claimed"), reason).alias("reason"))
         .dropna()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from claimcast import Forecast, Warehouse, request_runs
 from claimcast.catalog import ready_made_queries
-from claimcast.operators.claims import monthly_claims
-from claimcast.operators.joins import lookup_join
+from claimcast.operators.claims import each_copy, monthly_claims
+from claimcast.operators.joins import lookup_join, prefilter
 from tests.builders import claim, table, values
 from tests.compare import assert_same_rows
 
@@ -87,6 +87,18 @@ def test_hot_keys_are_dealt_over_all_partitions(spark, configure, how):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+@pytest.mark.parametrize(("words", "most"), [(1_000_000, 1010), (100, 10_000), (-1, 100_000)])
+def test_prefilter_loses_no_match_however_small_it_must_be(spark, configure, words, most):
+    configure("spark.claimcast.broadcastRows", words)
+    passed = values(prefilter(spark.range(100_000), spark.range(1000), ["id"]), "id")
+    assert passed[:1000] == list(range(1000)) and len(passed) <= most
+
+
+def test_any_number_of_copies_is_spelled_out(spark):
+    rows = spark.range(1, 40_000, 9999).withColumn("copies", F.col("id"))
+    assert all(n == found for n, found in each_copy(rows).groupBy("id").sum("copies").collect())
+
+
 def test_copies_on_both_sides_of_the_coding_join_are_not_paired(spark):
     def copies(name, row):
         repeated = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
