@@ -7,11 +7,20 @@ from decimal import Decimal
 
 import pytest
 
-from claimcast.analysis import horizons, outlook, portfolio, reserving
+from claimcast.analysis import (
+    backtests,
+    experience,
+    horizons,
+    outlook,
+    portfolio,
+    profitability,
+    reserving,
+)
 from claimcast.operators.claims import code_claims
 from claimcast.operators.development import SHARE
+from claimcast.operators.exposure import premium_exposure_rollup
 from claimcast.quality import restatements, suspects
-from tests.builders import SNAPSHOT, claim, month, premium, run_frame, table, values
+from tests.builders import SNAPSHOT, claim, month, premium, run_frame, small_forecast, table, values
 
 FEBRUARY = date(2021, 2, 28)
 
@@ -130,3 +139,143 @@ def test_only_closed_months_that_sum_differently_are_restated(spark):
     ]
     changes = restatements.premium_restatements(table(spark, "premiums", ledger))
     assert [tuple(row) for row in changes.collect()] == [(SNAPSHOT, 2, month(-2), FEBRUARY, 0, -1)]
+
+
+def test_restatements_are_found_across_years_of_snapshots(spark):
+    ledger = [premium(40, date_knowledge=month(-n), earned_base=Decimal(n * n)) for n in range(30)]
+    changes = restatements.premium_restatements(table(spark, "premiums", ledger))
+    assert values(changes, "date_knowledge", "previous_knowledge", "earned_base_change") == [
+        (month(-n), month(-n - 1), -2 * n - 1) for n in reversed(range(29))
+    ]
+
+
+def test_loss_ratio_picks_imply_a_severity(spark):
+    # 16 of 20 claims come at lag 0, so March's 8 become 10. A ledger row earns base + 1 - 1 - 1.
+    picks = [(-1, "Water", 0.4), (-1, "Water", 0.4), (-1, "Water", 0.7), (-1, "Water", None)]
+    forecast = small_forecast(
+        spark,
+        claims=[claim(0, claim_count=8.0), claim(1, claim_count=8.0), claim(1, 1, claim_count=4.0)],
+        premiums=[premium(0, earned_base=Decimal(1001))] * 2 + [premium(1)],
+        loss_ratio_picks=[
+            {"accident_month": month(offset), "segment": segment, "loss_ratio": pick}
+            for offset, segment, pick in [*picks, (-2, "water", 0.9)]
+        ],
+    )
+    result = profitability.severity_from_loss_ratio(
+        forecast.ultimates, forecast.monthly_premiums, forecast.warehouse["loss_ratio_picks"]
+    )
+    february, march = values(result, "earned_premium", "ultimate_loss", "severity")
+    assert february == (0, None, None)
+    assert march[0] == 2000 and march[1:] == pytest.approx((1000, 100))
+
+
+def test_no_reserve_is_held_for_a_loss_dated_in_the_future(spark):
+    # Of 100 claims, 1 has lag -1 and 79 have lag 0. March's 40 thus become 50, and 10 are to come.
+    settled = {"claim_status": "closed", "total_incurred": Decimal(6000)}
+    claims = [claim(-1, -1), claim(0, claim_count=40.0), claim(1, claim_count=39.0)]
+    forecast = small_forecast(spark, claims=[*claims, claim(1, 1, claim_count=20.0, **settled)])
+    costs = forecast.claims_for_runs(profitability.settled_costs(forecast.coded_claims))
+    result = profitability.unreported_loss_reserve(forecast.ultimates, costs)
+    assert values(result, "accident_month", "future_dated", "reserve") == [
+        (month(-2), False, 0),
+        (month(-1), False, pytest.approx(10 * 300)),
+        (month(0), True, 0),
+    ]
+
+
+def test_the_newest_snapshot_is_not_known_to_be_complete(spark):
+    early = [claim(claim_number=name, date_knowledge=FEBRUARY) for name in "abc"]
+    later = [claim(claim_number=name) for name in "abcd"] + [claim(0, claim_number="e")]
+    result = restatements.snapshot_completeness(table(spark, "claims", early + later))
+    found = values(result, "date_knowledge", "follow_up_days", "notified_claims", "missing_share")
+    assert found == [(FEBRUARY, 31, 4, 0.25), (SNAPSHOT, 0, 1, None)]
+
+
+def test_exposure_stands_in_for_what_is_not_yet_reported(spark):
+    # 20 claims on 60 + 0.8 * 50 of exposure make 0.2, and March lacks a fifth of its 50.
+    forecast = small_forecast(
+        spark,
+        claims=[claim(0)] * 4 + [claim(1)] * 12 + [claim(1, lag=1)] * 4,
+        premiums=[premium(0, earned_exposure=Decimal(50)), premium(1, earned_exposure=Decimal(60))],
+    )
+    result = reserving.exposure_based_ultimates(forecast.ultimates, forecast.monthly_exposure)
+    assert values(result, "expected_frequency") == pytest.approx([0.2, 0.2])
+    assert values(result, "ultimate_claims") == pytest.approx([4 + 0.2 * 10, 16])
+
+
+def test_missing_months_shorten_the_trailing_year(spark):
+    months = [(month(-13), 1, 10), (month(-12), 3, 10), (month(-2), 2, None), (month(-1), 7, 30)]
+    schema = "accounting_month date, reported_claims double, earned_exposure double"
+    result = experience.rolling_frequency(run_frame(spark, schema, months))
+    assert values(result, "accounting_month", "months_used", "frequency", "year_on_year") == [
+        (month(-13), 1, 1 / 10, None),
+        (month(-12), 2, 4 / 20, None),
+        (month(-2), 3, 6 / 20, None),
+        (month(-1), 3, 12 / 40, pytest.approx(3)),
+    ]
+
+
+def test_tenure_turns_with_the_twelfth_month_boundary(spark):
+    forecast = small_forecast(
+        spark,
+        policies=[{"policy_id": 1, "policy_group_id": 9}],
+        policy_groups=[{"policy_group_id": 9, "date_first_effective": date(2020, 3, 31)}],
+        claims=[claim(0, policy_id=1), claim(1, 1, policy_id=1), claim(13, policy_id=1), claim()],
+        premiums=[premium(age, earned_exposure=Decimal(2)) for age in (-1, 0, 1, 12)],
+    )
+    assert values(experience.frequency_by_tenure(forecast), "tenure_years", "frequency") == [
+        (None, None),
+        (-1, None),
+        (0, 1 / 4),
+        (1, 1 / 2),
+    ]
+
+
+def test_losses_and_expenses_are_shares_of_the_premium_of_elapsed_months(spark):
+    forecast = small_forecast(
+        spark,
+        claims=[
+            claim(claim_count=0.5, total_incurred=Decimal(50)),
+            claim(peril="hail", total_incurred=Decimal(100)),
+        ],
+        premiums=[premium(earned_base=Decimal(201), earned_exposure=Decimal(2)), premium(-1)],
+        expense_loads=[{**premium(), "expense_load_digital": Decimal(10)}],
+    )
+    rollup = premium_exposure_rollup(forecast.ledger, forecast.warehouse["expense_loads"])
+    result = profitability.accident_month_loss_ratio(forecast.coded_claims, rollup)
+    ratios = values(result, "noncat_loss_ratio", "total_loss_ratio", "expense_ratio")
+    assert ratios == [(50 / 200, 150 / 200, 20 / 200)]
+
+
+def test_each_claim_rolls_forward_by_the_first_movement_that_applies(spark):
+    before = [("gone", 1, 10), ("split", 1, 10), ("dearer", 1, 10), ("same", 1, 10)]
+    after = [("new", 1, 5), ("split", 0.5, 30), ("dearer", 1, 20), *[("same", 0.5, 5)] * 2]
+    rows = [
+        claim(claim_number=name, date_knowledge=day, claim_count=part, total_incurred=Decimal(cost))
+        for day, claims in ((FEBRUARY, before), (SNAPSHOT, after))
+        for name, part, cost in claims
+    ]
+    result = restatements.claims_snapshot_rollforward(table(spark, "claims", rows))
+    assert values(result, "movement", *result.columns[3:]) == [
+        ("added", 1, 0, 1, 0, 5),
+        ("removed", 1, 1, 0, 10, 0),
+        ("revalued", 1, 1, 1, 10, 20),
+        ("reweighted", 1, 1, 0.5, 10, 30),
+        ("unchanged", 1, 1, 1, 10, 10),
+    ]
+
+
+def test_methods_are_judged_on_the_complete_months_that_all_of_them_forecast(spark):
+    parts = "report_month date, nonlagged_claims double, runoff_claims double, total_claims double"
+    usual = [(month(0), 80, 10, 90), (month(1), 70, 10, 130), (month(3), 1, 1, 2)]
+    outlooks = {
+        "long": run_frame(spark, parts, [*usual, (month(2), 1, 1, 2)]),
+        "short": run_frame(spark, parts, usual),
+    }
+    counted = [(month(n), 100) for n in range(4)]
+    actual = run_frame(spark, "report_month date, claim_count double", counted)
+    result = backtests.method_accuracy(outlooks, actual, until=month(3)).where("method = 'long'")
+    assert values(result, "future_lags", "months_tested", "bias", "absolute_error") == [
+        (False, 2, -30 / 200, 30 / 200),
+        (True, 2, 20 / 200, 40 / 200),
+    ]

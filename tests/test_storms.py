@@ -39,8 +39,10 @@ def test_storms_of_the_sample_book(spark, sample_dir):
     assert sorted(map(tuple, queries.storm_clusters(spark, sample_dir).collect())) == expected
 
 
-@pytest.mark.parametrize("tile_side", [1, 4, 100])
-def test_storms_do_not_depend_on_the_tiles(spark, tile_side):
+@pytest.mark.parametrize(
+    ("tile_side", "edges_per_task"), [(1, 10**6), (4, 10**6), (4, 20), (100, 10**6)]
+)
+def test_storms_do_not_depend_on_the_tiles(spark, tile_side, edges_per_task):
     dice = Random(7)
     scattered = [[dice.randint(-8, 8) for _ in range(3)] for _ in range(420)]
     diagonal = [[20 + step, 150 - step, step - 150] for step in range(300)]
@@ -54,7 +56,7 @@ def test_storms_do_not_depend_on_the_tiles(spark, tile_side):
         )
         for day, x, y in scattered + diagonal + extreme
     ]
-    clusters = storm_clusters(table(spark, "claims", rows), tile_side)
+    clusters = storm_clusters(table(spark, "claims", rows), tile_side, edges_per_task)
     assert sorted(map(tuple, clusters.collect())) == flood_fill(rows)
 
 
