@@ -70,9 +70,10 @@ class Shards:
 
 
 def deliver(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by the shard that their column ``to`` names, with a task for each shard."""
+    """Group rows by the shard that their column ``to`` names. Tasks get equally many shards."""
+    tasks = min(shards, shuffle_partitions(rows))
     # Naming the columns anew lets Spark tell two sides apart that stem from the same rows.
-    return rows.toDF(*rows.columns).repartitionById(shards, "to").groupBy("to")
+    return rows.toDF(*rows.columns).repartitionById(tasks, "to").groupBy("to")
 
 
 def parcel_schema(*columns: str) -> str:
