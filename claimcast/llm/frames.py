@@ -25,7 +25,7 @@ class Carrier:
         self.rows = table.toDF(*self._aliases)
 
     def restore(self, result: DataFrame, *added: str) -> DataFrame:
-        """The table's columns that ``result`` still has, then ``added``, which replace namesakes."""
+        """The table's columns that ``result`` still has, then ``added`` in place of namesakes."""
         own = [
             F.col(alias).alias(name)
             for alias, name in zip(self._aliases, self._names)

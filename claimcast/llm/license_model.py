@@ -45,7 +45,7 @@ class LicenseModel:
 
 
 def word_grams(text: Column, vocabulary: Sequence[str] | None = None) -> Column:
-    """The distinct lower-cased words and pairs of neighbouring words, or those in ``vocabulary``."""
+    """The distinct lower-cased words and pairs of neighbours, or just those in ``vocabulary``."""
 
     def grams(words: Column) -> Column:
         pairs = F.zip_with(
@@ -82,9 +82,8 @@ def train_license_model(
         max_paragraphs: The most corpus paragraphs to learn from. They are chosen by hash.
     """
     spark, templates = docs.sparkSession, list(templates or license_templates())
-    worded = constant_table(
-        spark, [*templates, *((UNKNOWN, text) for text in NEAR_MISSES)], "family string, text string"
-    )
+    wordings = [*templates, *((UNKNOWN, text) for text in NEAR_MISSES)]
+    worded = constant_table(spark, wordings, "family string, text string")
     parsed = worded.select("family", word_grams(F.col("text"))).collect()
     vocabulary = sorted({gram for _, grams in parsed for gram in grams}, key=lambda g: (len(g), g))
     classes = [UNKNOWN, *sorted({family for family, _ in templates})]
@@ -92,13 +91,14 @@ def train_license_model(
         [[gram for gram in grams if " " in gram] for family, grams in parsed if family == name]
         for name in classes[1:]
     ]
-    if not all(notice for notices in pairs for notice in notices):
+    notices = [set(notice) for own in pairs for notice in own]
+    if not all(notices):
         raise ValueError("a template needs at least two words")
 
-    prose = _prose(docs, vocabulary, [set(notice) for own in pairs for notice in own], max_paragraphs)
+    prose = _prose(docs, vocabulary, notices, max_paragraphs)
     examples = [
         (classes.index(family), text, number % _CALIBRATE_ONE_IN == _CALIBRATE_ONE_IN - 1)
-        for number, (family, text) in enumerate(_examples(templates, prose))
+        for number, (family, text) in enumerate(_examples(wordings, prose))
     ]
     table = constant_table(spark, examples, "label int, text string, held_out boolean")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
@@ -109,8 +109,8 @@ def train_license_model(
         family="multinomial", regParam=1e-4, standardization=False, tol=1e-3
     )
     fitted = regression.fit(features.where(~F.col("held_out")))
-    held_out = fitted.transform(features.where("held_out")).select("rawPrediction", "label").collect()
-    scale, offsets = _calibrate(*map(np.array, zip(*held_out)))
+    held_out = fitted.transform(features.where("held_out")).select("rawPrediction", "label")
+    scale, offsets = _calibrate(*map(np.array, zip(*held_out.collect())))
     return LicenseModel(
         classes,
         vocabulary,
@@ -125,16 +125,17 @@ def _prose(docs: DataFrame, vocabulary: list[str], notices: list[set[str]], most
     some = bounded_sample(docs.select(text_of().alias("text")), most, "text")
     paragraphs = some.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
     chosen = paragraphs.orderBy(F.xxhash64("text")).limit(most)
+    described = chosen.select("text", word_grams(F.col("text"), vocabulary))
     return [
         text
-        for text, grams in sorted(chosen.select("text", word_grams(F.col("text"), vocabulary)).collect())
+        for text, grams in sorted(described.collect())
         if all(2 * len(notice.intersection(grams)) < len(notice) for notice in notices)
     ]
 
 
-def _examples(templates: list[tuple[str, str]], prose: list[str]) -> Iterator[tuple[str, str]]:
+def _examples(wordings: list[tuple[str, str]], prose: list[str]) -> Iterator[tuple[str, str]]:
     draw = random.Random(0)
-    for family, text in [*templates, *((UNKNOWN, text) for text in NEAR_MISSES)]:
+    for family, text in wordings:
         yield family, text
         for _ in range(_VARIANTS - 1):
             words = [word for word in text.split() if draw.random() >= _DROPOUT]

@@ -40,7 +40,8 @@ def scan_licenses(
         return let(features, lambda grams: _finding(model, grams, number))
 
     def confirmed(finding: Column) -> Column:
-        return (finding["probability"] >= min_probability) & (finding["similarity"] >= min_similarity)
+        likely = finding["probability"] >= min_probability
+        return likely & (finding["similarity"] >= min_similarity)
 
     carrier = Carrier(docs, "text")
     findings = F.filter(F.transform(F.split(text_of(), paragraph_break), judge), confirmed)

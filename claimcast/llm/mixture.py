@@ -59,7 +59,7 @@ class RoundRobin:
         return windows[taken], (filled - (room_after - room))[taken], served[taken]
 
     def _progress(self, queue: int, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The room offered to a queue, and the tokens that it has served, of the first ``packed``."""
+        """Of the first ``packed`` places, how many a queue was offered and how many it took."""
         room = np.minimum(packed, sum(self._tokens))
         for earlier in self.turns[: self.turns.index(queue)]:
             room = room - self._served(earlier, room)

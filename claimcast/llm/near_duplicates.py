@@ -126,14 +126,14 @@ def _profiles(shard: int, docs: pa.Table, census: pa.Table, width: int, percent:
     times = frequencies(shingles, census)
     is_shared = times > 1
     shingles, times = shingles[is_shared], times[is_shared]
-    bounds = offsets_of(is_shared)[offsets].tolist()
+    bounds, sizes = offsets_of(is_shared)[offsets].tolist(), np.diff(offsets).tolist()
 
     profiles, seen = [], set()
-    for row, (doc_id, size) in enumerate(zip(docs["doc_id"].to_pylist(), np.diff(offsets).tolist())):
+    for row, (doc_id, size) in enumerate(zip(docs["doc_id"].to_pylist(), sizes)):
         profile = {"doc_id": doc_id, "size": size}
         own = slice(bounds[row], bounds[row + 1])
         tokens = shingles[own]
-        spare = len(tokens) - -(-percent * size // 100)
+        spare = len(tokens) - (percent * size + 99) // 100
         if size and spare >= 0 and doc_id is not None:
             digest = xxh3_128_digest(tokens.tobytes() + size.to_bytes(8))
             profile |= {"node": shard << 32 | row, "digest": digest}

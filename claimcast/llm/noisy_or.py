@@ -48,9 +48,11 @@ def fit_noisy_or(
         logits = bias + np.bincount(holder, weights[feature], len(bag))
         hazards = np.logaddexp(0, logits)
         total = np.clip(np.bincount(bag, times * hazards, len(labels)), 1e-12, 50)
-        by_logit = np.where(positive, -1 / np.expm1(total), 1)[bag] * times * np.exp(logits - hazards)
+        by_total = np.where(positive, -1 / np.expm1(total), 1)
+        by_logit = by_total[bag] * times * np.exp(logits - hazards)
         by_weight = np.bincount(feature, by_logit[holder], len(hints)) * (weights > 0)
-        gradient = np.r_[by_logit.sum(), by_weight @ hints, by_weight] + (values - assumed) / leeway**2
+        gradient = np.r_[by_logit.sum(), by_weight @ hints, by_weight]
+        gradient += (values - assumed) / leeway**2
 
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)

@@ -75,8 +75,8 @@ def train_toxicity_model(
         .agg(F.max("text").alias("text"))
         .repartition(shuffle_partitions(docs), "doc_id")
     )
-    hints = _log_ratios(sample, max_features)
-    features = list(hints)
+    log_ratios = _log_ratios(sample, max_features)
+    features, hints = list(log_ratios), np.array(list(log_ratios.values()))
 
     @F.arrow_udf(from_arrow_type(_KINDS))
     def kinds_of_sentence(texts):
@@ -91,7 +91,7 @@ def train_toxicity_model(
         for bag, (_, _, kinds) in enumerate(bags)
         for found, times in kinds
     ]
-    bias, weights = fit_noisy_or(instances, [bag.toxic for bag in bags], np.array([*hints.values()]))
+    bias, weights = fit_noisy_or(instances, [bag.toxic for bag in bags], hints)
     return ToxicityModel(bias, dict(zip(features, weights.tolist())))
 
 
@@ -188,4 +188,5 @@ def _log_ratios(sample: DataFrame, most: int) -> dict[str, float]:
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
     clear = counts.where((ratio >= _LEAST_RATIO) & (evidence >= _LEAST_EVIDENCE))
-    return dict(clear.orderBy(evidence.desc(), "feature").select("feature", F.log(ratio)).take(most))
+    best_first = clear.orderBy(evidence.desc(), "feature")
+    return dict(best_first.select("feature", F.log(ratio)).take(most))

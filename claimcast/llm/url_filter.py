@@ -72,10 +72,10 @@ def rule_index(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     choices = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(_ANY)))
     options = rules.select("kind", "rule", "verdict", "regex", F.explode(choices).alias("token"))
     wanted = materialize(options.select("token").distinct())
-    counts = lookup_join(tokens.select("token"), wanted, ["token"], "inner").groupBy("token").count()
+    seen = lookup_join(tokens.select("token"), wanted, ["token"], "inner")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        lookup_join(options, materialize(counts), ["token"])
+        lookup_join(options, materialize(seen.groupBy("token").count()), ["token"])
         .groupBy("kind", "rule", "verdict", "regex")
         .agg(F.min(rarity)["token"].alias("token"))
     )

@@ -55,13 +55,10 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     tied_left, tied_right = pattern.startswith("|"), pattern.endswith("|")
     body = F.regexp_replace(pattern, r"\A\|\|?|\|\z", "")
     wild = F.replace(_escaped(body), F.lit(r"\*"), F.lit(".*"))
-    regex = F.concat(
-        F.lit("(?is)"),
-        F.when(pattern.startswith("||"), _AT_HOST_OR_SUBDOMAIN).when(tied_left, r"\A").otherwise(""),
-        F.replace(wild, F.lit(r"\^"), F.lit(_SEPARATOR)),
-        F.when(tied_right, r"\z").otherwise(""),
-    )
-    literal = F.concat(F.when(tied_left, "").otherwise("*"), body, F.when(tied_right, "").otherwise("*"))
+    start = F.when(pattern.startswith("||"), _AT_HOST_OR_SUBDOMAIN).when(tied_left, r"\A")
+    middle = F.replace(wild, F.lit(r"\^"), F.lit(_SEPARATOR))
+    regex = F.concat_ws("", F.lit("(?is)"), start, middle, F.when(tied_right, r"\z"))
+    literal = F.concat_ws("", F.when(~tied_left, "*"), body, F.when(~tied_right, "*"))
     return _rules(patterns.where(pattern != ""), "pattern", pattern, regex, literal)
 
 

@@ -66,7 +66,8 @@ def test_matches_a_dictionary_with_and_without_spilling(spark, trie_bytes):
 
 def test_other_columns_are_carried_and_an_empty_table_stays_empty(spark):
     row = exact_duplicates(with_clashing_columns(documents(spark, [(1, "a  b", None)]))).first()
-    assert (row.text, row.source, row.lane, row.kept, row.keep_id) == ("a  b", None, "mine", True, 1)
+    assert (row.text, row.source, row.lane) == ("a  b", None, "mine")
+    assert (row.kept, row.keep_id) == (True, 1)
     assert exact_duplicates(documents(spark, [])).collect() == []
 
 

@@ -68,8 +68,9 @@ def test_any_stretch_of_a_queue_is_placed_as_the_loop_would(queues, window, data
 
 def test_every_id_is_packed_once_and_alike_under_any_partitioning(spark, path, ids_of):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, prose(draw, 20_000), *(prose(draw, draw.randrange(90)) for _ in range(200))]
-    rows = [(n, text, draw.choice(["a", "a", "b", None, f"rare{n}"])) for n, text in enumerate(texts)]
+    texts = [*ODD_TEXTS, prose(draw, 20_000)]
+    texts += [prose(draw, draw.randrange(90)) for _ in range(200)]
+    rows = [(n, text, draw.choice([*"aab", None, f"rare{n}"])) for n, text in enumerate(texts)]
     pieces = pack_mixture(with_clashing_columns(documents(spark, rows)), path, window=64)
     found = sorted(pieces.collect(), key=lambda piece: (piece.doc_id, piece.start))
     again = pack_mixture(documents(spark, rows[::-1], 5), path, window=64, shard_tokens=4000)

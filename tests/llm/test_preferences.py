@@ -20,7 +20,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 def formatted(spark):
     def run(chosen, rejected, **settings):
         schema = "conv_id long, turn long, role string, text string"
-        sides = (with_clashing_columns(spark.createDataFrame(s, schema)) for s in (chosen, rejected))
+        tables = (spark.createDataFrame(rows, schema) for rows in (chosen, rejected))
+        sides = map(with_clashing_columns, tables)
         result = format_preferences(*sides, tokenizer_file("byte_bpe_50k.json"), **settings)
         return result.orderBy("conv_id", "part").collect()
 

@@ -51,9 +51,10 @@ def test_recurring_lines_go_within_their_host_and_depleted_documents_with_them(s
     rows += [(n, bodies[0][::-1], "busy") for n in range(500, 550)]
     rows += [rows[0], (None, *rows[1][1:])]
     result = apply_quality_rules(documents(spark, rows))
-    found = {row.doc_id: (row.clean_text, row.n_removed_lines, row.kept) for row in result.collect()}
+    verdicts = result.select("doc_id", "clean_text", "n_removed_lines", "kept").collect()
+    found = {row.doc_id: row[1:] for row in verdicts}
 
-    assert result.count() == len(rows) and not runs_python(result)
+    assert len(verdicts) == len(rows) and not runs_python(result)
     assert all(found[n] == (f"{bodies[n]}\n\n42", 1, True) for n in range(300))
     assert found[None] == found[1]
     assert found[300] == (rows[300][1], 0, True)

@@ -27,9 +27,9 @@ def by_brute_force(rows, length):
             window = text[at : at + length]
             first[window] = min(first.get(window, doc_id), doc_id)
     for doc_id, text in texts:
-        gone = [False] * len(text)
+        gone, rank = [False] * len(text), math.inf if doc_id is None else doc_id
         for at in range(len(text) - length + 1):
-            if first.get(text[at : at + length], math.inf) < (math.inf if doc_id is None else doc_id):
+            if first.get(text[at : at + length], math.inf) < rank:
                 gone[at : at + length] = [True] * length
         runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, cut in zip(text, gone) if not cut)
@@ -38,7 +38,7 @@ def by_brute_force(rows, length):
 
 def outcome(result):
     return Counter(
-        (row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), bytes(row.kept_bytes))
+        (row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), row.kept_bytes)
         for row in result.collect()
     )
 

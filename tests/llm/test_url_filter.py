@@ -34,18 +34,19 @@ def test_the_longest_site_rule_wins_and_beats_any_pattern(spark):
         "http://planet/": ("planet", "/", None, "allow"),
         "http://a.io/?to=http://b.net/": ("a.io", "/", None, "allow"),
         "a\n://É\n.org/fr/\n": ("É\n.org", "/fr/\n", "org/fr/", "allow"),
-        "http://a.org/fr/a-very-long-pattern": ("a.org", "/fr/a-very-long-pattern", "org/fr/", "allow"),
+        "http://a.org/fr/a-long-pattern": ("a.org", "/fr/a-long-pattern", "org/fr/", "allow"),
         "http://whole.io#top": ("whole.io", "", "whole.io", "block"),
         "http://whole.iox/": ("whole.iox", "/", None, "allow"),
         "http://x.net/" + "a/" * 50_000: ("x.net", "/" + "a/" * 50_000, "net/", "block"),
-        "example.net/a-very-long-pattern": ("", "", "a-very-long-pattern", "block"),
+        "example.net/a-long-pattern": ("", "", "a-long-pattern", "block"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     tied = [("WHOLE.io", None, "allow"), ("whole.io", "", "block")]
     void = [(None, "/", "block"), ("planet", "/", None)]
-    sites = constant_table(spark, SITE_RULES + tied + void, "host string, path string, verdict string")
-    rules = site_rules(sites).union(blocking(spark, ["a-very-long-pattern", None, ""]))
+    columns = "host string, path string, verdict string"
+    sites = constant_table(spark, SITE_RULES + tied + void, columns)
+    rules = site_rules(sites).union(blocking(spark, ["a-long-pattern", None, ""]))
     result = filter_urls(pages(spark, cases), rules)
     found = result.select("url", "host", "path", "rule", "verdict").collect()
     assert {url: tuple(rest) for url, *rest in found} == cases
@@ -102,7 +103,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 def test_repeated_rows_and_other_columns_stay_and_empty_tables_are_fine(spark):
     rows = constant_table(spark, [(None, "http://a.io/")] * 300, "page_id long, url string")
     result = filter_urls(with_clashing_columns(rows), blocking(spark, []), default="block")
-    assert result.select("address", "host", "verdict").collect() == [("mine", "a.io", "block")] * 300
+    found = result.select("address", "host", "verdict").collect()
+    assert found == [("mine", "a.io", "block")] * 300
     assert filter_urls(pages(spark, []), blocking(spark, ["a"])).collect() == []
 
 
