@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from claimcast.llm.arrays import blocks, bytes_of, offsets_of
+from claimcast.llm.arrays import offsets_of
 from claimcast.llm.frames import Carrier, text_of
-from claimcast.llm.word_cache import BLOCK_BYTES, SPLIT_PATTERN, WordCache
+from claimcast.llm.word_cache import SPLIT_PATTERN, WordCache, in_blocks
 
 # The character of each byte: visible ASCII stands for itself, and the rest moves up by 256.
 _ALPHABET = "".join(chr(byte if 0x21 <= byte <= 0x7E else 0x100 + byte) for byte in range(256))
@@ -86,10 +86,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor, split = SentencePieceProcessor(model_proto=model), regex.compile(SPLIT_PATTERN)
-        cache = WordCache(lambda words: _encode_words(processor, split, words))
-        for texts in batches:
-            for first, end in blocks(bytes_of(texts)[1], BLOCK_BYTES):
-                yield cache.encode(texts[first:end])
+        cache = WordCache(lambda words: _encode_words(processor, split, words.to_pylist()))
+        return map(cache.encode, in_blocks(batches))
 
     carrier = Carrier(docs, "text")
     return carrier.restore(carrier.rows.withColumn("ids", ids_of(text_of().cast("binary"))), "ids")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from claimcast.llm.arrays import as_binary, blocks, bytes_of, offsets_of
+from claimcast.llm.arrays import as_binary, bytes_of, offsets_of
 from claimcast.llm.frames import constant, shuffle_partitions, text_of
 from claimcast.llm.mixture import RoundRobin
 from claimcast.llm.shards import deliver
 from claimcast.llm.token_ids import text_encoder
-from claimcast.llm.word_cache import BLOCK_BYTES
+from claimcast.llm.word_cache import in_blocks
 from claimcast.sources.workspace import materialize
 
 _PIECES = pa.schema(
@@ -127,17 +126,15 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 def _tokenized(docs: DataFrame, definition: str, end_id: int, stored_as: np.dtype) -> DataFrame:
     def tokenize(batches):
         encode = text_encoder(definition)
-        for batch in batches:
-            for first, end in blocks(bytes_of(batch["text"])[1], BLOCK_BYTES):
-                some = batch[first:end]
-                lists = encode(some["text"])
-                lengths = lists.value_lengths().to_numpy().astype(np.int64)
-                ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
-                yield (
-                    some.drop_columns("text")
-                    .append_column("doc_tokens", pa.array(lengths + 1))
-                    .append_column("ids", as_binary(ids.astype(stored_as), offsets_of(lengths + 1)))
-                )
+        for some in in_blocks(batches):
+            lists = encode(some["text"])
+            lengths = lists.value_lengths().to_numpy().astype(np.int64)
+            ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
+            yield (
+                some.drop_columns("text")
+                .append_column("doc_tokens", pa.array(lengths + 1))
+                .append_column("ids", as_binary(ids.astype(stored_as), offsets_of(lengths + 1)))
+            )
 
     rows = docs.select(
         F.col("doc_id").cast("long"),

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimcast.llm.arrays import blocks, bytes_of
 from claimcast.llm.frames import join_totals, text_of
 from claimcast.llm.token_ids import text_encoder
-from claimcast.llm.word_cache import BLOCK_BYTES
+from claimcast.llm.word_cache import in_blocks
 from claimcast.sources.workspace import materialize
 
 _SIDES = ("chosen", "rejected")
@@ -117,11 +116,9 @@ def _messages(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 def _rendered(messages: DataFrame, definition: str, template: ChatTemplate) -> DataFrame:
     def tokenize(batches):
         encode = text_encoder(definition)
-        for batch in batches:
-            for first, end in blocks(bytes_of(batch["text"])[1], BLOCK_BYTES):
-                some = batch[first:end]
-                some = some.append_column("head", encode(some["heading"]))
-                yield some.append_column("body", encode(some["text"]))
+        for some in in_blocks(batches):
+            headed = some.append_column("head", encode(some["heading"]))
+            yield headed.append_column("body", encode(some["text"]))
 
     start_id = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
     headed = messages.withColumn("heading", F.concat("role", F.lit("\n")))

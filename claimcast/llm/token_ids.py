@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from claimcast.llm.word_cache import WordCache
+from claimcast.llm.arrays import bytes_of, offsets_of
+from claimcast.llm.word_cache import WordCache, unbroken_runs
 
-_WORDS_PER_LINE = 128
+_RUNS_PER_LINE = 16
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
@@ -20,6 +23,8 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
     No special token is added, and one that is spelled out in a text counts as ordinary text.
     """
+    # A task has one core. More threads would only bring memory of their own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -33,18 +38,19 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     if not _is_plain_byte_level(tokenizer):
         return encode_whole
 
+    # The library's own cache would never be hit, and it outlives the tokenizer in a reused worker.
+    tokenizer.model._resize_cache(0)
     # A byte-level token is spelled with one character for each of its bytes.
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        strings = [word.decode() for word in words]
-        lines = [strings[at : at + _WORDS_PER_LINE] for at in range(0, len(words), _WORDS_PER_LINE)]
+    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        runs = unbroken_runs(words).cast(pa.string()).to_pylist()
+        lines = [runs[at : at + _RUNS_PER_LINE] for at in range(0, len(runs), _RUNS_PER_LINE)]
         encoded = tokenizer.encode_batch_fast(lines, is_pretokenized=True, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.int32)
-        ends = np.cumsum(token_bytes[ids]).searchsorted(np.cumsum(list(map(len, words))), "right")
-        return ids, np.diff(ends, prepend=0)
+        return ids, np.diff(offsets_of(token_bytes[ids]).searchsorted(bytes_of(words)[1]))
 
     return WordCache(encode_words).encode
 
@@ -53,6 +59,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     split = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
+        and isinstance(tokenizer.model, BPE)
         and isinstance(split, ByteLevel)
         and split.use_regex
         and not split.add_prefix_space

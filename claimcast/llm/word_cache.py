@@ -7,19 +7,19 @@ end to end, are the ids of the whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from claimcast.llm.arrays import as_binary, bytes_of, is_space, offsets_of
+from claimcast.llm.arrays import as_binary, blocks, bytes_of, is_space, offsets_of
 
 # The pre-tokens of byte-level BPE vocabularies: contractions, words, numbers, symbols and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 8 << 20
-_CACHE_BYTES = 24 << 20
+_BLOCK_BYTES = 4 << 20
+_CACHE_BYTES = 14 << 20
 _WORDS_PER_CALL = 1 << 14
 
 # The first bytes of the UTF-8 characters beyond ASCII that can be white space.
@@ -31,6 +31,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_blocks(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Cut arrays of texts, or batches with a ``text``, into parts that are cheap to encode."""
+    for batch in batches:
+        texts = batch if isinstance(batch, pa.Array) else batch["text"]
+        yield from (batch[first:end] for first, end in blocks(bytes_of(texts)[1], _BLOCK_BYTES))
+
+
 class WordCache:
     """Encodes texts through a function of words, whose answers it keeps within a fixed size.
 
@@ -38,19 +45,19 @@ class WordCache:
         encode_words: Returns the ids of some words end to end, and the number of ids of each.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Null is empty. Pass about :data:`BLOCK_BYTES` at a time."""
+        """The ids of each text. Null is empty. Memory follows the size of ``texts``."""
         data, bounds = bytes_of(texts)
         cuts = _word_bounds(data, bounds)
         coded = pa.concat_arrays([self._words, as_binary(data, cuts)]).dictionary_encode()
         known, parts = len(self._words), [self._ids]
         for first in range(known, len(coded.dictionary), _WORDS_PER_CALL):
-            ids, counts = self._encode_words(coded.dictionary.slice(first, _WORDS_PER_CALL).tolist())
+            ids, counts = self._encode_words(coded.dictionary.slice(first, _WORDS_PER_CALL))
             parts.append(pa.ListArray.from_arrays(offsets_of(counts), ids.astype(np.int32)))
         self._words, self._ids = coded.dictionary, pa.concat_arrays(parts)
         by_word = self._ids.take(coded.indices[known:])
@@ -63,6 +70,15 @@ class WordCache:
         return pa.ListArray.from_arrays(offsets, by_word.values)
 
 
+def unbroken_runs(words: pa.Array) -> pa.Array:
+    """The words joined into fewer strings, wherever the pattern is sure to part them again."""
+    data, bounds = bytes_of(words)
+    joins = np.isin(bounds, _word_bounds(data, bounds[[0, -1]])[1:-1])
+    # A cut rests on the two bytes after it, which must not end up in different strings.
+    joins[:-1] &= np.diff(bounds) > 1
+    return as_binary(data, bounds[~joins])
+
+
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, before the last of a run of spaces, and between a letter and a stop."""
     space = is_space(data)
