@@ -25,6 +25,9 @@ SHARD_BYTES = 8 << 20
 _SMALLEST_SHARD_BYTES = 64 << 10
 _ROW_BYTES = 64
 
+# The counts that the one byte of a census answer can stand for: four steps to each doubling.
+_LEVELS = np.exp2(np.arange(256) / 4).astype(np.float32)
+
 
 class Shards:
     """Rows with ``doc_id`` and ``text``, dealt by a hash of both into shards of even size.
@@ -117,7 +120,7 @@ def frequencies(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     low 32 bits are counted together.
     """
     levels = unpack(answers.sort_by("sender"), "level", np.uint8)
-    return np.exp2(levels / np.float32(4))[np.unique(keys, return_inverse=True)[1]]
+    return _LEVELS[levels][np.unique(keys, return_inverse=True)[1]]
 
 
 def _report(shard: int, keys: np.ndarray, receivers: int) -> pa.Table:
@@ -129,5 +132,5 @@ def _report(shard: int, keys: np.ndarray, receivers: int) -> pa.Table:
 def _tally(receiver: int, reports: pa.Table) -> pa.Table:
     _, key = np.unique(unpack(reports, "fingerprint", np.uint32), return_inverse=True)
     totals = np.bincount(key, unpack(reports, "times", np.uint32))
-    levels = np.ceil(4 * np.log2(totals)).astype(np.uint8)
+    levels = _LEVELS.searchsorted(totals).astype(np.uint8)
     return pack(receiver, senders(reports, "times", np.uint32), level=levels[key])
