@@ -24,9 +24,12 @@ from claimcast.llm.frames import shuffle_partitions
 SHARD_BYTES = 8 << 20
 _SMALLEST_SHARD_BYTES = 64 << 10
 _ROW_BYTES = 64
+_MOST_DIRECT_RECEIVERS = 16_384
 
 # The counts that the one byte of a census answer can stand for: four steps to each doubling.
 _LEVELS = np.exp2(np.arange(256) / 4).astype(np.float32)
+_REPORTS = "to int, sender int, fingerprint binary, times binary"
+_ANSWERS = "to int, sender int, level binary"
 
 
 class Shards:
@@ -65,11 +68,40 @@ class Shards:
     def census(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count well-mixed 64-bit keys over all shards. :func:`frequencies` reads the answers."""
         count = self.count
-        reports = self._docs.applyInArrow(
-            lambda key, docs: _report(key[0].as_py(), keys_of(docs), count),
-            parcel_schema("fingerprint", "times"),
-        )
-        return self.receive(reports, _tally, parcel_schema("level"))
+        if count > _MOST_DIRECT_RECEIVERS:
+            return self._census_by_relays(keys_of)
+
+        def report(shard: tuple, docs: pa.Table) -> pa.Table:
+            return _report(shard[0].as_py(), *np.unique(keys_of(docs), return_counts=True), count)
+
+        return self.receive(self._docs.applyInArrow(report, _REPORTS), _tally, _ANSWERS)
+
+    def _census_by_relays(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        """Count in two hops, since among very many receivers a parcel would hold a single key.
+
+        Shards form teams of the square root of their number. A team has as many relays, each of
+        which merges one range of the team's keys, reports them, and hands the answers back.
+        """
+        team = math.isqrt(self.count - 1) + 1
+
+        def hand_in(shard: tuple, docs: pa.Table) -> pa.Table:
+            keys, times = np.unique(keys_of(docs), return_counts=True)
+            to = shard[0].as_py() // team * team + receiver_of(keys, team)
+            return pack(shard[0].as_py(), to, key=keys, times=times.astype(np.uint32))
+
+        def pass_on(relay: tuple, mail: pa.Table) -> pa.Table:
+            keys, key = np.unique(unpack(mail, "key", np.uint64), return_inverse=True)
+            times = np.bincount(key, unpack(mail, "times", np.uint32))
+            return _report(relay[0].as_py(), keys, times, team**2)
+
+        def hand_back(relay: tuple, mail: pa.Table, answers: pa.Table) -> pa.Table:
+            levels = _levels(unpack(mail, "key", np.uint64), answers)
+            return pack(relay[0].as_py(), senders(mail, "key", np.uint64), level=levels)
+
+        handed_in = self._docs.applyInArrow(hand_in, parcel_schema("key", "times"))
+        relays = deliver(handed_in, self.count)
+        answers = self.receive(relays.applyInArrow(pass_on, _REPORTS), _tally, _ANSWERS)
+        return relays.cogroup(deliver(answers, self.count)).applyInArrow(hand_back, _ANSWERS)
 
 
 def deliver(rows: DataFrame, shards: int) -> GroupedData:
@@ -119,14 +151,19 @@ def frequencies(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     are rounded up by less than a fifth. The rare keys that agree in both their receiver and their
     low 32 bits are counted together.
     """
+    return _LEVELS[_levels(keys, answers)]
+
+
+def _levels(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """In the order of their senders, the answers follow the sorted distinct keys."""
     levels = unpack(answers.sort_by("sender"), "level", np.uint8)
-    return _LEVELS[levels][np.unique(keys, return_inverse=True)[1]]
+    return levels[np.unique(keys, return_inverse=True)[1]]
 
 
-def _report(shard: int, keys: np.ndarray, receivers: int) -> pa.Table:
-    keys, times = np.unique(keys, return_counts=True)
+def _report(sender: int, keys: np.ndarray, times: np.ndarray, receivers: int) -> pa.Table:
+    times = np.minimum(times, np.iinfo(np.uint32).max).astype(np.uint32)
     to = receiver_of(keys, receivers)
-    return pack(shard, to, fingerprint=keys.astype(np.uint32), times=times.astype(np.uint32))
+    return pack(sender, to, fingerprint=keys.astype(np.uint32), times=times)
 
 
 def _tally(receiver: int, reports: pa.Table) -> pa.Table:
