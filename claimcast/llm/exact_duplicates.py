@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -105,8 +105,9 @@ def _settle(entries: Iterable[Entry], trie_bytes: int) -> Iterator[tuple[Entry,
 
 
 def _in_batches(
-    work, trie_bytes: int, batches: Iterator[pa.RecordBatch]
+    work: Callable, trie_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Run :func:`_combine` or :func:`_settle` over a partition, a bounded batch at a time."""
     entries = (
         entry
         for batch in batches

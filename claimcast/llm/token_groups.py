@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.llm.arrays import run_starts
 from claimcast.llm.frames import join_totals
 from claimcast.sources.workspace import materialize
 
@@ -118,15 +119,19 @@ class _Group:
         nodes, sizes, copies, tokens = zip(*members)
         self._nodes, self._sizes, self._copies = map(np.array, (nodes, sizes, copies))
         self._percent, self._smallest = percent, min(sizes)
-        self._union = np.unique(np.concatenate(tokens), return_counts=True)[0]
-        self._holders = np.zeros((len(self._union), -(-len(nodes) // 8)), np.uint8)
+        pooled = np.sort(np.concatenate(tokens))
+        self._union = pooled[run_starts(pooled)]
+        self._holders = np.zeros((len(self._union), (len(nodes) + 7) // 8), np.uint8)
         for seat, own in enumerate(tokens):
             self._holders[self._union.searchsorted(own), seat // 8] |= 128 >> seat % 8
         self._tree = self._nodes.copy()
         self._links = np.zeros(len(nodes), np.int64)
 
     def link(self, query: tuple, seats: int) -> Iterator[tuple]:
-        """Compare a set with the first members. It gets one edge to those already connected."""
+        """Compare a set with the first ``seats`` members, unless the union rules them all out.
+
+        Members that are already connected with each other need only one edge to it.
+        """
         node, size, copies, tokens = query
         places = self._union[:-1].searchsorted(tokens)
         places = places[self._union[places] == tokens]
