@@ -11,6 +11,7 @@ import base64
 import codecs
 import struct
 from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from claimcast.llm.arrays import offsets_of
+from claimcast.llm.arrays import as_binary, offsets_of
 from claimcast.llm.frames import Carrier, text_of
 from claimcast.llm.word_cache import SPLIT_PATTERN, WordCache, in_blocks
 
@@ -39,6 +40,7 @@ _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _TYPE_UNKNOWN = 1, 2, 3, 2
 _TRAINER_MODEL_TYPE, _MODEL_TYPE_BPE = 3, 2
 _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 1, 3, 4, 5
 
+_SPLIT = regex.compile(SPLIT_PATTERN)
 _WORDS_PER_LINE = 32
 
 
@@ -85,9 +87,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor, split = SentencePieceProcessor(model_proto=model), regex.compile(SPLIT_PATTERN)
-        cache = WordCache(lambda words: _encode_words(processor, split, words.to_pylist()))
-        return map(cache.encode, in_blocks(batches))
+        return map(_Codec(model).encode, in_blocks(batches))
 
     carrier = Carrier(docs, "text")
     return carrier.restore(carrier.rows.withColumn("ids", ids_of(text_of().cast("binary"))), "ids")
@@ -103,42 +103,70 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("binary")
     def bytes_for(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(_tokens(SentencePieceProcessor(model_proto=model)), pa.binary())
-        for lists in batches:
-            ids = lists.values
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-            parts = tokens.take(pc.if_else(known, ids, None))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
+        return map(_Codec(model).decode, batches)
 
     carrier = Carrier(rows, "ids")
     decoded = carrier.rows.withColumn("decoded", bytes_for(F.col("ids").cast("array<int>")))
     return carrier.restore(decoded, "decoded")
 
 
-def _spelled(raw: bytes) -> str:
-    return codecs.charmap_decode(raw, "strict", _ALPHABET)[0]
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """Do what :func:`encode` and then :func:`decode` do, with one Python worker for each task.
+
+    Returns:
+        For each row its ``doc_id``, its ``ids`` as little-endian unsigned 32-bit integers, and the
+        bytes ``decoded`` from them. Other columns are left out.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _Codec(model)
+        for some in in_blocks(batches):
+            ids = codec.encode(some["text"])
+            packed = as_binary(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+            decoded = codec.decode(ids)
+            yield pa.record_batch({"doc_id": some["doc_id"], "ids": packed, "decoded": decoded})
+
+    rows = docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
+    return rows.mapInArrow(both, "doc_id long, ids binary, decoded binary")
+
 
+class _Codec:
+    """The model as one task uses it."""
 
-def _tokens(processor: SentencePieceProcessor) -> Iterator[bytes]:
-    """The bytes of each id, by mapping the characters of its piece back."""
-    for piece in processor.id_to_piece(list(range(processor.unk_id()))):
-        yield bytes(map(_BYTE_OF.__getitem__, piece))
+    def __init__(self, model: bytes) -> None:
+        processor = SentencePieceProcessor(model_proto=model)
+        pieces = processor.id_to_piece(list(range(processor.unk_id())))
+        self._tokens = pa.array([bytes(map(_BYTE_OF.get, piece)) for piece in pieces], pa.binary())
+        self._words = WordCache(partial(_encode_words, processor))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._words.encode(texts)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.values
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        parts = self._tokens.take(pc.if_else(known, ids, None))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+
+def _spelled(raw: bytes) -> str:
+    return codecs.charmap_decode(raw, "strict", _ALPHABET)[0]
 
 
 def _encode_words(
-    processor: SentencePieceProcessor, split: regex.Pattern, words: list[bytes]
+    processor: SentencePieceProcessor, words: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     def pretokens(word: bytes) -> str:
         if word.removeprefix(b" ").isalpha():
             return _spelled(word) + _WORD_END
-        found = split.findall(word.decode(errors="surrogateescape"))
+        found = _SPLIT.findall(word.decode(errors="surrogateescape"))
         spelled = (_spelled(part.encode(errors="surrogateescape")) for part in found)
         return _PRETOKEN_END.join(spelled) + _WORD_END
 
-    ids = []
-    for first in range(0, len(words), _WORDS_PER_LINE):
-        ids += processor.encode("".join(map(pretokens, words[first : first + _WORDS_PER_LINE])))
+    marked, ids = list(map(pretokens, words.to_pylist())), []
+    for first in range(0, len(marked), _WORDS_PER_LINE):
+        ids += processor.encode("".join(marked[first : first + _WORDS_PER_LINE]))
     ids = np.array(ids, np.int32)
     is_token = ids < processor.unk_id()
     ends = offsets_of(is_token)[1:][ids == processor.piece_to_id(_WORD_END)]

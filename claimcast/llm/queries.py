@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,21 +58,16 @@ def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
     return near_duplicate_classes(docs, shingle_words=3, min_percent=90)
 
 
-def token_round_trip(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, location: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists):
-        digests = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-        return pa.array(digests, pa.string())
-
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    model = byte_bpe.serialize_model(ranks)
-    encoded = byte_bpe.encode(read_table(spark, location, "documents"), model)
-    return byte_bpe.decode(encoded, model).select(
+    docs = read_table(spark, location, "documents")
+    return byte_bpe.round_trip(docs, byte_bpe.serialize_model(ranks)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

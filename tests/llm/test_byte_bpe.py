@@ -41,11 +41,16 @@ def tokens():
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tokens):
     every_token = [token.decode(errors="ignore") for token in tokens]
     texts, model = awkward_texts() + every_token, byte_bpe.serialize_model(tokens)
-    encoded = byte_bpe.encode(documents(spark, list(enumerate(texts))), model)
+    docs = documents(spark, list(enumerate(texts)))
+    encoded = byte_bpe.encode(docs, model)
     rows = byte_bpe.decode(encoded, model).toArrow().sort_by("doc_id").to_pydict()
     assert rows["ids"] == list(map(by_tiktoken(tokens), texts))
     assert rows["decoded"] == [(text or "").encode() for text in texts]
 
+    at_once = byte_bpe.round_trip(with_clashing_columns(docs), model).toArrow().sort_by("doc_id")
+    assert at_once["ids"].to_pylist() == [struct.pack(f"<{len(ids)}I", *ids) for ids in rows["ids"]]
+    assert at_once["decoded"].to_pylist() == rows["decoded"]
+
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, tokens):
     lists = [([0, 1],), (None,), ([],), ([0, None],), ([-1],), ([len(tokens)],), ([2],)]
@@ -60,6 +65,7 @@ def test_other_columns_and_repeated_rows_are_carried_and_an_empty_table_stays_em
     rows = byte_bpe.encode(docs, model).select("doc_id", "kept", "ids").collect()
     assert rows == [(None, "mine", [0])] * 2
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), model), model).collect() == []
+    assert byte_bpe.round_trip(documents(spark, []), model).collect() == []
 
 
 def test_a_vocabulary_without_every_byte_is_refused(tmp_path):
