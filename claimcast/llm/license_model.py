@@ -97,12 +97,14 @@ def train_license_model(
 
     prose = _prose(docs, vocabulary, notices, max_paragraphs)
     examples = [
-        (classes.index(family), text, number % _CALIBRATE_ONE_IN == _CALIBRATE_ONE_IN - 1)
-        for number, (family, text) in enumerate(_examples(wordings, prose))
+        (classes.index(family), text, around, number % _CALIBRATE_ONE_IN == 0)
+        for number, (family, text, around) in enumerate(_examples(wordings, prose), 1)
     ]
-    table = constant_table(spark, examples, "label int, text string, held_out boolean")
+    columns = "label int, text string, around array<string>, held_out boolean"
+    grams = constant_table(spark, examples, columns).select(
+        "label", "held_out", F.array_union(word_grams(F.col("text")), "around").alias("grams")
+    )
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    grams = table.select("label", "held_out", word_grams(F.col("text")).alias("grams"))
     features = materialize(counter.transform(grams).drop("grams"))
 
     regression = LogisticRegression(
@@ -120,28 +122,33 @@ def train_license_model(
     )
 
 
-def _prose(docs: DataFrame, vocabulary: list[str], notices: list[set[str]], most: int) -> list[str]:
-    """A sample of paragraphs, less those with half the word pairs of some notice."""
+def _prose(
+    docs: DataFrame, vocabulary: list[str], notices: list[set[str]], most: int
+) -> list[list[str]]:
+    """The features of some paragraphs, less those with half the word pairs of a notice."""
     some = bounded_sample(docs.select(text_of().alias("text")), most, "text")
     paragraphs = some.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
     chosen = paragraphs.orderBy(F.xxhash64("text")).limit(most)
-    described = chosen.select("text", word_grams(F.col("text"), vocabulary))
+    described = materialize(chosen).select(word_grams(F.col("text"), vocabulary))
     return [
-        text
-        for text, grams in sorted(described.collect())
+        grams
+        for (grams,) in sorted(described.collect())
         if all(2 * len(notice.intersection(grams)) < len(notice) for notice in notices)
     ]
 
 
-def _examples(wordings: list[tuple[str, str]], prose: list[str]) -> Iterator[tuple[str, str]]:
+def _examples(
+    wordings: list[tuple[str, str]], prose: list[list[str]]
+) -> Iterator[tuple[str, str, list[str]]]:
+    """A family, a wording, and the features of the prose around it."""
     draw = random.Random(0)
     for family, text in wordings:
-        yield family, text
+        yield family, text, []
         for _ in range(_VARIANTS - 1):
             words = [word for word in text.split() if draw.random() >= _DROPOUT]
-            around = draw.choice(prose) if prose and draw.random() < 0.5 else ""
-            yield family, " ".join([around, *words, draw.choice(VERSIONS)])
-    yield from ((UNKNOWN, text) for text in prose)
+            around = draw.choice(prose) if prose and draw.random() < 0.5 else []
+            yield family, " ".join([*words, draw.choice(VERSIONS)]), around
+    yield from ((UNKNOWN, "", grams) for grams in prose)
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
