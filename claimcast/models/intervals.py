@@ -1,7 +1,8 @@
 """Prediction intervals for the claims reported in each coming month.
 
 The intervals are centered on the mid forecast with all late reports, since that is what will be
-counted. Three independent uncertainties add up to their variance:
+counted. Losses that are misdated into the future are not developed: the frequency already speaks
+for those months. Three independent uncertainties add up to the variance:
 
 * Chance: a count varies like a Poisson count.
 * Frequency: months differ by more than chance, their mean is only estimated, and a flat mean
@@ -49,6 +50,7 @@ def prediction_intervals(forecast: Forecast, levels: Sequence[int] = (80, 95)) -
     trials = scenario_grid(asked, fc_month=date_array(earlier))
     extended = Forecast(forecast.warehouse, asked.union(trials), forecast.config)
     extended.frequency = materialize(extended.frequency)
+    extended.ultimates = extended.ultimates.where(F.col("accident_month_age") >= 0)
     modeled = materialize(_modeled_errors(extended))
     calibration = _calibration(modeled.where(F.col("fc_month").isin(earlier)), extended)
 

@@ -301,6 +301,9 @@ def test_intervals_cover_later_counts_about_as_often_as_they_say(spark, large_di
     assert len(tested) > 100
     assert 0.70 <= tested.eval("low_80 <= actual_claims <= high_80").mean() <= 0.90
     assert tested.eval("low_95 <= actual_claims <= high_95").mean() >= 0.88
+    # A segment has 23 months here, of which a true 95% interval misses over 3 one time in 40.
+    missed = ~tested.eval("low_95 <= actual_claims <= high_95")
+    assert missed.groupby(tested["segment"]).sum().max() <= 3
 
 
 @pytest.mark.parametrize("rate", [0.00002, 0.002, 200.0])
