@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimcast.llm.frames import join_totals, text_of
+from claimcast.llm.arrays import blocks, bytes_of, offsets_of
+from claimcast.llm.frames import text_of
 from claimcast.llm.token_ids import text_encoder
-from claimcast.llm.word_cache import in_blocks
-from claimcast.sources.workspace import materialize
 
+_BLOCK_BYTES = 4 << 20
 _SIDES = ("chosen", "rejected")
 
 
@@ -42,7 +44,7 @@ def format_preferences(
 
     The sides are paired by ``conv_id`` and compared by ``turn`` number. The prompt ends before the
     first turn at which they differ in role or text, or which only one of them has. That turn is
-    found by aggregation, and each message is tokenized once, before a conversation is put together.
+    found from SHA-256 digests, so texts are shuffled once, and tokenized after they have arrived.
 
     A null role or text is empty. A message with a null ``conv_id`` or ``turn`` has no place and is
     left out. Repeated rows count once, and different messages with one turn number go by role and
@@ -55,8 +57,8 @@ def format_preferences(
         rejected: The others, likewise.
         tokenizer: A JSON file of the ``tokenizers`` library. Executors need not see it.
         template: See :class:`ChatTemplate`.
-        turns_per_row: A pair with more messages than this comes as several rows, each covering so
-            many turn numbers, to be joined in the order of ``part``.
+        turns_per_row: A row covers this many turn numbers, counted from 0. A longer pair comes as
+            several rows, to be joined in the order of ``part``.
 
     Returns:
         ``conv_id``, ``part``, ``fork_turn`` (null if the sides are equal), ``trainable`` (both
@@ -64,89 +66,95 @@ def format_preferences(
         ``rejected``, each with its ``_ids``; and ``chosen_mask`` and ``rejected_mask``, which are
         1 for each id that is learnt from.
     """
-    messages = materialize(_messages(chosen, rejected))
-    on_both = F.col("chosen") & F.col("rejected")
-    trained = F.col("role") == template.trained_role
-    fork = F.min(F.when(~on_both, F.col("turn")))
-    last_trained = [F.max(F.when(trained & F.col(side), F.col("turn"))) for side in _SIDES]
-    pairs = messages.groupBy("conv_id").agg(
-        fork.alias("fork_turn"),
-        ((last_trained[0] >= fork) & (last_trained[1] >= fork)).eqNullSafe(True).alias("trainable"),
-        F.min("turn").alias("first_turn"),
-        F.count("*").alias("messages"),
+    first, second = (_messages(rows, side) for rows, side in zip((chosen, rejected), _SIDES))
+    messages = first.unionByName(second).withColumn("part", F.floor(F.col("turn") / turns_per_row))
+    gathered = messages.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_set(F.struct("turn", "role", "text", "side"))).alias("messages")
     )
 
-    part = F.floor((F.col("turn") - F.col("first_turn")) / turns_per_row)
-    placed = join_totals(messages, pairs, ["conv_id"], "messages", "turn").withColumns(
-        {
-            "part": F.when(F.col("messages") > turns_per_row, part).otherwise(0),
-            "in_prompt": F.coalesce(F.col("turn") < F.col("fork_turn"), F.lit(True)),
-        }
-    )
-    message = F.struct("turn", "role", "rendered", "in_prompt", *_SIDES, "ids", "mask")
+    def wanted(message: Column) -> Column:
+        return (message["side"] == "chosen") | (_section_of(message) != "prompt")
+
+    def strings(message: Column) -> Column:
+        return F.array(F.concat(message["role"], F.lit("\n")), message["text"])
+
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    start_id = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+
+    def render(message: Column, place: Column) -> Column:
+        head = F.array_prepend(F.get("encoded", 2 * place), start_id)
+        body = F.array_append(F.get("encoded", 2 * place + 1), start_id + 1)
+        learnt = (message["role"] == template.trained_role).cast("int")
+        text = F.concat_ws("", F.lit(template.start), strings(message), F.lit(template.end))
+        masks = F.array_repeat(F.lit(0), F.size(head)), F.array_repeat(learnt, F.size(body))
+        return F.struct(
+            _section_of(message).alias("section"),
+            text.alias("text"),
+            F.concat(head, body).alias("ids"),
+            F.concat(*masks).alias("mask"),
+        )
+
+    encoded = _ids_of_each(F.flatten(F.transform("messages", strings)), definition)
     rows = (
-        _rendered(placed, Path(tokenizer).read_text(encoding="utf-8"), template)
-        .groupBy("conv_id", "part", "fork_turn", "trainable")
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+        gathered.join(_forks(messages, template.trained_role), ["conv_id", "part"])
+        .withColumn("messages", F.filter("messages", wanted))
+        .withColumn("encoded", encoded)
+        .withColumn("rendered", F.transform("messages", render))
     )
     sections = [column for name in ("prompt", *_SIDES) for column in _section(name)]
     return rows.select("conv_id", "part", "fork_turn", "trainable", *sections).drop("prompt_mask")
 
 
-def _messages(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The distinct messages of both sides, and which sides have each."""
-    sides = [
-        rows.select(
-            "conv_id",
-            F.col("turn").cast("long"),
-            *(F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text")),
-            F.lit(side).alias("side"),
-        )
-        for side, rows in zip(_SIDES, (chosen, rejected))
-    ]
-    return (
-        sides[0]
-        .unionByName(sides[1])
-        .dropna(subset=["conv_id", "turn"])
-        .groupBy("conv_id", "turn", "role", "text")
+def _messages(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(
+        "conv_id",
+        F.col("turn").cast("long"),
+        *(F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text")),
+        F.lit(side).alias("side"),
+    ).dropna()
+
+
+def _forks(messages: DataFrame, trained_role: str) -> DataFrame:
+    """For each part of each pair, the pair's ``fork_turn`` and whether it is ``trainable``."""
+    turn, trained = F.col("turn"), F.col("role") == trained_role
+    parts = (
+        messages.groupBy("conv_id", "part", turn, "role", F.unhex(F.sha2("text", 256)))
         .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES))
+        .groupBy("conv_id", "part")
+        .agg(
+            F.min(F.when(F.col("chosen") != F.col("rejected"), turn)).alias("differs"),
+            *(F.max(F.when(trained & F.col(side), turn)).alias(f"last_{side}") for side in _SIDES),
+        )
     )
+    pair = Window.partitionBy("conv_id")
+    fork = F.min("differs").over(pair)
+    first, second = (F.max(f"last_{side}").over(pair) >= fork for side in _SIDES)
+    trainable = (first & second).eqNullSafe(True)
+    return parts.select("conv_id", "part", fork.alias("fork_turn"), trainable.alias("trainable"))
+
 
+def _section_of(message: Column) -> Column:
+    return F.when(message["turn"] >= F.col("fork_turn"), message["side"]).otherwise("prompt")
 
-def _rendered(messages: DataFrame, definition: str, template: ChatTemplate) -> DataFrame:
-    def tokenize(batches):
+
+def _ids_of_each(strings: Column, definition: str) -> Column:
+    @F.arrow_udf("array<array<int>>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = text_encoder(definition)
-        for some in in_blocks(batches):
-            headed = some.append_column("head", encode(some["heading"]))
-            yield headed.append_column("body", encode(some["text"]))
+        for lists in batches:
+            flat, firsts = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
+            for first, end in blocks(bytes_of(flat)[1][firsts], _BLOCK_BYTES):
+                own = firsts[first : end + 1]
+                yield pa.ListArray.from_arrays(own - own[0], encode(flat[own[0] : own[-1]]))
 
-    start_id = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-    headed = messages.withColumn("heading", F.concat("role", F.lit("\n")))
-    schema = f"{headed.schema.toDDL()}, head array<int>, body array<int>"
-    encoded = headed.mapInArrow(tokenize, schema).withColumns(
-        {"head": F.array_prepend("head", start_id), "body": F.array_append("body", start_id + 1)}
-    )
-    learnt = (F.col("role") == template.trained_role).cast("int")
-    return encoded.withColumns(
-        {
-            "rendered": F.concat(F.lit(template.start), "heading", "text", F.lit(template.end)),
-            "ids": F.concat("head", "body"),
-            "mask": F.concat(
-                F.array_repeat(F.lit(0), F.size("head")), F.array_repeat(learnt, F.size("body"))
-            ),
-        }
-    )
+    return ids_of(strings)
 
 
 def _section(name: str) -> list[Column]:
     """The text, ids and mask of the prompt or of one side's completion."""
-
-    def belongs(message: Column) -> Column:
-        return message["in_prompt"] if name == "prompt" else ~message["in_prompt"] & message[name]
-
-    own = F.filter("messages", belongs)
+    own = F.filter("rendered", lambda message: message["section"] == name)
     return [
-        F.array_join(own["rendered"], "").alias(name),
+        F.array_join(own["text"], "").alias(name),
         F.flatten(own["ids"]).alias(f"{name}_ids"),
         F.flatten(own["mask"]).alias(f"{name}_mask"),
     ]
