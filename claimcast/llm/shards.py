@@ -24,6 +24,7 @@ from claimcast.llm.frames import shuffle_partitions
 SHARD_BYTES = 8 << 20
 _SMALLEST_SHARD_BYTES = 64 << 10
 _ROW_BYTES = 64
+_CHEAP_TASKS = 10_000
 _MOST_DIRECT_RECEIVERS = 16_384
 
 # The counts that the one byte of a census answer can stand for: four steps to each doubling.
@@ -105,8 +106,12 @@ class Shards:
 
 
 def deliver(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by the shard that their column ``to`` names. Tasks get equally many shards."""
-    tasks = min(shards, shuffle_partitions(rows))
+    """Group rows by the shard that their column ``to`` names.
+
+    Each shard gets a task, up to 10,000 or the session's shuffle partitions if those are more.
+    Beyond that, a task works through several shards in turn.
+    """
+    tasks = min(shards, max(shuffle_partitions(rows), _CHEAP_TASKS))
     # Naming the columns anew lets Spark tell two sides apart that stem from the same rows.
     return rows.toDF(*rows.columns).repartitionById(tasks, "to").groupBy("to")
 
