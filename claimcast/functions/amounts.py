@@ -35,7 +35,10 @@ class Amount:
 
     def total(self, units: Column) -> Column:
         """Aggregate: the amount that ``units`` add up to. Skips nulls; null without values."""
-        high, low = _partial_sums(units)
+        return self.from_sums(*partial_sums(units))
+
+    def from_sums(self, high: Column, low: Column) -> Column:
+        """The amount that two :func:`partial_sums` stand for."""
         whole = (high.cast("decimal(19,0)") * (1 << _LOW_BITS) + low).cast("decimal(28,0)")
         return (whole * F.lit(Decimal(1).scaleb(-self.places))).cast(self.total_type)
 
@@ -49,7 +52,11 @@ def sign_of_total(units: Column) -> Column:
 
     It lets a query discard groups before it pays for their decimal totals.
     """
-    high, low = _partial_sums(units)
+    return sign_of_sums(*partial_sums(units))
+
+
+def sign_of_sums(high: Column, low: Column) -> Column:
+    """A number with the sign of the total that two :func:`partial_sums` stand for."""
     carried = high + F.shiftright(low, _LOW_BITS)
     return F.coalesce(F.when(carried != 0, carried), low.bitwiseAND(_LOW_MASK), F.lit(0))
 
@@ -65,5 +72,6 @@ def exact_product(rate: Column, exposure: Column) -> Column:
     return (rate * whole).cast("decimal(37,11)") + rate * fraction
 
 
-def _partial_sums(units: Column) -> tuple[Column, Column]:
+def partial_sums(units: Column) -> tuple[Column, Column]:
+    """Aggregates: the sums of the high and of the low bits of ``units``."""
     return F.sum(F.shiftright(units, _LOW_BITS)), F.sum(units.bitwiseAND(_LOW_MASK))

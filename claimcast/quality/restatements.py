@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.amounts import EXPOSURE, MONEY, sign_of_total
+from claimcast.functions.amounts import EXPOSURE, MONEY, partial_sums, sign_of_sums
 from claimcast.functions.claim_rules import CLAIM_ID
 from claimcast.functions.months import date_array, month_start
 from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
@@ -105,29 +105,30 @@ def premium_restatements(premiums: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "step": place - F.col("first_pair"),
-                "base": MONEY.units("earned_base"),
-                "exposure": EXPOSURE.units("earned_exposure"),
+                "base": or_zero(MONEY.units("earned_base")),
+                "exposure": or_zero(EXPOSURE.units("earned_exposure")),
             }
         )
     )
 
-    def change(step: int) -> Column:
-        direction = F.when(F.col("step") == step + 1, 1).when(F.col("step") == step, -1)
-        base, exposure = (direction * or_zero(name) for name in ("base", "exposure"))
-        found = F.struct(
-            F.get(days, F.col("first_pair") + step + 1).alias("date_knowledge"),
-            F.get(days, F.col("first_pair") + step).alias("previous_knowledge"),
-            MONEY.total(base).alias("earned_base_change"),
-            EXPOSURE.total(exposure).alias("earned_exposure_change"),
-        )
-        return F.when((sign_of_total(base) != 0) | (sign_of_total(exposure) != 0), found)
+    def sums(step: int) -> Column:
+        sign = F.when(F.col("step") == step + 1, 1).when(F.col("step") == step, -1).otherwise(0)
+        return F.array(*partial_sums(sign * F.col("base")), *partial_sums(sign * F.col("exposure")))
 
-    changes = F.array(*map(change, range(min(pairs, _PAIRS_PER_GROUP))))
-    month, later, earlier = map(F.col, ("accounting_month", "date_knowledge", "previous_knowledge"))
+    base, exposure = ([F.col("sums")[half] for half in own] for own in ((0, 1), (2, 3)))
+    earlier, later = (F.get(days, F.col("first_pair") + F.col("step") + end) for end in (0, 1))
     return (
-        rows.groupBy("policy_id", month, "first_pair")
-        .agg(changes.alias("changes"))
-        .select("policy_id", month, F.inline("changes"))
-        .where((month <= earlier) & (earlier < later))
-        .select(later, "policy_id", month, earlier, "earned_base_change", "earned_exposure_change")
+        rows.groupBy("policy_id", "accounting_month", "first_pair")
+        .agg(F.array(*map(sums, range(min(pairs, _PAIRS_PER_GROUP)))).alias("by_pair"))
+        .select("*", F.posexplode("by_pair").alias("step", "sums"))
+        .where((sign_of_sums(*base) != 0) | (sign_of_sums(*exposure) != 0))
+        .where((F.col("accounting_month") <= earlier) & (earlier < later))
+        .select(
+            later.alias("date_knowledge"),
+            "policy_id",
+            "accounting_month",
+            earlier.alias("previous_knowledge"),
+            MONEY.from_sums(*base).alias("earned_base_change"),
+            EXPOSURE.from_sums(*exposure).alias("earned_exposure_change"),
+        )
     )
