@@ -17,10 +17,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from claimcast.llm.arrays import as_binary, offsets_of
 from claimcast.llm.frames import Carrier, text_of
@@ -40,7 +41,8 @@ _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _TYPE_UNKNOWN = 1, 2, 3, 2
 _TRAINER_MODEL_TYPE, _MODEL_TYPE_BPE = 3, 2
 _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 1, 3, 4, 5
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
+# Engines differ in their version of Unicode. This one has the same letters and digits as tiktoken.
+_SPLIT = Split(Regex(SPLIT_PATTERN), "isolated")
 _WORDS_PER_LINE = 32
 
 
@@ -154,15 +156,21 @@ def _spelled(raw: bytes) -> str:
     return codecs.charmap_decode(raw, "strict", _ALPHABET)[0]
 
 
+def _split(word: bytes) -> Iterator[bytes]:
+    """The matches of the split pattern. A byte that is not valid UTF-8 counts as a symbol."""
+    valid, end = word.decode(errors="surrogateescape").encode(errors="replace").decode(), 0
+    for match, _ in _SPLIT.pre_tokenize_str(valid):
+        start, end = end, end + len(match.encode())
+        yield word[start:end]
+
+
 def _encode_words(
     processor: SentencePieceProcessor, words: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     def pretokens(word: bytes) -> str:
         if word.removeprefix(b" ").isalpha():
             return _spelled(word) + _WORD_END
-        found = _SPLIT.findall(word.decode(errors="surrogateescape"))
-        spelled = (_spelled(part.encode(errors="surrogateescape")) for part in found)
-        return _PRETOKEN_END.join(spelled) + _WORD_END
+        return _PRETOKEN_END.join(map(_spelled, _split(word))) + _WORD_END
 
     marked, ids = list(map(pretokens, words.to_pylist())), []
     for first in range(0, len(marked), _WORDS_PER_LINE):

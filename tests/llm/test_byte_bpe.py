@@ -52,6 +52,22 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tokens):
     assert at_once["decoded"].to_pylist() == rows["decoded"]
 
 
+def test_letters_and_digits_of_all_planes_are_those_of_tiktoken(spark, tokens):
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    # The contraction is a pre-token after a letter or a digit, but not after a symbol.
+    texts = [" ".join(f"{chr(point)}'s" for point in points[at::50]) for at in range(50)]
+    docs = documents(spark, list(enumerate(texts)))
+    encoded = byte_bpe.encode(docs, byte_bpe.serialize_model(tokens)).toArrow().sort_by("doc_id")
+    assert encoded["ids"].to_pylist() == list(map(by_tiktoken(tokens), texts))
+
+
+def test_bytes_that_are_not_utf8_come_back(spark, tokens):
+    # Corrupted on purpose, for this test.
+    broken = b"caf\xe9 1\xff\xfe2 \xe6\x97\xa5\xe6\x9c's"
+    docs = spark.createDataFrame([(1, broken)], "doc_id long, text binary")
+    assert byte_bpe.round_trip(docs, byte_bpe.serialize_model(tokens)).first().decoded == broken
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark, tokens):
     lists = [([0, 1],), (None,), ([],), ([0, None],), ([-1],), ([len(tokens)],), ([2],)]
     rows = spark.createDataFrame(lists, "ids array<long>").coalesce(1)
