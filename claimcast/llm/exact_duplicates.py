@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimcast.llm.frames import Carrier, join_totals, shuffle_partitions, text_of
+from claimcast.llm.frames import Carrier, join_totals, number_copies, shuffle_partitions, text_of
 from claimcast.llm.patricia import Entry, PatriciaTrie
 from claimcast.sources.workspace import materialize
 
@@ -49,13 +49,25 @@ def exact_duplicates(docs: DataFrame, trie_bytes: int = 64 << 20) -> DataFrame:
     entries = carrier.rows.select(key, F.col("doc_id").cast("long"), F.lit(1).cast("long"))
     owners = _owners(entries.toDF("key", "keep_id", "group_size"), trie_bytes)
 
-    rows = carrier.rows.withColumn("text_sha256", F.coalesce(F.sha2(key, 256), F.lit("")))
-    owned = join_totals(rows, owners, ["text_sha256"], "group_size", "doc_id")
-    # Rows that tie for the smallest id share a lane, so the first of that lane is the only one.
-    lane = Window.partitionBy("text_sha256", "lane").orderBy(F.asc_nulls_last("doc_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(lane) == 1)
-    marked = owned.withColumn("kept", kept)
-    return carrier.restore(marked, "keep_id", "group_size", "kept", "text_sha256")
+    digest = F.coalesce(F.sha2(key, 256), F.lit(""))
+    rows = number_copies(carrier.rows, "doc_id").withColumn("text_sha256", digest)
+    return carrier.restore(_marked(rows, owners), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _marked(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Give each row its text's owner, and keep one of the rows that have the owner's id.
+
+    Such rows share a lane, whose first is kept, unless they are numbered: then the lowest is.
+    """
+    numbered, doc_id = F.col("copy") > 0, F.col("doc_id")
+    lowest = F.min_by("copy", F.struct(doc_id.isNull(), doc_id, "copy")).alias("lowest")
+    ties = rows.where(numbered).groupBy("text_sha256").agg(lowest)
+    owners = owners.join(ties, "text_sha256", "left")
+    owned = join_totals(rows, owners, ["text_sha256"], "group_size", "doc_id", "copy")
+    lane = Window.partitionBy("text_sha256", "lane").orderBy(doc_id.asc_nulls_last())
+    leads_lane = F.row_number().over(lane) == 1
+    is_first = F.when(numbered, F.col("copy") == F.col("lowest")).otherwise(leads_lane)
+    return owned.withColumn("kept", doc_id.eqNullSafe(F.col("keep_id")) & is_first)
 
 
 def _owners(entries: DataFrame, trie_bytes: int) -> DataFrame:

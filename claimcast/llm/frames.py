@@ -72,8 +72,25 @@ def bounded_sample(frame: DataFrame, rows: int, key: str) -> DataFrame:
     return thinned.orderBy(draw, key).limit(rows)
 
 
+def number_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Add ``copy``, which together with the id spreads rows evenly even if one id fills the table.
+
+    It is 0, except in the rows of the thousand most frequent ids (null included) that have over a
+    hundred. Each of those gets a positive number of its own, and is kept in the shared folder so
+    that a task which runs again sees the same. Only the ids are read to find them.
+    """
+    key = F.xxhash64(id_column)
+    repeated = rows.groupBy(key.alias("key")).count().where(F.col("count") > _ROWS_PER_LANE)
+    hot = [row.key for row in repeated.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
+    plain = rows.withColumn("copy", F.lit(0).cast("long"))
+    if not hot:
+        return plain
+    numbered = rows.where(key.isin(hot)).withColumn("copy", F.monotonically_increasing_id() + 1)
+    return plain.where(~key.isin(hot)).unionByName(materialize(numbered))
+
+
 def join_totals(
-    rows: DataFrame, totals: DataFrame, on: Sequence[str], size: str, spread: str
+    rows: DataFrame, totals: DataFrame, on: Sequence[str], size: str, *spread: str
 ) -> DataFrame:
     """Inner-join the totals of each key back to its rows, without overloading any task.
 
@@ -85,14 +102,14 @@ def join_totals(
         totals: One row for each key. It is computed once, into the shared folder.
         on: The key's columns.
         size: The column of ``totals`` that says how many rows have the key.
-        spread: The column of ``rows`` whose hash picks a row's lane.
+        spread: The columns of ``rows`` whose hash picks a row's lane.
     """
     on, totals = list(on), materialize(totals)
     wanted = F.least(F.ceil(F.col(size) / _ROWS_PER_LANE), F.lit(4 * shuffle_partitions(rows)))
     largest = totals.where(F.col(size) > _ROWS_PER_LANE).orderBy(F.desc(size), *on).limit(_HOT_KEYS)
     hot = F.broadcast(largest.select(*on, wanted.alias("hot_lanes")))
     lanes = F.coalesce("hot_lanes", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn("lane", F.pmod(F.xxhash64(spread), lanes))
+    dealt = rows.join(hot, on, "left").withColumn("lane", F.pmod(F.xxhash64(*spread), lanes))
     copied = totals.join(hot, on, "left").withColumn(
         "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from claimcast.llm.arrays import as_binary, bytes_of, offsets_of
-from claimcast.llm.frames import constant, shuffle_partitions, text_of
+from claimcast.llm.frames import constant, number_copies, shuffle_partitions, text_of
 from claimcast.llm.mixture import RoundRobin
 from claimcast.llm.shards import deliver
 from claimcast.llm.token_ids import text_encoder
@@ -54,7 +54,9 @@ def pack_mixture(
     every queue.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
-    A null id is carried along, and repeated rows are each packed. An empty table has no pieces.
+    A null id is carried along, and repeated rows are each packed. Where over a hundred rows share
+    an id, their places in the queue also depend on their places in the input. An empty table has
+    no pieces.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``. Other columns are ignored.
@@ -136,10 +138,10 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, stored_as: np.dtyp
                 .append_column("ids", as_binary(ids.astype(stored_as), offsets_of(lengths + 1)))
             )
 
-    rows = docs.select(
+    rows = number_copies(docs.select("doc_id", "source", "text"), "doc_id").select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
-        F.pmod(F.xxhash64("doc_id", text_of()), F.lit(_DRAWS)).alias("draw"),
+        F.pmod(F.xxhash64("doc_id", "copy", text_of()), F.lit(_DRAWS)).alias("draw"),
         F.make_valid_utf8(text_of()).alias("text"),
     )
     schema = "doc_id long, source string, draw long, doc_tokens long, ids binary"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.frames import Carrier, join_totals, let, text_of
+from claimcast.llm.frames import Carrier, join_totals, let, number_copies, text_of
 from claimcast.llm.text_statistics import STATISTICS, text_statistics
 from claimcast.sources.workspace import materialize
 
@@ -57,7 +57,8 @@ def apply_quality_rules(
         the same names.
     """
     carrier = Carrier(docs, "doc_id", "text", host)
-    rows = carrier.rows.withColumn("row_key", F.xxhash64("doc_id", _host_key(host), text_of()))
+    row_key = F.xxhash64("doc_id", "copy", _host_key(host), text_of())
+    rows = number_copies(carrier.rows, "doc_id").withColumn("row_key", row_key)
     lines = materialize(_lines(rows, host))
     removals = (
         join_totals(lines, _boilerplate(lines, limits), ["host_key", "line"], "times", "row_key")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimcast.llm.arrays import as_binary, bytes_of, run_starts
-from claimcast.llm.frames import shuffle_partitions
+from claimcast.llm.frames import number_copies, shuffle_partitions
 
 SHARD_BYTES = 8 << 20
 _SMALLEST_SHARD_BYTES = 64 << 10
@@ -36,7 +36,8 @@ _ANSWERS = "to int, sender int, level binary"
 class Shards:
     """Rows with ``doc_id`` and ``text``, dealt by a hash of both into shards of even size.
 
-    Functions that run on a shard get its number first. Its rows come in no fixed order.
+    The copies of a much repeated row are dealt over all shards. Functions that run on a shard get
+    its number first. Its rows come in no fixed order.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int) -> None:
@@ -44,8 +45,9 @@ class Shards:
         to_fill_the_cluster = min(shuffle_partitions(docs), size // _SMALLEST_SHARD_BYTES)
         self.count = max(math.ceil(size / shard_bytes), to_fill_the_cluster)
         self.mean_bytes = size / self.count
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._docs = deliver(docs.withColumn("to", shard), self.count)
+        shard = F.pmod(F.xxhash64("doc_id", "copy", "text"), F.lit(self.count)).cast("int")
+        dealt = number_copies(docs, "doc_id").withColumn("to", shard).drop("copy")
+        self._docs = deliver(dealt, self.count)
 
     def receive(
         self, parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.frames import Carrier, join_totals, text_of
+from claimcast.llm.frames import Carrier, join_totals, number_copies, text_of
 from claimcast.llm.url_rules import ascii_lower, url_tokens
 from claimcast.operators.joins import lookup_join
 from claimcast.sources.workspace import materialize
@@ -39,7 +39,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         ``verdict``. These replace input columns of the same names.
     """
     carrier = Carrier(pages, "page_id", "url")
-    rows = carrier.rows.withColumn("address", text_of("url"))
+    rows = number_copies(carrier.rows, "page_id").withColumn("address", text_of("url"))
     urls = materialize(rows.groupBy("address").agg(F.count("*").alias("pages")))
     tokens = urls.select(
         "address", F.explode(F.array_append(url_tokens(F.col("address")), _ANY)).alias("token")
@@ -56,7 +56,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         .agg(F.max(precedence).alias("best"))
     )
 
-    judged = join_totals(rows, urls.join(best, "address", "left"), ["address"], "pages", "page_id")
+    verdicts = urls.join(best, "address", "left")
+    judged = join_totals(rows, verdicts, ["address"], "pages", "page_id", "copy")
     results = {
         "host": _host(),
         "path": _part(3),
