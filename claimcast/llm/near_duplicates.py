@@ -15,8 +15,7 @@ from claimcast.llm.arrays import offsets_of
 from claimcast.llm.frames import Carrier, join_totals, text_of
 from claimcast.llm.shards import SHARD_BYTES, Shards, frequencies
 from claimcast.llm.shingles import shingle_sets
-from claimcast.llm.token_groups import linked_sets
-from claimcast.operators.components import connected_components
+from claimcast.llm.token_groups import components_of, linked_sets, spanning_links
 from claimcast.operators.joins import lookup_join
 from claimcast.sources.workspace import materialize
 
@@ -28,11 +27,11 @@ _PROFILE = pa.schema(
         "digest": pa.binary(),
         "shared": pa.int64(),
         "family": pa.int64(),
+        "centrality": pa.float32(),
         "prefix": pa.list_(pa.int64()),
         "tokens": pa.binary(),
     }
 )
-_EDGES_PER_TASK = 10_000
 
 
 def near_duplicate_classes(
@@ -41,6 +40,7 @@ def near_duplicate_classes(
     min_percent: int = 80,
     group_size: int = 256,
     shard_bytes: int = SHARD_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word shingles are similar, and name the connected classes.
 
@@ -50,9 +50,7 @@ def near_duplicate_classes(
 
     A census of all shingles comes first. It orders them by rarity, and rules out the documents
     with too many shingles of their own. Documents that differ only in such shingles, exact copies
-    among them, become one set. :mod:`claimcast.llm.token_groups` joins the sets. Because links are
-    counted exactly, ``n`` different sets that all resemble each other cost about
-    ``n * n / group_size`` visits, spread over tasks of a bounded size.
+    among them, become one set. :mod:`claimcast.llm.token_groups` joins the sets.
 
     Every row comes back once, an empty table as empty. A null text or one without words has no
     shingles and no links. A row with a null id has no links and a null class. Repeated rows are
@@ -64,6 +62,9 @@ def near_duplicate_classes(
         min_percent: Two documents link if they share this much of the union of their shingles.
         group_size: About how many sets form a group. It does not affect the result.
         shard_bytes: The text that a task holds at a time. It does not affect the result.
+        count_links: Whether to return ``n_links``. To count them, ``n`` different sets that all
+            resemble each other cost about ``n * n / group_size`` visits, in tasks of a bounded
+            size. The classes alone are the same, and need no visits among connected sets.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, the
@@ -86,9 +87,10 @@ def near_duplicate_classes(
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
         )
-        .join(described.select("node", "size", "shared", "family", "prefix"), "node")
+        .join(described.select("node", "size", "shared", "family", "centrality", "prefix"), "node")
     )
-    links = linked_sets(sets, described.select("node", "tokens"), min_percent, group_size)
+    join = linked_sets if count_links else spanning_links
+    links = join(sets, described.select("node", "tokens"), min_percent, group_size)
     classes = _classes(sets, materialize(links), min_percent)
 
     placed = join_totals(
@@ -96,12 +98,13 @@ def near_duplicate_classes(
     )
     alone = profiles.where(F.col("digest").isNull()).select("doc_id", "size")
     component = F.when(F.col("n_links") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return placed.unionByName(alone, allowMissingColumns=True).select(
+    result = placed.unionByName(alone, allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -112,7 +115,7 @@ def drop_near_duplicates(
     See :func:`near_duplicate_classes`. Rows that share an id stay or go together. Rows with a
     null id or without words stay.
     """
-    classes = near_duplicate_classes(docs, shingle_words, min_percent)
+    classes = near_duplicate_classes(docs, shingle_words, min_percent, count_links=False)
     later = classes.where(F.col("component_id") < F.col("doc_id"))
     dropped = materialize(later.select("doc_id", F.lit(True).alias("dropped")).distinct())
     carrier = Carrier(docs, "doc_id")
@@ -144,6 +147,7 @@ def _profiles(shard: int, docs: pa.Table, census: pa.Table, width: int, percent:
                 profile |= {
                     "shared": len(tokens),
                     "family": by_rarity[spare:].min(),
+                    "centrality": float(times[own].sum()) / size**0.5,
                     "prefix": by_rarity[: spare + 1],
                     "tokens": tokens.tobytes(),
                 }
@@ -153,13 +157,11 @@ def _profiles(shard: int, docs: pa.Table, census: pa.Table, width: int, percent:
 
 def _classes(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """For each set, the smallest id of its component and the links of each of its documents."""
-    edges = links.where(F.col("neighbor").isNotNull())
-    labels = connected_components(edges, _EDGES_PER_TASK)
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     copies_link = 100 * F.col("shared") >= percent * (2 * F.col("size") - F.col("shared"))
     among_copies = F.when(copies_link, F.col("copies") - 1).otherwise(0)
     labeled = materialize(
-        sets.join(labels, "node", "left")
+        sets.join(components_of(links), "node", "left")
         .join(counts, "node", "left")
         .select(
             "digest",

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from claimcast.llm.arrays import run_starts
 from claimcast.llm.frames import join_totals
+from claimcast.operators.components import connected_components
 from claimcast.sources.workspace import materialize
 
 _LINKS = pa.schema({"node": pa.int64(), "neighbor": pa.int64(), "links": pa.int64()})
 _TOKENS_PER_SEAT = 2048
 _ROWS_PER_BATCH = 4096
+_EDGES_PER_TASK = 10_000
+_GROUPS_IN_LARGE_FAMILY = 8
 
 
 def linked_sets(sets: DataFrame, tokens: DataFrame, percent: int, group_size: int) -> DataFrame:
@@ -32,8 +35,9 @@ def linked_sets(sets: DataFrame, tokens: DataFrame, percent: int, group_size: in
 
     Args:
         sets: For each set its ``node`` number, ``size``, number of ``copies``, a ``family`` that
-            similar sets tend to share, and a ``prefix``: enough of its rarest tokens, in one order
-            for all sets, that two linked sets have one in common.
+            similar sets tend to share, its ``centrality`` there, how many of its tokens are
+            ``shared`` with any other set, and a ``prefix``: enough of the rarest of those, in one
+            order for all sets, that two linked sets have one in common.
         tokens: For each ``node`` its ``tokens``, as sorted 64-bit integers in one byte string.
             Tokens that no other set has may be left out.
         percent: The least similarity of a link.
@@ -45,16 +49,46 @@ def linked_sets(sets: DataFrame, tokens: DataFrame, percent: int, group_size: in
         ``links`` add up to the copies of all sets it is linked with. The rows with a ``neighbor``
         connect the same nodes as all links do.
     """
-    seats = F.ceil(F.col("size") / _TOKENS_PER_SEAT)
-    members = materialize(_grouped(sets.withColumn("seats", seats), group_size))
-    visits = materialize(_visits(members, percent))
-    meetings = _meetings(members, visits, group_size).join(tokens, "node")
-    return (
-        meetings.repartition("group", "sitting")
-        .sortWithinPartitions("group", "sitting", "visitor", "node")
-        .select("group", "sitting", "visitor", "node", "size", "copies", "tokens")
-        .mapInArrow(partial(_open_groups, percent=percent), "node long, neighbor long, links long")
-    )
+    return _all_links(_grouped(sets, group_size), tokens, percent, group_size)
+
+
+def spanning_links(sets: DataFrame, tokens: DataFrame, percent: int, group_size: int) -> DataFrame:
+    """Enough links to connect all that :func:`linked_sets` does, without visiting every pair.
+
+    First the center of each large family, its set of the highest ``centrality``, visits all groups
+    that could hold a partner. That connects most of the family at the cost of one visit a group.
+    The sets are then grouped anew by what is connected, and the exact join that follows leaves out
+    only the pairs within one such component.
+
+    Returns:
+        Rows as from :func:`linked_sets`, whose ``links`` tell only whether a node has any.
+    """
+    members = _grouped(sets, group_size)
+    large = F.col("family_seats") > _GROUPS_IN_LARGE_FAMILY * group_size
+    centers = members.where(large & F.col("is_center"))
+    if centers.isEmpty():
+        return _all_links(members, tokens, percent, group_size)
+
+    before_all = F.col("place").withField("family_seats", F.lit(0).cast("long"))
+    scouts = _cells(centers.withColumn("place", before_all), percent)
+    tour = _visits(scouts, _cells(members, percent))
+    visited_only = members.withColumn("has_strangers", F.lit(False))
+    found = materialize(_compared(visited_only, tour, tokens, percent, group_size))
+
+    members = _grouped(sets.join(components_of(found), "node", "left"), group_size)
+    cells = _cells(members, percent)
+    rest = _compared(members, _visits(_travelers(cells), cells), tokens, percent, group_size)
+    return found.unionByName(rest)
+
+
+def components_of(links: DataFrame) -> DataFrame:
+    """A ``component`` number for each ``node`` that the links connect with another."""
+    return connected_components(links.where(F.col("neighbor").isNotNull()), _EDGES_PER_TASK)
+
+
+def _all_links(members: DataFrame, tokens: DataFrame, percent: int, group_size: int) -> DataFrame:
+    cells = _cells(members, percent)
+    return _compared(members, _visits(cells, cells), tokens, percent, group_size)
 
 
 def _share(seats: str, group_size: int) -> Column:
@@ -63,36 +97,90 @@ def _share(seats: str, group_size: int) -> Column:
 
 
 def _grouped(sets: DataFrame, group_size: int) -> DataFrame:
+    """Give each set a ``group``, and a ``place``: sets visit only the groups of later places.
+
+    Sets with a ``component`` are known to be connected. They form one family, all of whose groups
+    have one place and so never meet. Otherwise the members of the smaller family travel.
+    """
+    component = F.col("component") if "component" in sets.columns else F.lit(None).cast("long")
+    connected = component.isNotNull()
+    sets = sets.withColumns(
+        {
+            "seats": F.ceil(F.col("size") / _TOKENS_PER_SEAT),
+            "family": F.when(connected, F.xxhash64(component)).otherwise(F.col("family")),
+        }
+    )
     families = sets.groupBy("family").agg(
-        F.sum("seats").alias("family_seats"), F.count("*").alias("family_sets")
+        F.sum("seats").alias("family_seats"),
+        F.count("*").alias("family_sets"),
+        F.max_by("node", "centrality").alias("center"),
+    )
+    group = F.xxhash64("family", _share("family_seats", group_size))
+    site = F.coalesce(component, group).alias("site")
+    return materialize(
+        join_totals(sets, families, ["family"], "family_sets", "node").select(
+            *("node", "size", "shared", "prefix", "copies", "seats", "family_seats"),
+            group.alias("group"),
+            F.struct(connected.alias("connected"), "family_seats", site).alias("place"),
+            (F.col("node") == F.col("center")).alias("is_center"),
+            ((F.col("family_sets") > 1) & ~connected).alias("has_strangers"),
+        )
     )
-    placed = join_totals(sets, families, ["family"], "family_sets", "node")
-    return placed.withColumn("group", F.xxhash64("family", _share("family_seats", group_size)))
 
 
-def _visits(members: DataFrame, percent: int) -> DataFrame:
-    """Each set with the other groups that hold one of its rarest tokens among their own.
+def _cells(members: DataFrame, percent: int) -> DataFrame:
+    """A row for each of a set's rarest tokens, with its ``reach``.
 
-    Two groups meet once, and the members of the smaller family are the ones to travel.
+    If this is the rarest token that two sets share, they share at most the tokens from here on.
+    The reach is the largest partner with which so many are enough (Xiao and others, 2008).
     """
-    cells = members.withColumn("token", F.explode("prefix"))
-    matrix = cells.groupBy("token", F.struct("family_seats", "group").alias("place")).agg(
-        F.collect_list("node").alias("nodes"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
+    most_common = F.col("shared") - F.col("rarer")
+    reach = F.floor((100 + percent) * most_common / percent) - F.col("size")
+    tokens = members.select("*", F.posexplode("prefix").alias("rarer", "token"))
+    return tokens.select("token", "place", "group", "node", "size", reach.alias("reach"))
+
+
+def _travelers(cells: DataFrame) -> DataFrame:
+    """Leave out each token's last component, whose many groups have no one to visit."""
+    connected = cells.where("place.connected")
+    lasts = connected.groupBy("token").agg(F.max("place").alias("last"), F.count("*").alias("sets"))
+    placed = join_totals(connected, lasts, ["token"], "sets", "node")
+    earlier = placed.where(F.col("place") < F.col("last")).select(*cells.columns)
+    return cells.where(~F.col("place.connected")).unionByName(earlier)
+
+
+def _visits(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each guest ``node``, and the later groups that share a rare token with it within reach."""
+    sizes = F.min("size").alias("smallest")
+    queries = guests.groupBy("token", "place", "group", "reach").agg(
+        sizes, F.collect_list("node").alias("nodes")
     )
-    hits = matrix.alias("guest").join(
+    matrix = hosts.groupBy("token", "place", "group").agg(sizes, F.max("reach").alias("reach"))
+    hits = queries.alias("guest").join(
         matrix.alias("host"),
         (F.col("guest.token") == F.col("host.token"))
         & (F.col("guest.place") < F.col("host.place"))
-        & (100 * F.col("guest.largest") >= percent * F.col("host.smallest"))
-        & (100 * F.col("host.largest") >= percent * F.col("guest.smallest")),
+        & (F.col("guest.reach") >= F.col("host.smallest"))
+        & (F.col("host.reach") >= F.col("guest.smallest")),
     )
     parties = hits.groupBy(
-        F.col("guest.place.group").alias("home"), F.col("host.place.group").alias("group")
+        F.col("guest.group").alias("home"), F.col("host.group").alias("group")
     ).agg(F.array_distinct(F.flatten(F.collect_set("guest.nodes"))).alias("nodes"))
-    visits = parties.select("group", F.explode("nodes").alias("node"))
-    return visits.join(members.select("node", "size", "copies", "seats"), "node")
+    return parties.select("group", F.explode("nodes").alias("node"))
+
+
+def _compared(
+    members: DataFrame, visits: DataFrame, tokens: DataFrame, percent: int, group_size: int
+) -> DataFrame:
+    """The links of visitors with the groups that they visit, and of strangers within a group."""
+    visits = materialize(visits.join(members.select("node", "size", "copies", "seats"), "node"))
+    meetings = _meetings(members, visits, group_size).join(tokens, "node")
+    return (
+        meetings.repartition("group", "sitting")
+        .sortWithinPartitions("group", "sitting", "visitor", "node")
+        .select("group", "sitting", "visitor", "node", "size", "copies", "tokens")
+        .mapInArrow(partial(_open_groups, percent=percent), "node long, neighbor long, links long")
+    )
 
 
 def _meetings(members: DataFrame, visits: DataFrame, group_size: int) -> DataFrame:
@@ -104,7 +192,7 @@ def _meetings(members: DataFrame, visits: DataFrame, group_size: int) -> DataFra
     sittings = F.coalesce(F.ceil(F.col("demand") / group_size), F.lit(1))
     hosts = (
         members.join(demand, "group", "left")
-        .where((F.col("family_sets") > 1) | F.col("demand").isNotNull())
+        .where(F.col("has_strangers") | F.col("demand").isNotNull())
         .withColumn("sitting", F.explode(F.sequence(F.lit(0), sittings - 1)))
         .withColumn("visitor", F.lit(False))
     )

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from claimcast.llm import token_groups
 from claimcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from claimcast.llm.queries import near_duplicate_report, read_table
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, edited, prose, with_clashing_columns
@@ -58,6 +59,35 @@ def test_matches_all_pairs_however_it_is_grouped(spark, width, percent, group_si
     assert Counter(map(tuple, result.collect())) == by_brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent", "group_size"), [(3, 90, 2), (5, 80, 5)])
+def test_classes_are_the_same_without_counting_links(spark, width, percent, group_size):
+    rows, draw = tangled_rows(), random.Random(2)
+    # Two large families, which only a chain of drafts leads from one to the other.
+    drafts = [prose(draw, 150)]
+    for _ in range(60):
+        drafts.append(edited(draw, drafts[-1], 1))
+    variants = [edited(draw, end, 1) for end in (drafts[0], drafts[-1]) for _ in range(80)]
+    rows += enumerate(drafts + variants, 3000)
+    docs = documents(spark, rows)
+    result = near_duplicate_classes(docs, width, percent, group_size, count_links=False)
+    expected = Counter(row[:3] for row in by_brute_force(rows, width, percent).elements())
+    assert Counter(map(tuple, result.collect())) == expected
+
+
+def test_a_large_family_is_connected_by_fewer_visits_than_it_has_members(spark, monkeypatch):
+    draw, visits, meetings = random.Random(1), [], token_groups._meetings
+
+    def counted(members, guests, group_size):
+        visits.append(guests.count())
+        return meetings(members, guests, group_size)
+
+    monkeypatch.setattr(token_groups, "_meetings", counted)
+    page = prose(draw, 200)
+    rows = [(number, edited(draw, page, number % 4)) for number in range(12_000)]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
+    assert 0 < sum(visits) < len(rows)
+
+
 def test_the_threshold_itself_links_and_other_columns_stay(spark):
     words = list("abcdefghij")
     rows = [(5, " ".join(words)), (3, " ".join(words[:9])), (1, " ".join(words[2:])), (None, None)]
