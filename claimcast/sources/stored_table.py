@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimcast.sources.folders import Folder, Journal
+from claimcast.sources.writers import write_partitioned
 
 
 class StoredTable:
@@ -54,7 +55,7 @@ class StoredTable:
         """Write ``rows`` in one pass to a new folder for each occurring value of ``zone``."""
         folder = uuid4().hex
         path = f"{self.root}/data/{folder}"
-        rows.withColumn("zone", zone).write.partitionBy("zone").parquet(path)
+        write_partitioned(rows.withColumn("zone", zone), "zone", path)
         names = [entry.name for entry in Folder(self.spark, path).entries()]
         return {name.removeprefix("zone="): f"{folder}/{name}" for name in names}
 
