@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from claimcast import Forecast, Warehouse, request_runs
 from claimcast.catalog import ready_made_queries
 from claimcast.operators.claims import each_copy, monthly_claims
+from claimcast.operators.exposure import enrich_premiums
 from claimcast.operators.joins import lookup_join, prefilter
-from tests.builders import claim, table, values
+from tests.builders import claim, month, premium, table, values
 from tests.compare import assert_same_rows
 
 
@@ -87,6 +88,28 @@ def test_hot_keys_are_dealt_over_all_partitions(spark, configure, how):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_larger_lookup_takes_more_tasks_not_larger_ones(spark, configure):
+    configure("spark.claimcast.taskRows", 1000)
+    joined = lookup_join(spark.range(40_000), spark.range(40_000).withColumn("n", F.lit(1)), ["id"])
+    held = values(joined.groupBy(F.spark_partition_id()).agg(F.sum("n").alias("held")), "held")
+    assert sum(held) == 40_000 and max(held) < 1200
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_ledger_meets_many_policies_without_being_sorted(spark):
+    enriched = enrich_premiums(
+        table(spark, "premiums", [premium(policy_id=key) for key in [None, 2, *[1] * 2000]]),
+        table(spark, "expense_loads", []),
+        table(spark, "policies", [{"policy_id": 1, "policy_group_id": 5}]),
+        table(spark, "policy_groups", [{"policy_group_id": 5, "date_first_effective": month(-9)}]),
+        ["out"],
+    )
+    assert "Sort" not in plan_of(enriched)
+    expected = [(None, None), *[(1, month(-9))] * 2000, (2, None)]
+    assert values(enriched, "policy_id", "date_first_effective") == expected
+
+
 @pytest.mark.parametrize(("words", "most"), [(1_000_000, 1010), (100, 10_000), (-1, 100_000)])
 def test_prefilter_loses_no_match_however_small_it_must_be(spark, configure, words, most):
     configure("spark.claimcast.broadcastRows", words)
