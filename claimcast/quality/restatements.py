@@ -10,11 +10,13 @@ from claimcast.functions.claim_rules import CLAIM_ID
 from claimcast.functions.months import date_array, month_start
 from claimcast.functions.numbers import or_zero, ratio, sum_or_zero
 from claimcast.operators.exposure import dated_premiums
+from claimcast.operators.partitions import partition_count, spread_by_key
 from claimcast.operators.runs import distinct_dates, scenario_grid
 from claimcast.operators.snapshots import opening_and_closing
 
 # The pairs of neighboring snapshots that are compared in one group of an aggregation.
 _PAIRS_PER_GROUP = 12
+_POLICY_MONTH = ["policy_id", "accounting_month"]
 
 
 def claims_snapshot_rollforward(claims: DataFrame) -> DataFrame:
@@ -86,29 +88,33 @@ def snapshot_completeness(claims: DataFrame) -> DataFrame:
 def premium_restatements(premiums: DataFrame) -> DataFrame:
     """Policy months that were already closed, yet earn differently in the next snapshot.
 
-    One aggregation by policy and month compares a year of snapshots, a pair to a column. A ledger
-    row is shuffled once, unless its snapshot both ends one such year and begins the next.
+    One aggregation by policy and month compares a year of snapshots, a pair to a column. The
+    ledger is shuffled before it, so that a task holds the groups of a bounded number of rows. A
+    master policy's months are compared in parts, and a last step adds up the parts that changed.
     """
     snapshots = distinct_dates(premiums, "date_knowledge")
-    days, pairs = date_array(snapshots), max(len(snapshots) - 1, 1)
-    place = F.array_position(days, F.col("date_knowledge")).cast("int") - 1
+    partitions = partition_count(premiums.sparkSession, premiums.count())
+    days, pairs, place = date_array(snapshots), max(len(snapshots) - 1, 1), F.col("place")
     closed_pair, opened_pair = F.greatest(place - 1, F.lit(0)), F.least(place, F.lit(pairs - 1))
     first_pairs = F.sequence(
         *(pair - pair % _PAIRS_PER_GROUP for pair in (closed_pair, opened_pair)),
         F.lit(_PAIRS_PER_GROUP),
     )
-    rows = (
+    ledger = (
         dated_premiums(premiums)
         .where(F.col("policy_id").isNotNull())
+        .select(
+            *_POLICY_MONTH,
+            (F.array_position(days, F.col("date_knowledge")).cast("int") - 1).alias("place"),
+            or_zero(MONEY.units("earned_base")).alias("base"),
+            or_zero(EXPOSURE.units("earned_exposure")).alias("exposure"),
+        )
         .where(F.col("accounting_month") <= F.get(days, opened_pair))
+    )
+    rows = (
+        spread_by_key(ledger, _POLICY_MONTH, partitions)
         .withColumn("first_pair", F.explode(first_pairs))
-        .withColumns(
-            {
-                "step": place - F.col("first_pair"),
-                "base": or_zero(MONEY.units("earned_base")),
-                "exposure": or_zero(EXPOSURE.units("earned_exposure")),
-            }
-        )
+        .withColumn("step", place - F.col("first_pair"))
     )
 
     def sums(step: int) -> Column:
@@ -116,17 +122,23 @@ def premium_restatements(premiums: DataFrame) -> DataFrame:
         return F.array(*partial_sums(sign * F.col("base")), *partial_sums(sign * F.col("exposure")))
 
     base, exposure = ([F.col("sums")[half] for half in own] for own in ((0, 1), (2, 3)))
+    changed = (sign_of_sums(*base) != 0) | (sign_of_sums(*exposure) != 0)
     earlier, later = (F.get(days, F.col("first_pair") + F.col("step") + end) for end in (0, 1))
-    return (
-        rows.groupBy("policy_id", "accounting_month", "first_pair")
+    changed_parts = (
+        rows.groupBy(*_POLICY_MONTH, "salt", "first_pair")
         .agg(F.array(*map(sums, range(min(pairs, _PAIRS_PER_GROUP)))).alias("by_pair"))
-        .select("*", F.posexplode("by_pair").alias("step", "sums"))
-        .where((sign_of_sums(*base) != 0) | (sign_of_sums(*exposure) != 0))
+        .select(*_POLICY_MONTH, "first_pair", F.posexplode("by_pair").alias("step", "sums"))
+        .where(changed)
         .where((F.col("accounting_month") <= earlier) & (earlier < later))
+    )
+    return (
+        changed_parts.repartition(partitions, *_POLICY_MONTH)
+        .groupBy(*_POLICY_MONTH, "first_pair", "step")
+        .agg(F.array(*map(F.sum, [*base, *exposure])).alias("sums"))
+        .where(changed)
         .select(
             later.alias("date_knowledge"),
-            "policy_id",
-            "accounting_month",
+            *_POLICY_MONTH,
             earlier.alias("previous_knowledge"),
             MONEY.from_sums(*base).alias("earned_base_change"),
             EXPOSURE.from_sums(*exposure).alias("earned_exposure_change"),

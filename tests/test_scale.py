@@ -14,6 +14,8 @@ from claimcast.catalog import ready_made_queries
 from claimcast.operators.claims import each_copy, monthly_claims
 from claimcast.operators.exposure import enrich_premiums
 from claimcast.operators.joins import lookup_join, prefilter
+from claimcast.operators.partitions import spread_by_key
+from claimcast.quality.restatements import premium_restatements
 from tests.builders import claim, month, premium, table, values
 from tests.compare import assert_same_rows
 
@@ -110,6 +112,31 @@ def test_the_ledger_meets_many_policies_without_being_sorted(spark):
     assert values(enriched, "policy_id", "date_first_effective") == expected
 
 
+def test_a_larger_ledger_is_compared_in_more_tasks_not_larger_ones(spark, configure):
+    configure("spark.claimcast.taskRows", 100)
+    ledger = [premium(9, policy_id=n, date_knowledge=month(-(n % 2))) for n in range(3000)]
+    changes = premium_restatements(table(spark, "premiums", ledger))
+    before_the_first_shuffle = plan_of(changes).split("\n\n")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in before_the_first_shuffle
+    sizes = values(changes.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 3000 and max(sizes) < 150
+
+
+def test_the_parts_of_a_master_policys_month_are_added_up(spark):
+    ledger = [premium(age, date_knowledge=month(-n)) for n in (0, 1) for age in [8, 9] * 2000]
+    changes = premium_restatements(table(spark, "premiums", ledger[1:]).repartition(7))
+    assert [tuple(row) for row in changes.collect()] == [
+        (month(0), 1, month(-9), month(-1), -1, -1)
+    ]
+
+
+def test_only_hot_keys_are_split_among_tasks(spark):
+    facts = spark.range(0, 30_000, 1, 32).selectExpr("IF(id % 2 = 0, 0, id % 10000) AS key")
+    placed = spread_by_key(facts, ["key"], 8).select("key", F.spark_partition_id()).distinct()
+    tasks = dict(placed.groupBy("key").count().collect())
+    assert tasks.pop(0) >= 6 and sum(count > 1 for count in tasks.values()) < 10
+
+
 @pytest.mark.parametrize(("words", "most"), [(1_000_000, 1010), (100, 10_000), (-1, 100_000)])
 def test_prefilter_loses_no_match_however_small_it_must_be(spark, configure, words, most):
     configure("spark.claimcast.broadcastRows", words)
