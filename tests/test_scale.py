@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcast import Forecast, Warehouse, request_runs
+from claimcast.analysis.experience import frequency_by_tenure
 from claimcast.catalog import ready_made_queries
 from claimcast.operators.claims import each_copy, monthly_claims
 from claimcast.operators.exposure import enrich_premiums
 from claimcast.operators.joins import lookup_join, prefilter
 from claimcast.operators.partitions import spread_by_key
 from claimcast.quality.restatements import premium_restatements
-from tests.builders import claim, month, premium, table, values
+from tests.builders import claim, month, premium, small_forecast, table, values
 from tests.compare import assert_same_rows
 
 
@@ -112,6 +113,21 @@ def test_the_ledger_meets_many_policies_without_being_sorted(spark):
     assert values(enriched, "policy_id", "date_first_effective") == expected
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_claims_and_ledger_get_their_tenure_without_being_sorted(spark):
+    forecast = small_forecast(
+        spark,
+        claims=[claim(policy_id=1)],
+        cat_coding=[{"claim_number": 1, "cat_ind": False}],
+        premiums=[premium(), premium()],
+        policies=[{"policy_id": 1, "policy_group_id": 5}],
+        policy_groups=[{"policy_group_id": 5, "date_first_effective": month(-30)}],
+    )
+    by_tenure = frequency_by_tenure(forecast)
+    assert not re.search(r"(policy_id|claim_key)#\w+ ASC", plan_of(by_tenure))
+    assert [(row.tenure_years, row.frequency) for row in by_tenure.collect()] == [(2, 0.5)]
+
+
 def test_a_larger_ledger_is_compared_in_more_tasks_not_larger_ones(spark, configure):
     configure("spark.claimcast.taskRows", 100)
     ledger = [premium(9, policy_id=n, date_knowledge=month(-(n % 2))) for n in range(3000)]
