@@ -128,6 +128,30 @@ def test_claims_and_ledger_get_their_tenure_without_being_sorted(spark):
     assert [(row.tenure_years, row.frequency) for row in by_tenure.collect()] == [(2, 0.5)]
 
 
+def test_many_shuffle_partitions_do_not_make_tasks_hold_the_ledger(spark, configure):
+    configure("spark.sql.shuffle.partitions", 600)
+    configure("spark.claimcast.broadcastRows", 1)
+    forecast = small_forecast(
+        spark,
+        claims=[claim(policy_id=1)],
+        premiums=[premium(policy_id=1), premium(policy_id=2)],
+        policies=[{"policy_id": key, "policy_group_id": 5} for key in (1, 2)],
+        policy_groups=[{"policy_group_id": 5, "date_first_effective": month(-30)}],
+    )
+    by_tenure = frequency_by_tenure(forecast)
+    widths = re.findall(r"hashpartitioning\(\w*policy_id#.*, (\d+)\)", plan_of(by_tenure))
+    # To more than 200 partitions, Spark writes a task's rows only after it has sorted them all.
+    assert widths == ["200"] * 4
+    assert [(row.tenure_years, row.frequency) for row in by_tenure.collect()] == [(2, 0.5)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_lookup_gets_all_the_partitions_that_its_rows_need(spark, configure):
+    configure("spark.claimcast.taskRows", 100)
+    joined = lookup_join(spark.range(10), spark.range(50_000).withColumn("n", F.lit(1)), ["id"])
+    assert re.findall(r"hashpartitioning\(\w*id#.*, (\d+)\)", plan_of(joined)) == ["500"] * 2
+
+
 def test_a_larger_ledger_is_compared_in_more_tasks_not_larger_ones(spark, configure):
     configure("spark.claimcast.taskRows", 100)
     ledger = [premium(9, policy_id=n, date_knowledge=month(-(n % 2))) for n in range(3000)]
