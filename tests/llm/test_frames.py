@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from claimcast.llm.frames import Carrier, bounded_sample, join_totals
+from claimcast.llm.frames import Carrier, attach, bounded_sample, join_totals, with_address
+from claimcast.sources.workspace import materialize
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_lanes(spark):
@@ -16,6 +17,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_lanes(spark):
     assert total == 30_000 and largest < 500
 
 
+def test_answers_reach_their_own_rows_past_empty_partitions(spark):
+    stored = materialize(spark.range(0, 1000, 1, 10).where("id < 130 OR id BETWEEN 450 AND 800"))
+    answers = with_address(stored).select("part", "row", (-F.col("id")).alias("answer"))
+    found = attach(stored, answers.repartition(3)).withColumn("task", F.spark_partition_id())
+    assert [(row.id, row.answer, row.task) for row in found.collect()] == [
+        (number, -number, number // 100) for number in [*range(130), *range(450, 801)]
+    ]
+
+
 def test_columns_with_any_names_are_carried(spark):
     table = spark.range(1).select(*map(F.lit, range(5))).toDF("text", "a.b", "x", "x", "Kept")
     carrier = Carrier(table, "text")

@@ -11,8 +11,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimcast.llm import packing
+from claimcast.llm.frames import text_of
 from claimcast.llm.mixture import RoundRobin
 from claimcast.llm.packing import assemble_sequences, pack_mixture
 from claimcast.llm.queries import packed_pieces, read_table
@@ -66,6 +69,63 @@ def test_any_stretch_of_a_queue_is_placed_as_the_loop_would(queues, window, data
             assert places.tolist() == [expected[token] for token in wanted]
 
 
+@pytest.mark.parametrize("queue", range(3))
+def test_many_stretches_get_the_turns_of_each(queue):
+    schedule = RoundRobin([5000, 300, 300], [100, 20, 1], 16)
+    firsts, ends = np.array([0, 3, 4, 90, 299]), np.array([3, 4, 50, 200, 300])
+    each = {turn for own in zip(firsts, ends) for turn in zip(*schedule.slots(queue, *own))}
+    assert list(zip(*schedule.slots(queue, firsts, ends))) == sorted(each)
+
+
+def test_only_repeated_rows_leave_the_partition_that_tokenized_them(spark, path):
+    draw = random.Random(3)
+    rows = [(n, prose(draw, 30), "ab"[n % 2]) for n in range(77)]
+    docs = documents(spark, [*rows, (None, "no id", "a"), (77, None, None), rows[1]], 8)
+
+    def tasks(frame):
+        return set(frame.select("doc_id", F.spark_partition_id()).collect())
+
+    assert {row.doc_id for row in tasks(pack_mixture(docs, path)) ^ tasks(docs)} == {1}
+
+
+@pytest.mark.parametrize("partitions", [1, 12])
+@pytest.mark.parametrize("draws", [2, 1 << 32])
+def test_a_queue_is_ordered_by_draw_id_source_and_token_ids(
+    spark, path, ids_of, monkeypatch, draws, partitions
+):
+    # With two possible draws, different texts tie as they otherwise do only in a vast corpus.
+    monkeypatch.setattr(packing, "_DRAWS", draws)
+    draw = random.Random(4)
+    texts = [None, "", *(prose(draw, 6) for _ in range(10))]
+    rows = [
+        (draw.choice([None, 0, 1, n]), draw.choice(texts), draw.choice([None, "", "z", "é"]))
+        for n in range(200)
+    ]
+    docs = documents(spark, rows, partitions)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(0).cast("long"), text_of()), F.lit(draws))
+
+    def order(row):
+        nulls_last = [(value is None, value) for value in (row.doc_id, row.source)]
+        return row.draw, *nulls_last, np.array(ids_of(row.text), np.uint16).tobytes()
+
+    queue = sorted(docs.withColumn("draw", drawn).collect(), key=order)
+    expected = [(row.doc_id, row.source, token) for row in queue for token in ids_of(row.text)]
+    found = [
+        (16 * piece.sequence_id + piece.offset + at, (piece.doc_id, piece.source, token))
+        for piece in pack_mixture(docs, path, window=16, min_share=1).collect()
+        for at, token in enumerate(np.frombuffer(piece.ids, "<u4"))
+    ]
+    assert sorted(found) == list(enumerate(expected))
+
+
+def test_places_do_not_depend_on_the_number_of_shards(spark, path, monkeypatch):
+    draw = random.Random(5)
+    docs = documents(spark, [(n, prose(draw, 20), draw.choice("aabc")) for n in range(200)], 10)
+    in_one_shard = Counter(pack_mixture(docs, path, window=32).collect())
+    monkeypatch.setattr(packing, "_SHARD_DOCS", 7)
+    assert Counter(pack_mixture(docs, path, window=32, shard_tokens=300).collect()) == in_one_shard
+
+
 def test_every_id_is_packed_once_and_alike_under_any_partitioning(spark, path, ids_of):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, prose(draw, 20_000)]
