premium_restatements: shuffle each policy's months together

Symptom: Comparing snapshots shuffled 150 MB for a ledger of 0.06 GB.
Evidence: One exchange wrote 148 MB for 10.5 million rows. Hashing by policy and month scattered each policy's similar rows over all blocks, which then compressed poorly.
Fix: Partition by policy, with month and exposure side by side in the row. A hot policy is still split by month and input partition, and the threshold for hot now follows the partition count.
Effect: at 1 GB of input CPU 450 -> 308 s, shuffle 1.55 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 1738 -> 1371 s, shuffle 9.57 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 553 -> 416 s, shuffle 1.98 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -38,18 +38,25 @@ def streamed_partition_count(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
 
 
-def spread_by_key(facts: DataFrame, on: Sequence[str], partitions: int) -> DataFrame:
-    """Shuffle ``facts`` by their key and a new column ``salt``, which splits only the hot keys."""
-    is_hot = F.xxhash64(*on).isin(hot_key_hashes(facts, on))
+def spread_by_key(
+    facts: DataFrame, on: Sequence[str], partitions: int, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """Shuffle ``facts`` by their key and a new column ``salt``, which splits only the hot keys.
+
+    These are split by input partition and by the columns ``split_by``. However many partitions
+    there are, a key with more than a partition's share of the rows is hot.
+    """
+    is_hot = F.xxhash64(*on).isin(hot_key_hashes(facts, on, max(_HOT_ONE_IN, partitions)))
     # Unlike a random salt, a row's input partition is the same when a lost task runs again.
-    salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id()).otherwise(0))
+    part = F.hash(F.spark_partition_id(), *split_by)
+    salted = facts.withColumn("salt", F.when(is_hot, part).otherwise(0))
     return salted.repartition(partitions, *on, "salt")
 
 
-def hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
+def hot_key_hashes(facts: DataFrame, on: Sequence[str], one_in: int = _HOT_ONE_IN) -> list[int]:
     """Estimate which keys are hot. The answer steers the work and cannot change a result."""
     keys = facts.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = keys.groupBy("key").count()
     total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where((F.col("count") - 1) * _HOT_ONE_IN > total)
+    hot = counts.where((F.col("count") - 1) * one_in > total)
     return [row.key for row in hot.collect()]

@@ -91,6 +91,7 @@ def premium_restatements(premiums: DataFrame) -> DataFrame:
     One aggregation by policy and month compares a year of snapshots, a pair to a column. The
     ledger is shuffled before it, so that a task holds the groups of a bounded number of rows. A
     master policy's months are compared in parts, and a last step adds up the parts that changed.
+    Any other policy's months travel together, since their rows are alike and compress well.
     """
     snapshots = distinct_dates(premiums, "date_knowledge")
     partitions = partition_count(premiums.sparkSession, premiums.count())
@@ -104,15 +105,17 @@ def premium_restatements(premiums: DataFrame) -> DataFrame:
         dated_premiums(premiums)
         .where(F.col("policy_id").isNotNull())
         .select(
-            *_POLICY_MONTH,
-            (F.array_position(days, F.col("date_knowledge")).cast("int") - 1).alias("place"),
-            or_zero(MONEY.units("earned_base")).alias("base"),
+            # Exposure mostly follows from the days of the month. Side by side they compress as one.
+            "accounting_month",
             or_zero(EXPOSURE.units("earned_exposure")).alias("exposure"),
+            or_zero(MONEY.units("earned_base")).alias("base"),
+            "policy_id",
+            (F.array_position(days, F.col("date_knowledge")).cast("int") - 1).alias("place"),
         )
         .where(F.col("accounting_month") <= F.get(days, opened_pair))
     )
     rows = (
-        spread_by_key(ledger, _POLICY_MONTH, partitions)
+        spread_by_key(ledger, ["policy_id"], partitions, split_by=["accounting_month"])
         .withColumn("first_pair", F.explode(first_pairs))
         .withColumn("step", place - F.col("first_pair"))
     )

@@ -17,7 +17,7 @@ from claimcast.operators.exposure import enrich_premiums
 from claimcast.operators.joins import lookup_join, prefilter
 from claimcast.operators.partitions import spread_by_key
 from claimcast.quality.restatements import premium_restatements
-from tests.builders import claim, month, premium, small_forecast, table, values
+from tests.builders import SNAPSHOT, claim, month, premium, small_forecast, table, values
 from tests.compare import assert_same_rows
 
 
@@ -170,6 +170,40 @@ def test_the_parts_of_a_master_policys_month_are_added_up(spark):
     ]
 
 
+def test_a_policys_months_cross_the_shuffle_together(spark):
+    ledger = [premium(age, date_knowledge=month(-n)) for n in (0, 1) for age in (8, 9)]
+    plan = plan_of(premium_restatements(table(spark, "premiums", ledger)))
+    first_shuffle = re.search(r"hashpartitioning\(.*\)", plan)[0]
+    assert re.findall(r"(\w+)#", first_shuffle) == ["policy_id", "salt"]
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("copies", [0, 2, 1000])
+def test_restatements_skip_null_keys_and_count_repeated_rows(spark, copies):
+    ledger = [
+        premium(9, date_knowledge=month(-1), earned_base=None),
+        premium(9, earned_exposure=None),
+        premium(8, earned_base=None, earned_exposure=None),
+        premium(9, policy_id=None),
+        premium(date_calendar_month_accounting_basis=None),
+    ]
+    changes = premium_restatements(table(spark, "premiums", ledger * copies))
+    expected = [(SNAPSHOT, 1, month(-10), month(-1), copies, -copies)] if copies else []
+    assert [tuple(row) for row in changes.collect()] == expected
+
+
+def test_a_hot_key_within_one_input_partition_is_still_split(spark):
+    facts = spark.range(0, 30_000, 1, 1).selectExpr("0 AS key", "id % 50 AS month")
+    spread = spread_by_key(facts, ["key"], 8, split_by=["month"])
+    assert max(values(spread.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
+
+
+def test_smaller_keys_are_hot_among_more_partitions(spark):
+    facts = spark.range(0, 3_000_000, 1, 4).selectExpr("IF(id % 2000 = 0, 0, id) AS key")
+    assert "SPARK_PARTITION_ID" not in plan_of(spread_by_key(facts, ["key"], 8))
+    assert "SPARK_PARTITION_ID" in plan_of(spread_by_key(facts, ["key"], 10_000))
+
+
 def test_only_hot_keys_are_split_among_tasks(spark):
     facts = spark.range(0, 30_000, 1, 32).selectExpr("IF(id % 2 = 0, 0, id % 10000) AS key")
     placed = spread_by_key(facts, ["key"], 8).select("key", F.spark_partition_id()).distinct()
